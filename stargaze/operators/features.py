@@ -144,19 +144,30 @@ def fit_idf(docs: DataFrame, num_features: int = NUM_FEATURES, min_doc_freq: int
     return idf_stage(min_doc_freq).fit(counted)
 
 
-def document_frequencies(idf_model) -> DataFrame:
+def document_frequencies(
+    docs: DataFrame, num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ
+) -> DataFrame:
     """(bucket, doc_freq, idf) for buckets found in at least one document.
 
-    Built from the fitted model's per-bucket arrays, which have one entry
-    per bucket: model-sized, whatever the number of documents.
+    Each document contributes its distinct buckets plus one marker entry
+    (bucket -1) that counts the documents, so one aggregation (at most
+    num_features + 1 rows per task after the partial step) gives both.
+    idf = ln((N + 1) / (doc_freq + 1)) when doc_freq >= min_doc_freq, else 0,
+    as MLlib's IDF computes it.
     """
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.active()
-    doc_freq = list(idf_model.docFreq)
-    weights = idf_model.idf.toArray().tolist()
-    rows = [(i, int(d), float(w)) for i, (d, w) in enumerate(zip(doc_freq, weights)) if d >= 1]
-    return spark.createDataFrame(rows, "bucket int, doc_freq bigint, idf double")
+    counted = term_count_model(num_features).transform(docs)
+    marked = F.array_union(F.unwrap_udt(F.col("clean_review_tf"))["indices"], F.array(F.lit(-1)))
+    freq = counted.select(F.explode(marked).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+    # The frequency table has at most num_features + 1 rows, so one window over it is cheap.
+    docs_total = F.max(F.when(F.col("bucket") == -1, F.col("doc_freq"))).over(Window.partitionBy())
+    weight = F.when(
+        F.col("doc_freq") >= min_doc_freq, F.log((docs_total + 1.0) / (F.col("doc_freq") + 1.0))
+    ).otherwise(F.lit(0.0))
+    return (
+        freq.select("bucket", "doc_freq", weight.alias("idf"))
+        .where(F.col("bucket") >= 0)
+        .select(F.col("bucket").cast("int"), F.col("doc_freq").cast("bigint"), "idf")
+    )
 
 
 def tf_idf_weights(docs: DataFrame, idf_model, keys: list[str], num_features: int = NUM_FEATURES) -> DataFrame:

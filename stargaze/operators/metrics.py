@@ -182,12 +182,15 @@ def area_under_roc_binned(
 
 
 def auc_by_fold(scored: DataFrame, score="raw_margin", label="label") -> DataFrame:
-    """Rows and exact AUC per (candidate_id, fold) of the validation scores."""
+    """Rows and exact AUC per (candidate_id, fold) of the validation scores.
+
+    Validation rows without a fold form their own group (fold NULL).
+    """
     validation = scored.where(F.col("split") == "validation")
-    auc = area_under_roc(validation, ["candidate_id", "fold"], score, label)
-    return auc.select("candidate_id", "fold", "auc").join(
-        validation.groupBy("candidate_id", "fold").agg(F.count(F.lit(1)).alias("rows")), ["candidate_id", "fold"]
-    ).select("candidate_id", "fold", "rows", "auc")
+    keys = ["candidate_id", "fold"]
+    auc = area_under_roc(validation, keys, score, label).select(*keys, "auc")
+    rows = validation.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return join_on(rows, auc, keys).select("candidate_id", "fold", "rows", "auc")
 
 
 def grid_ranking(scored: DataFrame, candidates: DataFrame, score="raw_margin", label="label") -> DataFrame:

@@ -9,6 +9,7 @@ from stargaze.functions.text import strip_non_ascii, word_count
 from stargaze.operators import cleaning, features, sampling
 from stargaze.functions.keys import key_bucket
 from stargaze.plans.reports import reviews
+from stargaze.plans.sqlparts import USABLE, bucket, clean, words
 from stargaze.sources.zones import session_workspace
 
 
@@ -88,3 +89,50 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training/test split and training folds of every usable review."""
     usable = cleaning.drop_missing(reviews(spark, tables_dir))
     return sampling.assign_split(usable).select("review_id", "source_file", "split", "fold")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+CLEAN_LANDING_REVIEWS_SQL = f"""
+SELECT *, {clean('review_headline')} AS clean_review_headline, {clean('review_body')} AS clean_review_body
+FROM product_reviews WHERE {USABLE}
+"""
+
+SELECT_MODEL_INPUTS_SQL = f"""
+SELECT review_id, star_rating, CAST(total_votes AS DOUBLE) AS total_votes,
+       CAST(helpful_votes AS DOUBLE) AS helpful_votes, vine, verified_purchase, product_category,
+       {clean('review_headline')} AS clean_review_headline, {clean('review_body')} AS clean_review_body,
+       CAST({words('review_body')} AS DOUBLE) AS review_body_wordcount,
+       CASE WHEN star_rating >= 4 THEN 1.0 ELSE 0.0 END AS label
+FROM product_reviews WHERE {USABLE}
+"""
+
+FILTER_SHORT_BODIES_SQL = f"""
+SELECT review_id, source_file, c AS clean_review_body, CAST(length(c) AS INTEGER) AS body_chars
+FROM (SELECT review_id, source_file, {clean('review_body')} AS c FROM product_reviews WHERE {USABLE})
+WHERE length(c) > 10
+"""
+
+FILTER_FEW_WORDS_SQL = f"""
+SELECT review_id, source_file, w AS word_count
+FROM (SELECT review_id, source_file, {words('review_body')} AS w FROM product_reviews WHERE {USABLE})
+WHERE w > 5
+"""
+
+TOKENIZE_REVIEWS_SQL = f"""
+SELECT review_id, source_file,
+       regexp_extract_all(lower(coalesce({clean('review_body')}, '')), '[a-z0-9_]+') AS tokens
+FROM product_reviews WHERE {USABLE}
+"""
+
+SAMPLE_REVIEWS_SQL = f"""
+SELECT review_id, source_file, landed_at, {bucket('sample')} AS bucket
+FROM product_reviews WHERE {bucket('sample')} / 4294967296.0 < 0.1
+"""
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT review_id, source_file,
+       CASE WHEN {bucket('split')} / 4294967296.0 < 0.7 THEN 'train' ELSE 'test' END AS split,
+       CASE WHEN {bucket('split')} / 4294967296.0 < 0.7 THEN CAST(1 + {bucket('fold')} % 3 AS INTEGER) END AS fold
+FROM product_reviews WHERE {USABLE}
+"""

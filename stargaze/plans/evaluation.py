@@ -68,3 +68,109 @@ def best_candidate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All candidates on every split: parameters, counts, ratios and AUC."""
     return metrics.candidate_scorecard(_scored(spark, tables_dir), _candidates(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above. AUC is the rank-sum statistic:
+# (sum of average ranks of positives - P(P+1)/2) / (P N).
+
+_COUNTS = """
+  SELECT candidate_id, split, count(*) AS rows,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+  FROM scored_reviews GROUP BY candidate_id, split
+"""
+
+_RATIOS = """
+  SELECT *, CASE WHEN precision + recall <> 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+  FROM (SELECT *, CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn) / (tp + fp + tn + fn) END AS accuracy,
+               CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+               CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+        FROM ({counts}))
+"""
+
+
+def _auc(group: str, where: str = "TRUE") -> str:
+    return f"""
+  SELECT {group}, P AS positives, N AS negatives,
+         CASE WHEN P > 0 AND N > 0 THEN (R - P * (P + 1) / 2.0) / (P * N) END AS auc
+  FROM (SELECT {group}, count(*) FILTER (WHERE label = 1) AS P, count(*) FILTER (WHERE label = 0) AS N,
+               sum(CASE WHEN label = 1 THEN lo + (ties - 1) / 2.0 ELSE 0 END) AS R
+        FROM (SELECT *, rank() OVER (PARTITION BY {group} ORDER BY raw_margin) AS lo,
+                     count(*) OVER (PARTITION BY {group}, raw_margin) AS ties
+              FROM scored_reviews WHERE {where})
+        GROUP BY {group})
+"""
+
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT candidate_id, split, 0.0 AS label, tn AS pred_0, fp AS pred_1 FROM ({_COUNTS})
+UNION ALL SELECT candidate_id, split, 1.0, fn, tp FROM ({_COUNTS})
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+SELECT candidate_id, split, tp, fp, tn, fn, accuracy, precision, recall, f1
+FROM ({_RATIOS.format(counts=_COUNTS)})
+"""
+
+AREA_UNDER_ROC_SQL = _auc("candidate_id, split")
+
+ROC_CURVE_SQL = """
+WITH c AS (SELECT candidate_id, split, raw_margin AS t, count(*) FILTER (WHERE label = 1) AS pos,
+                  count(*) FILTER (WHERE label = 0) AS neg FROM scored_reviews GROUP BY ALL),
+tot AS (SELECT candidate_id, split, sum(pos) AS P, sum(neg) AS N FROM c GROUP BY ALL),
+cum AS (SELECT *, sum(pos) OVER w AS pos_ge, sum(neg) OVER w AS neg_ge FROM c
+        WINDOW w AS (PARTITION BY candidate_id, split ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT candidate_id, split, t AS threshold, CASE WHEN N > 0 THEN neg_ge / N END AS fpr,
+       CASE WHEN P > 0 THEN pos_ge / P END AS tpr
+FROM cum JOIN tot USING (candidate_id, split)
+UNION ALL
+SELECT candidate_id, split, NULL, CASE WHEN N > 0 THEN 0.0 END, CASE WHEN P > 0 THEN 0.0 END FROM tot
+"""
+
+LABEL_PREDICTION_FIT_SQL = f"""
+SELECT candidate_id, split,
+       CASE WHEN tn > 0 AND fp > 0 AND fn > 0 AND tp > 0 THEN ln(fp / tn) END AS intercept,
+       CASE WHEN tn > 0 AND fp > 0 AND fn > 0 AND tp > 0 THEN ln(tp / fn) - ln(fp / tn) END AS slope
+FROM ({_COUNTS})
+"""
+
+CROSS_VALIDATION_METRICS_SQL = f"""
+SELECT a.candidate_id, a.fold, r.rows, a.auc
+FROM ({_auc("candidate_id, fold", "split = 'validation'")}) AS a
+JOIN (SELECT candidate_id, fold, count(*) AS rows FROM scored_reviews WHERE split = 'validation' GROUP BY ALL) AS r
+ON a.candidate_id = r.candidate_id AND a.fold IS NOT DISTINCT FROM r.fold
+"""
+
+_MEANS = f"""
+  SELECT g.candidate_id, g.reg_param, g.elastic_net_param, g.max_iter, g.tol, g.threshold, m.mean_cv_auc
+  FROM grid_candidates AS g
+  LEFT JOIN (SELECT candidate_id, avg(auc) AS mean_cv_auc
+             FROM ({_auc("candidate_id, fold", "split = 'validation'")}) GROUP BY candidate_id) AS m
+  USING (candidate_id)
+  WHERE g.stage = 'grid'
+"""
+
+GRID_SEARCH_RANKING_SQL = f"""
+SELECT candidate_id, reg_param, elastic_net_param, mean_cv_auc,
+       CAST(row_number() OVER (ORDER BY mean_cv_auc DESC NULLS LAST, candidate_id) AS INTEGER) AS rank
+FROM ({_MEANS})
+"""
+
+BEST_CANDIDATE_REPORT_SQL = f"""
+WITH w AS (SELECT * FROM ({_MEANS}) ORDER BY mean_cv_auc DESC NULLS LAST, candidate_id LIMIT 1),
+a AS ({_auc("candidate_id, split", "split IN ('train', 'test')")})
+SELECT w.candidate_id, w.reg_param, w.elastic_net_param, w.max_iter, w.tol, w.threshold, w.mean_cv_auc,
+       (SELECT auc FROM a WHERE a.candidate_id = w.candidate_id AND a.split = 'train') AS train_auc,
+       (SELECT auc FROM a WHERE a.candidate_id = w.candidate_id AND a.split = 'test') AS test_auc
+FROM w
+"""
+
+CANDIDATE_SCORECARD_SQL = f"""
+SELECT m.candidate_id, m.split, g.reg_param, g.elastic_net_param, m.rows, m.tp, m.fp, m.tn, m.fn,
+       m.accuracy, m.precision, m.recall, m.f1, a.auc
+FROM ({_RATIOS.format(counts=_COUNTS)}) AS m
+JOIN ({_auc("candidate_id, split")}) AS a USING (candidate_id, split)
+LEFT JOIN grid_candidates AS g ON g.candidate_id = m.candidate_id
+"""

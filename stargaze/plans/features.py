@@ -11,6 +11,7 @@ from stargaze.functions.text import strip_non_ascii, word_count
 from stargaze.operators import cleaning, features, sampling
 from stargaze.plans.reports import reviews
 from stargaze.schema import CATEGORY_COLUMNS
+from stargaze.plans.sqlparts import USABLE, clean, words
 from stargaze.sources.zones import session_workspace
 
 KEYS = ["review_id", "source_file"]
@@ -29,7 +30,7 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and IDF weight per hashed bucket over all usable reviews."""
     docs = _usable(spark, tables_dir).select("review_body", "total_votes")
-    return features.document_frequencies(features.fit_idf(docs))
+    return features.document_frequencies(docs)
 
 
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +102,90 @@ def featurize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(u["values"]).alias("stored_values"),
         "features",
     )
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+INDEX_CATEGORIES_SQL = f"""
+WITH v AS (
+  SELECT 'product_category' AS column_name, product_category AS value FROM product_reviews WHERE {USABLE}
+  UNION ALL SELECT 'vine', vine FROM product_reviews WHERE {USABLE}
+  UNION ALL SELECT 'verified_purchase', verified_purchase FROM product_reviews WHERE {USABLE}),
+f AS (SELECT column_name, value, count(*) AS row_count FROM v WHERE value IS NOT NULL GROUP BY ALL),
+k AS (SELECT c AS column_name, (SELECT count(*) FROM v WHERE v.column_name = c AND value IS NULL) AS n,
+             (SELECT count(*) FROM f WHERE f.column_name = c) AS k
+      FROM (VALUES ('product_category'), ('vine'), ('verified_purchase')) AS t(c))
+SELECT column_name, value, row_count,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value) - 1 AS INTEGER) AS category_index
+FROM f
+UNION ALL SELECT column_name, NULL, n, CAST(k AS INTEGER) FROM k
+"""
+
+ONE_HOT_CATEGORIES_SQL = f"""
+WITH idx AS ({INDEX_CATEGORIES_SQL}),
+w AS (SELECT column_name, CAST(max(category_index) + 1 AS INTEGER) AS width FROM idx GROUP BY ALL)
+SELECT r.review_id, r.source_file,
+       coalesce(c.category_index, (SELECT max(category_index) FROM idx WHERE column_name = 'product_category')) AS category_slot,
+       coalesce(v.category_index, (SELECT max(category_index) FROM idx WHERE column_name = 'vine')) AS vine_slot,
+       coalesce(p.category_index, (SELECT max(category_index) FROM idx WHERE column_name = 'verified_purchase')) AS verified_slot,
+       (SELECT width FROM w WHERE column_name = 'product_category') AS category_width,
+       (SELECT width FROM w WHERE column_name = 'vine') AS vine_width,
+       (SELECT width FROM w WHERE column_name = 'verified_purchase') AS verified_width
+FROM product_reviews AS r
+LEFT JOIN idx AS c ON c.column_name = 'product_category' AND c.value = r.product_category
+LEFT JOIN idx AS v ON v.column_name = 'vine' AND v.value = r.vine
+LEFT JOIN idx AS p ON p.column_name = 'verified_purchase' AND p.value = r.verified_purchase
+WHERE {USABLE.replace('star_rating', 'r.star_rating').replace('review_body', 'r.review_body')}
+"""
+
+# MurmurHash3 (x86, 32-bit, seed 42) of an ASCII token, modulo 8,192: the
+# bucket of a token, written with integer arithmetic on 32-bit blocks.
+_TOKEN_BUCKET = """
+WITH a AS (
+  SELECT w, length(w) AS n,
+         list_transform(range(length(w) // 4 + 1), lambda i:
+           ((ascii(substr(w, 4*i+1, 1))::BIGINT + 256 * ascii(substr(w, 4*i+2, 1))::BIGINT
+             + 65536 * ascii(substr(w, 4*i+3, 1))::BIGINT + 16777216 * ascii(substr(w, 4*i+4, 1))::BIGINT
+            )::HUGEINT * 3432918353) % 4294967296) AS ks
+  FROM terms),
+b AS (SELECT w, n, list_transform(ks, lambda k:
+        ((((k << 15) | (k >> 17)) % 4294967296) * 461845907) % 4294967296) AS ks FROM a),
+c AS (SELECT w, xor(xor(list_reduce(list_prepend(42::HUGEINT, ks[1:n // 4]), lambda h, k:
+        ((((xor(h, k) << 13) | (xor(h, k) >> 19)) % 4294967296) * 5 + 3864292196) % 4294967296),
+        ks[-1]), n::HUGEINT) AS h FROM b),
+d AS (SELECT w, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM c),
+e AS (SELECT w, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM d)
+SELECT w, (xor(h, h >> 16) % 8192)::INT AS bucket FROM e
+"""
+
+_UNIQUE_DOC_TOKENS = f"""
+  SELECT review_id, source_file, unnest(regexp_extract_all(lower(coalesce({clean('review_body')}, '')), '[a-z0-9_]+')) AS w
+  FROM (SELECT DISTINCT ON (review_id, source_file) * FROM product_reviews WHERE {USABLE})
+"""
+
+HASHED_TERM_COUNTS_SQL = f"""
+WITH terms AS (SELECT DISTINCT w FROM ({_UNIQUE_DOC_TOKENS})),
+bk AS ({_TOKEN_BUCKET})
+SELECT t.review_id, t.source_file, bk.bucket, count(*) AS term_count
+FROM ({_UNIQUE_DOC_TOKENS}) AS t JOIN bk USING (w) GROUP BY ALL
+"""
+
+_DOC_FREQ = f"""
+  WITH docs AS (SELECT row_number() OVER () AS doc, review_body FROM product_reviews WHERE {USABLE}),
+  toks AS (SELECT doc, unnest(regexp_extract_all(lower(coalesce({clean('review_body')}, '')), '[a-z0-9_]+')) AS w
+           FROM docs),
+  terms AS (SELECT DISTINCT w FROM toks),
+  bk AS ({_TOKEN_BUCKET}),
+  f AS (SELECT bucket, count(DISTINCT doc) AS doc_freq FROM toks JOIN bk USING (w) GROUP BY bucket)
+  SELECT bucket, doc_freq,
+         CASE WHEN doc_freq >= 5 THEN ln(((SELECT count(*) FROM docs) + 1.0) / (doc_freq + 1.0)) ELSE 0.0 END AS idf
+  FROM f
+"""
+
+DOCUMENT_FREQUENCIES_SQL = _DOC_FREQ
+
+TF_IDF_WEIGHTS_SQL = f"""
+SELECT h.review_id, h.source_file, h.bucket, h.term_count, h.term_count * d.idf AS weight
+FROM ({HASHED_TERM_COUNTS_SQL}) AS h JOIN ({_DOC_FREQ}) AS d USING (bucket)
+WHERE h.term_count * d.idf > 0
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargaze.functions.text import word_count
+from stargaze.plans.sqlparts import USABLE, clean, valid_date, words
 from stargaze.operators import calendar, cleaning, correlation, profiling, sampling
 from stargaze.schema import INTEGER_COLUMNS, REVIEW_COLUMNS
 from stargaze.sources.tables import read_table
@@ -110,3 +111,119 @@ def feature_slot_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
         "word_count": word_count("review_body"),
     }
     return correlation.slot_correlation_matrix(usable, slots, numeric)
+
+
+# Reference SQL (DuckDB) for the reports above.
+
+_DATED = f"""
+  SELECT *, {valid_date('review_date')} AS d FROM product_reviews WHERE {USABLE}
+"""
+
+YEARLY_REVIEW_COUNTS_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS review_year, count(*) AS review_count
+FROM ({_DATED}) WHERE year(d) >= 2000 GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_REVIEW_COUNTS_SQL = f"""
+SELECT strftime(d, '%Y-%m') AS review_yearmonth, count(*) AS reviews,
+       count(*) FILTER (WHERE star_rating >= 4) AS positive,
+       count(*) FILTER (WHERE star_rating >= 4) / count(*) AS positive_share
+FROM ({_DATED}) WHERE year(d) >= 2000 GROUP BY 1 ORDER BY 1
+"""
+
+WEEKDAY_REVIEW_COUNTS_SQL = f"""
+SELECT strftime(d, '%a') AS review_dayofweek,
+       CASE WHEN dayofweek(d) IN (0, 6) THEN 1.0 ELSE 0.0 END AS review_weekend,
+       count(*) AS reviews, avg(CASE WHEN star_rating >= 4 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM ({_DATED}) WHERE d IS NOT NULL GROUP BY 1, 2 ORDER BY 1
+"""
+
+CALENDAR_COLUMNS_SQL = f"""
+SELECT review_id, source_file, d AS review_date_parsed, CAST(year(d) AS INTEGER) AS review_year,
+       CAST(month(d) AS INTEGER) AS review_month, strftime(d, '%Y-%m') AS review_yearmonth,
+       strftime(d, '%a') AS review_dayofweek,
+       CASE WHEN dayofweek(d) IN (0, 6) THEN 1.0 ELSE 0.0 END AS review_weekend
+FROM (SELECT *, {valid_date('review_date')} AS d FROM product_reviews)
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH k AS (SELECT {clean('review_headline')} AS h, {clean('review_body')} AS b
+           FROM product_reviews WHERE {USABLE})
+SELECT 'before' AS stage, 'missing_star_rating' AS measure,
+       CAST(count(*) FILTER (WHERE star_rating IS NULL) AS VARCHAR) AS value FROM product_reviews
+UNION ALL SELECT 'before', 'missing_review_body',
+       CAST(count(*) FILTER (WHERE review_body IS NULL) AS VARCHAR) FROM product_reviews
+UNION ALL SELECT 'after', 'missing_star_rating', '0'
+UNION ALL SELECT 'after', 'missing_review_body', '0'
+UNION ALL SELECT 'after', 'count_clean_review_headline', CAST(count(h) AS VARCHAR) FROM k
+UNION ALL SELECT 'after', 'min_clean_review_headline', min(h) FROM k
+UNION ALL SELECT 'after', 'max_clean_review_headline', max(h) FROM k
+UNION ALL SELECT 'after', 'count_clean_review_body', CAST(count(b) AS VARCHAR) FROM k
+UNION ALL SELECT 'after', 'min_clean_review_body', min(b) FROM k
+UNION ALL SELECT 'after', 'max_clean_review_body', max(b) FROM k
+"""
+
+_TYPES = {"customer_id": "bigint", "product_parent": "bigint", "star_rating": "int", "helpful_votes": "int",
+          "total_votes": "int", "landed_at": "timestamp"}
+
+
+def _profile_sql() -> str:
+    parts = []
+    any_null = " OR ".join(f"{c} IS NULL" for c in REVIEW_COLUMNS)
+    for i, c in enumerate(REVIEW_COLUMNS):
+        t = _TYPES.get(c, "string")
+        integer = t in ("int", "bigint")
+        if integer:
+            stats = (
+                f"avg({c}) AS mean, stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min, "
+                f"quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+                f"quantile_cont({c}, 0.75) AS q3, CAST(max({c}) AS DOUBLE) AS max"
+            )
+        else:
+            stats = ", ".join(f"CAST(NULL AS DOUBLE) AS {n}" for n in ("mean", "stddev", "min", "q1", "median", "q3", "max"))
+        parts.append(
+            f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count(*) AS row_count, "
+            f"(SELECT count(*) FILTER (WHERE {any_null}) FROM product_reviews) AS rows_with_nulls, "
+            f"count({c}) AS non_null, count(*) - count({c}) AS missing, {str(integer).lower()} AS is_integer, "
+            f"false AS is_float, {stats} FROM product_reviews"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_LANDING_REVIEWS_SQL = _profile_sql()
+
+PROFILE_LANDING_FILES_SQL = "\nUNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, count(*) AS row_count, count({c}) AS non_null, "
+    f"count(*) - count({c}) AS missing FROM product_reviews GROUP BY source_file"
+    for c in REVIEW_COLUMNS
+    if c != "source_file"
+)
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM product_reviews ORDER BY review_id, landed_at, source_file LIMIT 20
+"""
+
+_NUMERIC = {
+    "star_rating": "star_rating",
+    "helpful_votes": "helpful_votes",
+    "total_votes": "total_votes",
+    "word_count": words("review_body"),
+}
+
+
+def _corr_sql(where: str) -> str:
+    names = list(_NUMERIC)
+    cols = ", ".join(f"CAST({e} AS DOUBLE) AS {n}" for n, e in _NUMERIC.items())
+    complete = " AND ".join(f"{n} IS NOT NULL" for n in names)
+    pairs = "\nUNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+        + (f"CASE WHEN stddev_samp({a}) > 0 THEN 1.0 END" if a == b else
+           f"CASE WHEN stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 THEN covar_samp({a}, {b}) / (stddev_samp({a}) * stddev_samp({b})) END")
+        + " AS corr FROM v"
+        for a in names
+        for b in names
+    )
+    return f"WITH v AS (SELECT * FROM (SELECT {cols} FROM product_reviews WHERE {where}) WHERE {complete})\n{pairs}"
+
+
+REVIEW_NUMERIC_CORRELATIONS_SQL = _corr_sql(USABLE)
