@@ -56,8 +56,16 @@ def model_pipeline(c: Candidate = Candidate()) -> Pipeline:
 
 
 def fit_model(train: DataFrame, c: Candidate = Candidate()) -> PipelineModel:
-    """Fit features and classifier on the training rows only."""
-    return model_pipeline(c).fit(train)
+    """Fit features and classifier on the training rows only.
+
+    The rows are kept in memory (spilling to disk) while the stages fit, so
+    the IDF, indexer and classifier passes read them once from the source.
+    """
+    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return model_pipeline(c).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:

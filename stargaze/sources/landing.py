@@ -163,7 +163,8 @@ def read_landing_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     from pyspark.sql import Window
 
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths).select(
+    # Split at line feeds only, so a carriage return stays part of its line.
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),

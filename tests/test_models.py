@@ -30,7 +30,9 @@ def test_held_out_auc_and_score_laws(fitted, split):
     scored = modeling.score(fitted, test, ["review_id", "label"])
     rows = scored.collect()
     for r in rows:
-        assert r["probability"] == pytest.approx(1 / (1 + math.exp(-r["raw_margin"])), rel=1e-12, abs=1e-300)
+        m = r["raw_margin"]
+        logistic = 1 / (1 + math.exp(-m)) if m >= 0 else math.exp(m) / (1 + math.exp(m))
+        assert r["probability"] == pytest.approx(logistic, rel=1e-12, abs=1e-300)
         assert r["prediction"] == (1.0 if r["probability"] > 0.5 else 0.0)
     auc = metrics.area_under_roc(scored.withColumn("candidate_id", F.lit(0)).withColumn("split", F.lit("test"))).first()
     assert auc["auc"] >= 0.75
