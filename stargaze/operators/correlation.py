@@ -8,6 +8,8 @@ error or NaN.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,20 +83,28 @@ def category_slots(df: DataFrame, columns: list[str] | None = None) -> list[tupl
 def slot_correlation_matrix(df: DataFrame, slots: list[tuple[str, str | None, str]], numeric: dict[str, Column]) -> DataFrame:
     """Correlations between one-hot slots and numeric variables, by position.
 
-    Columns: slot_a, slot_b, pos_a, pos_b, corr (NULL when a slot is constant).
+    The slots and numeric variables are assembled into one vector per row
+    and MLlib's Pearson correlation accumulates their Gram matrix in one
+    tree-aggregated pass; the S x S result is model-sized. Columns: slot_a,
+    slot_b, pos_a, pos_b, corr (NULL when a slot is constant).
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     variables = {}
     for c, v, name in slots:
         hit = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
         variables[name] = F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))
-    variables.update(numeric)
-    corr = correlation_matrix(df, variables, complete_rows=False)
+    variables.update({k: e.cast("double") for k, e in numeric.items()})
     names = list(variables)
-    position = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    return corr.select(
-        F.col("col_a").alias("slot_a"),
-        F.col("col_b").alias("slot_b"),
-        position[F.col("col_a")].alias("pos_a"),
-        position[F.col("col_b")].alias("pos_b"),
-        "corr",
-    )
+    aliases = [f"_s{i}" for i in range(len(names))]
+    data = df.select(*[e.alias(a) for a, e in zip(aliases, variables.values())])
+    vectors = VectorAssembler(inputCols=aliases, outputCol="_v", handleInvalid="keep").transform(data)
+    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    rows = []
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            value = float(matrix[i][j])
+            value = None if math.isnan(value) else max(-1.0, min(1.0, value))
+            rows.append((a, b, i, j, value))
+    return df.sparkSession.createDataFrame(rows, "slot_a string, slot_b string, pos_a int, pos_b int, corr double")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargaze.functions.text import strip_non_ascii, word_count
@@ -16,27 +16,25 @@ from stargaze.sources.zones import session_workspace
 def clean_table(spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists") -> dict:
     """Clean one landed table and write it as Parquet; fails if it exists by default.
 
-    The audit (missing rating and body before and after the drop; count,
-    min and max of the clean texts) is observed during the single write,
-    so the input is scanned once. Returns the audit as a dict.
+    Returns the audit: missing rating and body before the drop (a scan of
+    those two columns of the input) and after it, with count, min and max of
+    the clean texts (a scan of the written table's text columns).
     """
     df = spark.read.parquet(input_path)
-    before = Observation("before")
-    after = Observation("after")
-    observed = df.observe(
-        before,
+    cleaning.clean_reviews(df).write.mode(mode).parquet(output_path)
+    before = df.agg(
         F.count_if(F.col("star_rating").isNull()).alias("missing_star_rating"),
         F.count_if(F.col("review_body").isNull()).alias("missing_review_body"),
-    )
-    cleaned = cleaning.clean_reviews(observed)
+    ).first()
+    written = spark.read.parquet(output_path)
     aggs = [
         F.count_if(F.col("star_rating").isNull()).alias("missing_star_rating"),
         F.count_if(F.col("review_body").isNull()).alias("missing_review_body"),
     ]
     for c in ("clean_review_headline", "clean_review_body"):
         aggs += [F.count(c).alias(f"count_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    cleaned.observe(after, *aggs).write.mode(mode).parquet(output_path)
-    return {"before": before.get, "after": after.get}
+    after = written.agg(*aggs).first()
+    return {"before": before.asDict(), "after": after.asDict()}
 
 
 def clean_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
