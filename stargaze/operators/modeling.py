@@ -55,15 +55,46 @@ def model_pipeline(c: Candidate = Candidate()) -> Pipeline:
     return Pipeline(stages=[*feat.feature_pipeline().getStages(), logistic(c)])
 
 
+# Training rows per partition of the cached features: enough work per task
+# that an optimiser iteration is not dominated by scheduling overhead.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def training_features(df: DataFrame) -> DataFrame:
+    """Cache model features sized for iterative fitting.
+
+    Each optimiser iteration is one aggregation over the cached rows, so
+    partitions far smaller than ``ROWS_PER_TRAINING_PARTITION`` only add
+    scheduling cost; they are coalesced (no shuffle). Large inputs keep
+    their partitioning. The caller unpersists the result.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    target = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    if cached.rdd.getNumPartitions() <= target:
+        return cached
+    sized = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    cached.unpersist()
+    return sized
+
+
 def fit_model(train: DataFrame, c: Candidate = Candidate()) -> PipelineModel:
     """Fit features and classifier on the training rows only.
 
-    The rows are kept in memory (spilling to disk) while the stages fit, so
-    the IDF, indexer and classifier passes read them once from the source.
+    The feature stages are fitted first; the classifier then iterates over
+    cached, suitably sized feature rows. Returns one ``PipelineModel`` with
+    every feature stage followed by the classifier.
     """
     rows = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return model_pipeline(c).fit(rows)
+        features = feat.feature_pipeline().fit(rows)
+        x = training_features(features.transform(rows).select("features", "label"))
+        try:
+            classifier = logistic(c).fit(x)
+        finally:
+            x.unpersist()
+        return PipelineModel(stages=[*features.stages, classifier])
     finally:
         rows.unpersist()
 
@@ -120,6 +151,15 @@ def coefficients(model: PipelineModel, sample: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, name string, weight double")
 
 
+def model_params(model: PipelineModel) -> DataFrame:
+    """Effective parameters of the fitted classifier as (param, value) rows."""
+    from pyspark.sql import SparkSession
+
+    classifier = model.stages[-1]
+    rows = sorted((p.name, str(v)) for p, v in classifier.extractParamMap().items())
+    return SparkSession.active().createDataFrame(rows, "param string, value string")
+
+
 def _fold_scores(features: DataFrame, models: list, candidates: list[Candidate], fold: int, keep: list[str]) -> DataFrame:
     parts = []
     for cid, (lr_model, c) in enumerate(zip(models, candidates)):
@@ -154,7 +194,7 @@ def cross_validate(
         fit_part = train.where(F.col(fold_col) != f)
         held_out = train.where(F.col(fold_col) == f)
         features = feat.feature_pipeline().fit(fit_part)
-        fit_x = features.transform(fit_part).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        fit_x = training_features(features.transform(fit_part).select("features", "label"))
         held_x = features.transform(held_out).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -228,3 +228,23 @@ def columns_by_type(profile: DataFrame, kind: str) -> DataFrame:
     """Columns of a profile whose type is integer (``kind='integer'``) or float."""
     flag = "is_integer" if kind == "integer" else "is_float"
     return profile.where(F.col(flag)).select("position", "column_name", "data_type")
+
+
+def missing_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """(column_name, missing) for each column: NULL, or NaN in float columns.
+
+    One aggregation of ``count_if`` over the table, then unpivoted.
+    """
+    columns = list(columns or df.columns)
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    wide = df.agg(*[F.count_if(_missing(fields[c], F.col(c))).alias(f"m{i}") for i, c in enumerate(columns)])
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing")) for i, c in enumerate(columns)])
+    return wide.select(F.explode(entries).alias("e")).select("e.*")
+
+
+def min_max_summary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Non-null count, min and max per column, as text (Spark's ``summary``).
+
+    Text compares by UTF-8 bytes, not by length.
+    """
+    return df.select(*columns).summary("count", "min", "max")

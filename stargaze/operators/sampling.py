@@ -45,3 +45,29 @@ def train_test(
     """Disjoint training and test rows; training rows carry their fold."""
     assigned = assign_split(df, key, train_fraction, folds, seed)
     return assigned.where(F.col("split") == "train"), assigned.where(F.col("split") == "test").drop("fold")
+
+
+def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str | None = None) -> DataFrame:
+    """Bernoulli sample without replacement.
+
+    With a key the sample is repeatable whatever the partitioning; without
+    one it is Spark's seeded per-partition sample, which is only repeatable
+    for the same partitioning of the same input.
+    """
+    if key is not None:
+        return sample_by_key(df, key, fraction, seed)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def split_rows(
+    df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint two-way split; keyed by hash when a key is given, else ``randomSplit``."""
+    if key is not None:
+        assigned = df.withColumn("_split", split_column(key, weights[0] / sum(weights), seed))
+        return (
+            assigned.where(F.col("_split") == "train").drop("_split"),
+            assigned.where(F.col("_split") == "test").drop("_split"),
+        )
+    first, second = df.randomSplit(list(weights), seed=seed)
+    return first, second

@@ -89,7 +89,7 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.assign_split(usable).select("review_id", "source_file", "split", "fold")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected results as SQL (DuckDB) for the jobs above.
 
 CLEAN_LANDING_REVIEWS_SQL = f"""
 SELECT *, {clean('review_headline')} AS clean_review_headline, {clean('review_body')} AS clean_review_body

@@ -70,7 +70,7 @@ def candidate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.candidate_scorecard(_scored(spark, tables_dir), _candidates(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above. AUC is the rank-sum statistic:
+# Expected results as SQL (DuckDB) for the jobs above. AUC is the rank-sum statistic:
 # (sum of average ranks of positives - P(P+1)/2) / (P N).
 
 _COUNTS = """

@@ -104,7 +104,7 @@ def featurize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected results as SQL (DuckDB) for the jobs above.
 
 INDEX_CATEGORIES_SQL = f"""
 WITH v AS (

@@ -100,6 +100,12 @@ def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.coefficients(modeling.fit_model(train), train)
 
 
+def model_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effective parameters of the default classifier fitted on the training rows."""
+    train, _ = _split(spark, tables_dir)
+    return modeling.model_params(modeling.fit_model(train))
+
+
 def fit_penalised_logistic(
     spark: SparkSession, tables_dir: str, reg_param: float = 0.4, elastic_net_param: float = 0.0
 ) -> DataFrame:

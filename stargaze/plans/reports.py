@@ -113,7 +113,7 @@ def feature_slot_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
     return correlation.slot_correlation_matrix(usable, slots, numeric)
 
 
-# Reference SQL (DuckDB) for the reports above.
+# Expected results as SQL (DuckDB) for the reports above.
 
 _DATED = f"""
   SELECT *, {valid_date('review_date')} AS d FROM product_reviews WHERE {USABLE}

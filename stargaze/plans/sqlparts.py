@@ -1,6 +1,6 @@
-"""SQL fragments (DuckDB dialect) shared by the reference queries of the jobs.
+"""SQL fragments (DuckDB dialect) shared by the expected-result queries of the jobs.
 
-The reference queries state each job's result in plain SQL over the same
+The expected-result queries state each job's result in plain SQL over the same
 tables, registered as views under their table names; the tests run them
 in DuckDB and compare with the Spark jobs.
 """

@@ -74,3 +74,39 @@ def test_pending_files_and_rerun_idempotence(spark):
     ingest.write_cleaned_by_file(reviews, target, mode="overwrite")
     ingest.write_cleaned_by_file(reviews.where("source_file = 'f2'"), target, mode="overwrite")
     assert spark.read.parquet(target).count() == 3
+
+
+def test_resume_ingests_pending_files_once(spark, small_dir):
+    from stargaze.plans.landing import resume_ingest
+
+    reviews = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
+    runs = spark.read.parquet(f"{small_dir}/ingest_runs.parquet")
+    root = tempfile.mkdtemp(prefix="resume-")
+    cleaned, log = f"{root}/cleaned", f"{root}/log"
+    pending = resume_ingest(spark, reviews, runs, cleaned, log)
+    files = {r["source_file"] for r in pending.collect()}
+    assert files
+    logged = spark.read.parquet(log)
+    assert {r["file_name"] for r in logged.collect()} == files
+    assert {r["status"] for r in logged.collect()} == {"succeeded"}
+    after = runs.unionByName(logged)
+    assert ingest.pending_files(reviews, after).count() == 0
+    written = spark.read.parquet(cleaned)
+    expected = drop_missing(reviews.where(F.col("source_file").isin(*files))).count()
+    assert written.count() == expected
+    # Running again after a restart that repeats the same files changes nothing.
+    resume_ingest(spark, reviews, runs, cleaned, log)
+    assert spark.read.parquet(cleaned).count() == expected
+
+
+def test_clean_table_refuses_to_overwrite(spark, small_dir):
+    import pytest
+
+    from stargaze.plans.cleaning import clean_table
+
+    out = tempfile.mkdtemp(prefix="clean-") + "/cleaned.parquet"
+    audit = clean_table(spark, f"{small_dir}/product_reviews.parquet", out)
+    assert audit["after"]["missing_star_rating"] == 0 and audit["after"]["missing_review_body"] == 0
+    assert audit["after"]["count_clean_review_body"] <= spark.read.parquet(out).count()
+    with pytest.raises(Exception):
+        clean_table(spark, f"{small_dir}/product_reviews.parquet", out)
