@@ -19,7 +19,7 @@ def test_exact_quartiles_interpolate(spark):
     prof = {r["column_name"]: r for r in profiling.profile_table(df).collect()}
     x = prof["x"]
     assert (x["q1"], x["median"], x["q3"]) == (1.75, 2.5, 4.75)
-    assert x["mean"] == 4.0 and x["stddev"] == pytest.approx(math.sqrt(14.0))
+    assert x["mean"] == 4.0 and x["stddev"] == pytest.approx(math.sqrt(50.0 / 3.0))
     assert (x["min"], x["max"], x["non_null"], x["missing"]) == (1.0, 10.0, 4, 1)
     assert prof["t"]["mean"] is None and prof["t"]["missing"] == 1
     assert {r["rows_with_nulls"] for r in prof.values()} == {2}
