@@ -79,6 +79,15 @@ def training_features(df: DataFrame) -> DataFrame:
     return sized
 
 
+def aggregation_depth(df: DataFrame) -> int:
+    """Tree depth for merging per-partition gradients: deeper for many partitions."""
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return 2
+    return 2 if partitions <= 1024 else 3
+
+
 def fit_model(train: DataFrame, c: Candidate = Candidate()) -> PipelineModel:
     """Fit features and classifier on the training rows only.
 
@@ -91,7 +100,7 @@ def fit_model(train: DataFrame, c: Candidate = Candidate()) -> PipelineModel:
         features = feat.feature_pipeline().fit(rows)
         x = training_features(features.transform(rows).select("features", "label"))
         try:
-            classifier = logistic(c).fit(x)
+            classifier = logistic(c).setAggregationDepth(aggregation_depth(x)).fit(x)
         finally:
             x.unpersist()
         return PipelineModel(stages=[*features.stages, classifier])
@@ -198,7 +207,8 @@ def cross_validate(
         held_x = features.transform(held_out).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                models = list(pool.map(lambda c: logistic(c).fit(fit_x), candidates))
+                depth = aggregation_depth(fit_x)
+                models = list(pool.map(lambda c: logistic(c).setAggregationDepth(depth).fit(fit_x), candidates))
             scored = _fold_scores(held_x, models, candidates, f, ["label"])
             auc = area_under_roc(scored, ["candidate_id", "fold"], "raw_margin", "label")
             rows = held_x.count()

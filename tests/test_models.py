@@ -76,3 +76,18 @@ def test_tuning_picks_the_best_mean_and_refits(split):
     assert best[0]["mean_cv_auc"] == max(r["mean_cv_auc"] for r in report if r["mean_cv_auc"] is not None)
     assert result.model.stages[-1].getRegParam() == candidates[result.best_index].reg_param
     assert 0.0 <= best[0]["test_auc"] <= 1.0 and 0.0 <= best[0]["train_auc"] <= 1.0
+
+
+def test_end_to_end_run_fills_every_zone(spark, small_dir):
+    from stargaze.plans.models import MODEL_NAME, end_to_end
+    from stargaze.sources.zones import Zones
+
+    zones = Zones(tempfile.mkdtemp(prefix="zones-"))
+    report = end_to_end(spark, f"{small_dir}/product_reviews.parquet", zones, parallelism=4).collect()
+    assert len(report) == 8 and sum(r["is_best"] for r in report) == 1
+    cleaned = spark.read.parquet(zones.cleaned_table("product_reviews"))
+    assert cleaned.where("star_rating IS NULL OR review_body IS NULL").count() == 0
+    trusted = spark.read.parquet(zones.trusted_table("product_reviews"))
+    assert {"features", "clean_review_words", "label"} <= set(trusted.columns)
+    reloaded = modeling.load_model(zones.model(MODEL_NAME))
+    assert modeling.score(reloaded, cleaned, ["review_id"]).count() == cleaned.count()
