@@ -101,10 +101,17 @@ def slot_correlation_matrix(df: DataFrame, slots: list[tuple[str, str | None, st
     data = df.select(*[e.alias(a) for a, e in zip(aliases, variables.values())])
     vectors = VectorAssembler(inputCols=aliases, outputCol="_v", handleInvalid="keep").transform(data)
     matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    # MLlib reports 1 on the diagonal even for a constant variable; find those
+    # with one min/max aggregation and leave their entries NULL.
+    spans = data.agg(*[F.min(a).alias(f"lo{a}") for a in aliases], *[F.max(a).alias(f"hi{a}") for a in aliases]).first()
+    constant = [spans[f"lo{a}"] is None or spans[f"lo{a}"] == spans[f"hi{a}"] for a in aliases]
     rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
             value = float(matrix[i][j])
-            value = None if math.isnan(value) else max(-1.0, min(1.0, value))
+            if constant[i] or constant[j] or math.isnan(value):
+                value = None
+            else:
+                value = max(-1.0, min(1.0, value))
             rows.append((a, b, i, j, value))
     return df.sparkSession.createDataFrame(rows, "slot_a string, slot_b string, pos_a int, pos_b int, corr double")
