@@ -169,9 +169,9 @@ def model_params(model: PipelineModel) -> DataFrame:
     return SparkSession.active().createDataFrame(rows, "param string, value string")
 
 
-def _fold_scores(features: DataFrame, models: list, candidates: list[Candidate], fold: int, keep: list[str]) -> DataFrame:
+def _fold_scores(features: DataFrame, models: list, fold: int, keep: list[str]) -> DataFrame:
     parts = []
-    for cid, (lr_model, c) in enumerate(zip(models, candidates)):
+    for cid, lr_model in enumerate(models):
         scored = lr_model.transform(features)
         margin = vector_to_array(F.col("rawPrediction"))[1]
         parts.append(
@@ -209,7 +209,7 @@ def cross_validate(
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 depth = aggregation_depth(fit_x)
                 models = list(pool.map(lambda c: logistic(c).setAggregationDepth(depth).fit(fit_x), candidates))
-            scored = _fold_scores(held_x, models, candidates, f, ["label"])
+            scored = _fold_scores(held_x, models, f, ["label"])
             auc = area_under_roc(scored, ["candidate_id", "fold"], "raw_margin", "label")
             rows = held_x.count()
             results += [(r["candidate_id"], r["fold"], rows, r["auc"]) for r in auc.collect()]

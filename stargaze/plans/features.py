@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from stargaze.functions.text import strip_non_ascii, word_count
 from stargaze.operators import cleaning, features, sampling
 from stargaze.plans.reports import reviews
 from stargaze.schema import CATEGORY_COLUMNS
-from stargaze.plans.sqlparts import USABLE, clean, words
+from stargaze.plans.sqlparts import USABLE, clean
 from stargaze.sources.zones import session_workspace
 
 KEYS = ["review_id", "source_file"]

@@ -138,17 +138,17 @@ def validate_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def write_routed(routed: DataFrame, landing_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> None:
-    """Write accepted lines, typed, and quarantined lines with text and reason."""
-    routed.cache()
-    try:
-        accepted = routed.where(F.col("status") == "accepted").drop("status", "reason", "line")
-        accepted.write.mode(mode).parquet(landing_dir)
-        quarantined = routed.where(F.col("status") == "quarantined").select(
-            *[c for c in routed.columns if c not in LANDING_FIELDS and c != "status"]
-        )
-        quarantined.write.mode(mode).parquet(quarantine_dir)
-    finally:
-        routed.unpersist()
+    """Write accepted lines, typed, and quarantined lines with text and reason.
+
+    Two writes, each re-running the (deterministic, map-only) validation:
+    cheaper at scale than caching every routed line between them.
+    """
+    accepted = routed.where(F.col("status") == "accepted").drop("status", "reason", "line")
+    accepted.write.mode(mode).parquet(landing_dir)
+    quarantined = routed.where(F.col("status") == "quarantined").select(
+        *[c for c in routed.columns if c not in LANDING_FIELDS and c != "status"]
+    )
+    quarantined.write.mode(mode).parquet(quarantine_dir)
 
 
 def read_landing_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:

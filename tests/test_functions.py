@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from stargaze.functions.columns import binary_label, is_missing, strict_integer
 from stargaze.functions.dates import calendar_columns, parse_review_date
