@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stargaze.functions.text import strip_non_ascii, word_count
 from stargaze.operators import cleaning, features, sampling
 from stargaze.functions.keys import key_bucket
-from stargaze.plans.reports import reviews
+from stargaze.plans.reports import landed_reviews
 from stargaze.plans.sqlparts import USABLE, bucket, clean, words
 from stargaze.sources.zones import session_workspace
 
@@ -47,12 +47,12 @@ def clean_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Modelling columns of every usable review."""
-    return cleaning.select_model_inputs(reviews(spark, tables_dir))
+    return cleaning.select_model_inputs(landed_reviews(spark, tables_dir))
 
 
 def filter_short_bodies(spark: SparkSession, tables_dir: str, minimum: int = 10) -> DataFrame:
     """Usable reviews whose ASCII-only body is longer than ``minimum`` characters."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir))
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir))
     clean = usable.select("review_id", "source_file", strip_non_ascii("review_body").alias("clean_review_body"))
     kept = cleaning.filter_min_chars(clean, "clean_review_body", minimum)
     return kept.withColumn("body_chars", F.length("clean_review_body"))
@@ -60,32 +60,32 @@ def filter_short_bodies(spark: SparkSession, tables_dir: str, minimum: int = 10)
 
 def filter_few_words(spark: SparkSession, tables_dir: str, minimum: int = 5) -> DataFrame:
     """Usable reviews whose raw body has more than ``minimum`` space-separated pieces."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir))
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir))
     counted = usable.select("review_id", "source_file", word_count("review_body").alias("word_count"))
     return cleaning.filter_min_words(counted, "word_count", minimum)
 
 
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's word tokens of each usable review's cleaned body."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir)).select("review_id", "source_file", "review_body")
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir)).select("review_id", "source_file", "review_body")
     return features.word_tokens_column(usable).select("review_id", "source_file", "tokens")
 
 
 def tokenize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each usable review's cleaned body split at every white-space character."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir)).select("review_id", "source_file", "review_body")
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir)).select("review_id", "source_file", "review_body")
     return features.whitespace_tokens_column(usable).select("review_id", "source_file", "tokens")
 
 
 def sample_reviews(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """The repeatable modelling sample of landed reviews, keyed by review_id."""
-    df = sampling.sample_by_key(reviews(spark, tables_dir), "review_id", fraction, seed)
+    df = sampling.sample_by_key(landed_reviews(spark, tables_dir), "review_id", fraction, seed)
     return df.select("review_id", "source_file", "landed_at", key_bucket("review_id", "sample", seed).alias("bucket"))
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training/test split and training folds of every usable review."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir))
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir))
     return sampling.assign_split(usable).select("review_id", "source_file", "split", "fold")
 
 
@@ -134,3 +134,16 @@ SELECT review_id, source_file,
        CASE WHEN {bucket('split')} / 4294967296.0 < 0.7 THEN CAST(1 + {bucket('fold')} % 3 AS INTEGER) END AS fold
 FROM product_reviews WHERE {USABLE}
 """
+
+# Lower-cased clean body split at each white-space character; trailing empty
+# tokens are dropped, and an empty body gives one empty token.
+TOKENIZE_WHITESPACE_SQL = f"""
+WITH t AS (SELECT review_id, source_file, lower(coalesce({clean('review_body')}, '')) AS body
+           FROM product_reviews WHERE {USABLE}),
+s AS (SELECT *, regexp_split_to_array(body, '[ \\t\\n\\x0B\\f\\r]') AS parts FROM t)
+SELECT review_id, source_file,
+       CASE WHEN body = '' THEN [''] ELSE
+         coalesce(parts[1:list_max(list_filter(list_transform(range(1, len(parts) + 1),
+                  lambda i: CASE WHEN parts[i] <> '' THEN i END), lambda x: x IS NOT NULL))], []) END AS tokens
+FROM s
+"""

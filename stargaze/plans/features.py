@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stargaze.functions.columns import binary_label, to_double
 from stargaze.functions.text import strip_non_ascii, word_count
 from stargaze.operators import cleaning, features, sampling
-from stargaze.plans.reports import reviews
+from stargaze.plans.reports import landed_reviews
 from stargaze.schema import CATEGORY_COLUMNS
 from stargaze.plans.sqlparts import USABLE, clean
 from stargaze.sources.zones import session_workspace
@@ -17,7 +17,7 @@ KEYS = ["review_id", "source_file"]
 
 
 def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.drop_missing(reviews(spark, tables_dir))
+    return cleaning.drop_missing(landed_reviews(spark, tables_dir))
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def featurize(spark: SparkSession, cleaned: DataFrame, trusted_path: str, fracti
 def featurize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the trusted feature table of the 10% sample and read it back."""
     zones = session_workspace(spark, "features")
-    path = featurize(spark, reviews(spark, tables_dir), zones.trusted_table("product_reviews"))
+    path = featurize(spark, landed_reviews(spark, tables_dir), zones.trusted_table("product_reviews"))
     table = spark.read.parquet(path)
     u = F.unwrap_udt(F.col("features"))
     return table.select(

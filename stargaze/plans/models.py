@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stargaze.functions.columns import binary_label
 from stargaze.operators import cleaning, metrics, modeling, sampling
-from stargaze.plans.reports import reviews
+from stargaze.plans.reports import landed_reviews
 from stargaze.sources.zones import Zones, session_workspace
 
 MODEL_NAME = "review_logistic_regression"
@@ -20,7 +20,7 @@ def labelled_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return labelled_split(reviews(spark, tables_dir))
+    return labelled_split(landed_reviews(spark, tables_dir))
 
 
 def train_and_evaluate(spark: SparkSession, df: DataFrame, zones: Zones, parallelism: int = 4) -> dict:
@@ -53,7 +53,7 @@ def train_and_evaluate(spark: SparkSession, df: DataFrame, zones: Zones, paralle
 
 def train_review_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored test rows of the default classifier fitted on training rows."""
-    result = train_and_evaluate(spark, reviews(spark, tables_dir), session_workspace(spark, "train"))
+    result = train_and_evaluate(spark, landed_reviews(spark, tables_dir), session_workspace(spark, "train"))
     return result["scored"].select("review_id", "label", "probability", "prediction")
 
 
@@ -131,7 +131,7 @@ def score_test_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the saved model with its feature stages and score every usable review."""
-    df = reviews(spark, tables_dir)
+    df = landed_reviews(spark, tables_dir)
     train, _ = labelled_split(df)
     path = session_workspace(spark, "models").model(MODEL_NAME)
     modeling.save_model(modeling.fit_model(train), path)

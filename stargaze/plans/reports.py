@@ -15,28 +15,29 @@ from stargaze.sources.tables import read_table
 REVIEWS = "product_reviews"
 
 
-def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed review table."""
     return read_table(spark, tables_dir, REVIEWS)
 
 
 def yearly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable reviews per calendar year of review date, 2000 on, ordered by year."""
-    return calendar.yearly_counts(reviews(spark, tables_dir))
+    return calendar.yearly_counts(landed_reviews(spark, tables_dir))
 
 
 def monthly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable and positive reviews per calendar month, 2000 on."""
-    return calendar.monthly_counts(reviews(spark, tables_dir))
+    return calendar.monthly_counts(landed_reviews(spark, tables_dir))
 
 
 def weekday_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable reviews per day of week of a valid review date."""
-    return calendar.weekday_counts(reviews(spark, tables_dir))
+    return calendar.weekday_counts(landed_reviews(spark, tables_dir))
 
 
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar columns of every landed review, keyed by review and file."""
-    df = calendar.add_calendar_columns(reviews(spark, tables_dir))
+    df = calendar.add_calendar_columns(landed_reviews(spark, tables_dir))
     return df.select(
         "review_id",
         "source_file",
@@ -51,32 +52,32 @@ def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing rating and body before and after cleaning; clean-text count, min, max."""
-    return cleaning.cleaning_audit(reviews(spark, tables_dir))
+    return cleaning.cleaning_audit(landed_reviews(spark, tables_dir))
 
 
 def profile_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per column of the landed review table."""
-    return profiling.profile_table(reviews(spark, tables_dir))
+    return profiling.profile_table(landed_reviews(spark, tables_dir))
 
 
 def profile_landing_reviews_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same profile computed separately for each landing file."""
-    return profiling.profile_table(reviews(spark, tables_dir), group_cols=["source_file"])
+    return profiling.profile_table(landed_reviews(spark, tables_dir), group_cols=["source_file"])
 
 
 def profile_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file and column: rows, values present and missing."""
-    return profiling.profile_by_file(reviews(spark, tables_dir))
+    return profiling.profile_by_file(landed_reviews(spark, tables_dir))
 
 
 def approx_numeric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact count, min and max with sketch quartiles of the integer columns."""
-    return profiling.approx_quartiles(reviews(spark, tables_dir), INTEGER_COLUMNS)
+    return profiling.approx_quartiles(landed_reviews(spark, tables_dir), INTEGER_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """First ``n`` landed rows by review_id (bytes), landed_at, source_file."""
-    df = reviews(spark, tables_dir).select(*REVIEW_COLUMNS)
+    df = landed_reviews(spark, tables_dir).select(*REVIEW_COLUMNS)
     return profiling.preview(df, [F.col("review_id").cast("binary"), "landed_at", "source_file"], n)
 
 
@@ -91,20 +92,20 @@ def _numeric_variables() -> dict:
 
 def review_numeric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrix of rating, helpful votes, total votes and word count."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir))
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir))
     return correlation.correlation_matrix(usable, _numeric_variables())
 
 
 def sampled_numeric_correlations(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
     """The same matrix estimated on the repeatable 10% sample of usable reviews."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir))
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir))
     sample = sampling.sample_by_key(usable, "review_id", fraction)
     return correlation.correlation_matrix(sample, _numeric_variables())
 
 
 def feature_slot_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlations between category one-hot slots, total votes and word count."""
-    usable = cleaning.drop_missing(reviews(spark, tables_dir))
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir))
     slots = correlation.category_slots(usable)
     numeric = {
         "total_votes": F.coalesce(F.col("total_votes"), F.lit(0)),
@@ -227,3 +228,34 @@ def _corr_sql(where: str) -> str:
 
 
 REVIEW_NUMERIC_CORRELATIONS_SQL = _corr_sql(USABLE)
+
+
+def _profile_by_file_sql() -> str:
+    columns = [c for c in REVIEW_COLUMNS if c != "source_file"]
+    any_null = " OR ".join(f"{c} IS NULL" for c in columns)
+    parts = []
+    for c in columns:
+        t = _TYPES.get(c, "string")
+        integer = t in ("int", "bigint")
+        if integer:
+            stats = (
+                f"avg({c}) AS mean, stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min, "
+                f"quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+                f"quantile_cont({c}, 0.75) AS q3, CAST(max({c}) AS DOUBLE) AS max"
+            )
+        else:
+            stats = ", ".join(f"CAST(NULL AS DOUBLE) AS {n}" for n in ("mean", "stddev", "min", "q1", "median", "q3", "max"))
+        parts.append(
+            f"SELECT source_file, {REVIEW_COLUMNS.index(c) + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+            f"count(*) AS row_count, n.rows_with_nulls, count({c}) AS non_null, count(*) - count({c}) AS missing, "
+            f"{str(integer).lower()} AS is_integer, false AS is_float, {stats} "
+            f"FROM product_reviews JOIN n USING (source_file) GROUP BY source_file, n.rows_with_nulls"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return (
+        f"WITH n AS (SELECT source_file, count(*) FILTER (WHERE {any_null}) AS rows_with_nulls "
+        f"FROM product_reviews GROUP BY source_file)\n{body}"
+    )
+
+
+PROFILE_LANDING_REVIEWS_BY_FILE_SQL = _profile_by_file_sql()

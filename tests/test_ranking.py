@@ -100,3 +100,16 @@ def test_confusion_and_ratios_by_value(spark):
     m = {r["candidate_id"]: r for r in metrics.classification_metrics(df).collect()}
     assert m[0]["accuracy"] == pytest.approx(0.7) and m[0]["precision"] == pytest.approx(8 / 12)
     assert m[1]["recall"] == 1.0 and m[1]["precision"] == 1.0 and m[1]["accuracy"] == 1.0
+
+
+def test_blocked_totals_keep_null_groups_apart(spark):
+    rows = [(None if i % 3 == 0 else i % 2, float(i % 17), 1, i % 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, s double, pos int, neg int").groupBy("g", "s").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+    )
+    got = ranking.running_totals(df, ["g"], "s", ["pos", "neg"], rows_per_block=3, max_blocks=4).collect()
+    base = df.collect()
+    assert len(got) == len(base)
+    for r in got:
+        same = [b for b in base if b["g"] == r["g"] and b["s"] < r["s"]]
+        assert r["pos_before"] == sum(b["pos"] for b in same) and r["neg_before"] == sum(b["neg"] for b in same)
