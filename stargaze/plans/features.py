@@ -10,7 +10,7 @@ from stargaze.functions.text import strip_non_ascii, word_count
 from stargaze.operators import cleaning, features, sampling
 from stargaze.plans.reports import landed_reviews
 from stargaze.schema import CATEGORY_COLUMNS
-from stargaze.plans.sqlparts import USABLE, clean
+from stargaze.plans.sqlparts import USABLE, clean, words
 from stargaze.sources.zones import session_workspace
 
 KEYS = ["review_id", "source_file"]
@@ -188,3 +188,36 @@ SELECT h.review_id, h.source_file, h.bucket, h.term_count, h.term_count * d.idf
 FROM ({HASHED_TERM_COUNTS_SQL}) AS h JOIN ({_DOC_FREQ}) AS d USING (bucket)
 WHERE h.term_count * d.idf > 0
 """
+
+# The assembled vector: category, vine and verified one-hot blocks (k + 1 slots
+# each), total votes, word count, then the 8,192 TF-IDF slots; nonzero slots only.
+ASSEMBLE_FEATURE_VECTORS_SQL = f"""
+WITH idx AS ({INDEX_CATEGORIES_SQL}),
+w AS (SELECT max(category_index) FILTER (WHERE column_name = 'product_category') + 1 AS wc,
+             max(category_index) FILTER (WHERE column_name = 'vine') + 1 AS wv,
+             max(category_index) FILTER (WHERE column_name = 'verified_purchase') + 1 AS wp FROM idx),
+docs AS (SELECT DISTINCT ON (review_id, source_file) * FROM product_reviews WHERE {USABLE}),
+base AS (
+  SELECT d.review_id, d.source_file,
+         coalesce(c.category_index, w.wc - 1) AS sc,
+         w.wc + coalesce(v.category_index, w.wv - 1) AS sv,
+         w.wc + w.wv + coalesce(p.category_index, w.wp - 1) AS sp,
+         w.wc + w.wv + w.wp AS o,
+         CAST(coalesce(d.total_votes, 0) AS DOUBLE) AS votes,
+         CAST({words('d.review_body')} AS DOUBLE) AS wcount
+  FROM docs AS d CROSS JOIN w
+  LEFT JOIN idx AS c ON c.column_name = 'product_category' AND c.value = d.product_category
+  LEFT JOIN idx AS v ON v.column_name = 'vine' AND v.value = d.vine
+  LEFT JOIN idx AS p ON p.column_name = 'verified_purchase' AND p.value = d.verified_purchase),
+slots AS (
+  SELECT review_id, source_file, sc AS slot, 1.0 AS value FROM base
+  UNION ALL SELECT review_id, source_file, sv, 1.0 FROM base
+  UNION ALL SELECT review_id, source_file, sp, 1.0 FROM base
+  UNION ALL SELECT review_id, source_file, o, votes FROM base WHERE votes <> 0
+  UNION ALL SELECT review_id, source_file, o + 1, wcount FROM base WHERE wcount <> 0
+  UNION ALL SELECT t.review_id, t.source_file, b.o + 2 + t.bucket, t.weight
+  FROM ({TF_IDF_WEIGHTS_SQL}) AS t JOIN base AS b USING (review_id, source_file))
+SELECT review_id, source_file, CAST(slot AS INTEGER) AS slot, CAST(value AS DOUBLE) AS value,
+       CAST((SELECT wc + wv + wp + 2 + 8192 FROM w) AS INTEGER) AS width
+FROM slots
+"""

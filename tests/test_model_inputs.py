@@ -35,8 +35,10 @@ def test_category_order_comes_from_training_rows_only(spark, small_dir):
     assert [list(x) for x in indexer.labelsArray] == [by_col[c] for c in ("product_category", "vine", "verified_purchase")]
 
 
-def test_slot_correlations_match_numpy(spark, small_dir):
-    usable = drop_missing(spark.read.parquet(f"{small_dir}/product_reviews.parquet"))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_slot_correlations_match_numpy(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    usable = drop_missing(spark.read.parquet(f"{tables_dir}/product_reviews.parquet"))
     slots = correlation.category_slots(usable)
     numeric = {"total_votes": F.coalesce(F.col("total_votes"), F.lit(0)), "word_count": word_count("review_body")}
     got = correlation.slot_correlation_matrix(usable, slots, numeric).collect()
