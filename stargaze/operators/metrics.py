@@ -94,9 +94,13 @@ def score_label_counts(scored: DataFrame, group_cols=GROUP, score="raw_margin",
 
 
 def ranked_score_counts(scored: DataFrame, group_cols=GROUP, score="raw_margin", label="label") -> DataFrame:
-    """Per group and distinct score: pos, neg and the counts at lower scores."""
+    """Per group and distinct score: pos, neg and the counts at lower scores.
+
+    Blocks are sized from the scored rows themselves (a cheap count per
+    group), so the per-score aggregation runs once.
+    """
     counts = score_label_counts(scored, group_cols, score, label)
-    return running_totals(counts, list(group_cols), score, ["pos", "neg"])
+    return running_totals(counts, list(group_cols), score, ["pos", "neg"], sizing=scored.select(*group_cols, score))
 
 
 def _auc_from_ranked(ranked: DataFrame, group_cols) -> DataFrame:

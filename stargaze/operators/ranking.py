@@ -71,6 +71,7 @@ def block_bounds(
     order_col: str,
     rows_per_block: int = ROWS_PER_BLOCK,
     max_blocks: int = MAX_BLOCKS,
+    sizing: DataFrame | None = None,
 ) -> tuple[DataFrame | None, int]:
     """Per-group block bounds for groups larger than ``rows_per_block``.
 
@@ -79,9 +80,15 @@ def block_bounds(
     ``_bounds``, sorted and padded with +infinity) and the padded length,
     or (None, 0) when every group fits in one block. The bounds are
     collected once, so every later use sees the same cuts.
+
+    ``sizing`` may name cheaper rows with the same group and order columns
+    whose per-group counts bound those of ``df`` (for example the raw rows
+    that ``df`` aggregates); sizes and quantiles are then taken from it, so
+    ``df`` itself is not computed an extra time.
     """
     spark = df.sparkSession
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_block)
+    source = df if sizing is None else sizing
+    sizes = source.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_block)
     # At most (rows / rows_per_block) groups can qualify: a bounded result.
     large = sizes.collect()
     if not large:
@@ -91,7 +98,7 @@ def block_bounds(
         raise ValueError("too many large groups for block bounds; raise rows_per_block")
     large_df = spark.createDataFrame(large, sizes.schema)
     probs = [i / max_blocks for i in range(1, max_blocks)]
-    stats = join_on(df, F.broadcast(large_df), group_cols, "inner").groupBy(*group_cols).agg(
+    stats = join_on(source, F.broadcast(large_df), group_cols, "inner").groupBy(*group_cols).agg(
         F.first("_n").alias("_n"),
         F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000).alias("_q"),
     )
@@ -113,19 +120,23 @@ def running_totals(
     value_cols: list[str],
     rows_per_block: int = ROWS_PER_BLOCK,
     max_blocks: int = MAX_BLOCKS,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``{v}_before``: the sum of ``v`` over rows of the same group that
     come earlier in ``order_col`` order.
 
     Rows must be unique on (group_cols, order_col), as after a group-by on
     those columns. Ties are therefore impossible and "earlier" means a
-    strictly smaller order value.
+    strictly smaller order value. ``sizing`` is passed to ``block_bounds``.
     """
     group_cols = list(group_cols)
     if not group_cols:
-        whole = running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order_col, value_cols, rows_per_block, max_blocks)
+        sized = None if sizing is None else sizing.withColumn("_all", F.lit(0))
+        whole = running_totals(
+            df.withColumn("_all", F.lit(0)), ["_all"], order_col, value_cols, rows_per_block, max_blocks, sized
+        )
         return whole.drop("_all")
-    bounds, size = block_bounds(df, group_cols, order_col, rows_per_block, max_blocks)
+    bounds, size = block_bounds(df, group_cols, order_col, rows_per_block, max_blocks, sizing)
     if bounds is None:
         # Every group is small: one window per group is the cheapest plan.
         earlier = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)

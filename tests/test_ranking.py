@@ -113,3 +113,16 @@ def test_blocked_totals_keep_null_groups_apart(spark):
     for r in got:
         same = [b for b in base if b["g"] == r["g"] and b["s"] < r["s"]]
         assert r["pos_before"] == sum(b["pos"] for b in same) and r["neg_before"] == sum(b["neg"] for b in same)
+
+
+def test_blocks_sized_from_raw_rows(spark):
+    raw = _scores(spark)
+    counts = metrics.score_label_counts(raw)
+    ranked = ranking.running_totals(
+        counts, ["candidate_id", "split"], "raw_margin", ["pos", "neg"], 9, 8, sizing=raw.select("candidate_id", "split", "raw_margin")
+    )
+    got = metrics._auc_from_ranked(ranked, ["candidate_id", "split"]).collect()
+    rows = [tuple(r) for r in raw.collect()]
+    for r in got:
+        want = _brute_auc([x for x in rows if x[0] == r["candidate_id"]])
+        assert (r["auc"] is None and want is None) or r["auc"] == pytest.approx(want, rel=1e-12)
