@@ -58,3 +58,21 @@ def weekday_counts(df: DataFrame, date_col: str = "review_date") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reviews"), F.avg(positive.cast("double")).alias("positive_share"))
         .orderBy("review_dayofweek")
     )
+
+
+def landing_lag_by_file(df: DataFrame, late_days: int = 30, date_col: str = "review_date") -> DataFrame:
+    """Per landing file: how long after their review date its reviews landed.
+
+    Counts rows with a valid date, the largest lag in days, and rows landing
+    more than ``late_days`` after their date (with their share). One
+    aggregation, partial per task, so a file holding most rows is not a hot spot.
+    """
+    d = parse_review_date(date_col)
+    lag = F.datediff(F.to_date(F.col("landed_at")), d)
+    return df.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(d).alias("rows_dated"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag > late_days).alias("late_rows"),
+    ).withColumn("late_share", F.when(F.col("rows_dated") > 0, F.col("late_rows") / F.col("rows_dated")))

@@ -108,3 +108,27 @@ def filter_min_chars(df: DataFrame, text_col: str = "clean_review_body", minimum
 def filter_min_words(df: DataFrame, count_col: str = "word_count", minimum: int = 5) -> DataFrame:
     """Keep rows whose word count is above ``minimum``."""
     return df.where(F.col(count_col) > minimum)
+
+
+def length_by_rating(df: DataFrame, min_chars: int = 10, min_words: int = 5) -> DataFrame:
+    """Body length and word counts of usable reviews per star rating.
+
+    For each rating: reviews, mean word count (pieces between single
+    spaces of the raw body), mean length of the ASCII-only body, and the
+    shares that a minimum-length filter (more than ``min_chars`` characters)
+    and a minimum-words filter (more than ``min_words`` pieces) would drop.
+    """
+    usable = drop_missing(df)
+    words = word_count("review_body")
+    chars = F.coalesce(F.length(strip_non_ascii("review_body")), F.lit(0))
+    return (
+        usable.groupBy("star_rating")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.avg(words).alias("avg_word_count"),
+            F.avg(chars).alias("avg_body_chars"),
+            F.avg((chars <= min_chars).cast("double")).alias("short_body_share"),
+            F.avg((words <= min_words).cast("double")).alias("few_words_share"),
+        )
+        .orderBy("star_rating")
+    )

@@ -35,6 +35,16 @@ def weekday_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.weekday_counts(landed_reviews(spark, tables_dir))
 
 
+def review_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body length, word counts and filter drop shares per star rating."""
+    return cleaning.length_by_rating(landed_reviews(spark, tables_dir))
+
+
+def landing_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: reviews landing long after their review date."""
+    return calendar.landing_lag_by_file(landed_reviews(spark, tables_dir))
+
+
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar columns of every landed review, keyed by review and file."""
     df = calendar.add_calendar_columns(landed_reviews(spark, tables_dir))
@@ -259,3 +269,22 @@ def _profile_by_file_sql() -> str:
 
 
 PROFILE_LANDING_REVIEWS_BY_FILE_SQL = _profile_by_file_sql()
+
+
+REVIEW_LENGTH_BY_RATING_SQL = f"""
+SELECT star_rating, count(*) AS reviews, avg(w) AS avg_word_count, avg(c) AS avg_body_chars,
+       avg(CASE WHEN c <= 10 THEN 1.0 ELSE 0.0 END) AS short_body_share,
+       avg(CASE WHEN w <= 5 THEN 1.0 ELSE 0.0 END) AS few_words_share
+FROM (SELECT star_rating, {words('review_body')} AS w, coalesce(length({clean('review_body')}), 0) AS c
+      FROM product_reviews WHERE {USABLE})
+GROUP BY star_rating ORDER BY star_rating
+"""
+
+LANDING_LAG_BY_FILE_SQL = f"""
+SELECT source_file, max(landed_at) AS landed_at, count(*) AS rows, count(d) AS rows_dated,
+       max(lag) AS max_lag_days, count(*) FILTER (WHERE lag > 30) AS late_rows,
+       CASE WHEN count(d) > 0 THEN (count(*) FILTER (WHERE lag > 30)) / count(d) END AS late_share
+FROM (SELECT source_file, landed_at, d, CAST(date_diff('day', d, CAST(landed_at AS DATE)) AS INTEGER) AS lag
+      FROM (SELECT *, {valid_date('review_date')} AS d FROM product_reviews))
+GROUP BY source_file
+"""
