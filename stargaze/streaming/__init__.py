@@ -8,7 +8,9 @@ are idempotent per batch id.
 """
 
 from stargaze.streaming.jobs import (
+    ingest_report_snapshot,
     landing_stream,
+    start_ingest_report_stream,
     start_clean_stream,
     start_quarantine_stream,
     start_score_stream,
@@ -17,7 +19,9 @@ from stargaze.streaming.jobs import (
 )
 
 __all__ = [
+    "ingest_report_snapshot",
     "landing_stream",
+    "start_ingest_report_stream",
     "start_clean_stream",
     "start_quarantine_stream",
     "start_score_stream",

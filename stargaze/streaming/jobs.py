@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stargaze.functions.dates import parse_review_date
 from stargaze.operators import modeling
+from stargaze.operators.ingest import ingest_report
 from stargaze.operators.cleaning import clean_reviews, drop_missing
 from stargaze.schema import review_schema
 from stargaze.sources.landing import validate_lines
@@ -131,3 +132,32 @@ def start_score_stream(
     scored = modeling.score(model, usable, ["review_id", "source_file", "landed_at"])
     writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     return _trigger(writer, available_now, interval).start(scores_dir)
+
+
+def start_ingest_report_stream(
+    stream: DataFrame,
+    report_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep the per-file ingest report (rows read, kept, missing) current.
+
+    The state is one row per landing file. Each batch writes the files it
+    changed to ``{report_dir}/batch={n}`` (overwrite, so a replay replaces
+    its own output); ``ingest_report_snapshot`` keeps each file's latest row.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
+
+    report = ingest_report(stream)
+    writer = report.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def ingest_report_snapshot(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The latest report row of every landing file written by the stream."""
+    rows = spark.read.parquet(report_dir)
+    latest = rows.groupBy("source_file").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch").alias("r"))
+    return latest.select("r.*")

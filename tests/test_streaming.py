@@ -71,3 +71,17 @@ def test_quarantine_stream_routes_every_line_once(spark, small_dir):
     )
     cols = ["file_name", "line_no", "status", "reason"]
     assert _rows(spark.read.parquet(out).select(*cols)) == _rows(validate_lines(lines).select(*cols))
+
+
+def test_ingest_report_stream_equals_batch_report(spark, small_dir):
+    from stargaze.operators.ingest import ingest_report
+
+    reviews = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
+    root = tempfile.mkdtemp(prefix="stream-ingest-")
+    out, ckpt, land = f"{root}/out", f"{root}/ckpt", f"{root}/landing"
+    _run_each(
+        _drops(reviews, "source_file"),
+        land,
+        lambda: streaming.start_ingest_report_stream(streaming.landing_stream(spark, land, reviews.schema), out, ckpt),
+    )
+    assert _rows(streaming.ingest_report_snapshot(spark, out)) == _rows(ingest_report(reviews))
