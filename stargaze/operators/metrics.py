@@ -144,23 +144,33 @@ def roc_curve(scored: DataFrame, group_cols=GROUP, score="raw_margin", label="la
     return points.unionByName(origin)
 
 
+# Largest number of bin edges (groups x edges) broadcast to the executors.
+MAX_BROADCAST_EDGES = 5_000_000
+
+
 def area_under_roc_binned(
-    scored: DataFrame, group_cols=GROUP, score="raw_margin", label="label", bins: int = 1024
+    scored: DataFrame,
+    group_cols=GROUP,
+    score="raw_margin",
+    label="label",
+    bins: int = 2048,
+    accuracy: int = 20_000,
 ) -> DataFrame:
     """Approximate AUC per group from score bins; two light passes, no row shuffle.
 
-    Bin edges are approximate quantiles of the positive and of the negative
-    scores of each group, so a bin holds at most about 1/bins of either
-    class. Pairs inside one bin count one half, which bounds the absolute
-    error by about 0.5/bins. Positive and negative counts are exact.
+    Bin edges are approximate quantiles (sketch accuracy ``accuracy``) of
+    the positive and of the negative scores of each group, so a bin holds
+    at most about 1/bins + 2/accuracy of either class. Pairs inside one bin
+    count one half, which bounds the absolute error by half that share
+    (about 0.0003 with the defaults). Positive and negative counts are exact.
     """
     group_cols = list(group_cols)
     spark = scored.sparkSession
     lab, s = F.col(label), F.col(score).cast("double")
     probs = [i / bins for i in range(1, bins)]
     edges = scored.groupBy(*group_cols).agg(
-        F.percentile_approx(F.when(lab == 1.0, s), probs, 10_000).alias("_pq"),
-        F.percentile_approx(F.when(lab == 0.0, s), probs, 10_000).alias("_nq"),
+        F.percentile_approx(F.when(lab == 1.0, s), probs, accuracy).alias("_pq"),
+        F.percentile_approx(F.when(lab == 0.0, s), probs, accuracy).alias("_nq"),
     )
     # One row per group, two arrays of bins - 1 doubles each: a small, bounded result.
     rows = edges.collect()
@@ -175,7 +185,10 @@ def area_under_roc_binned(
         [scored.schema[c] for c in group_cols] + [T.StructField("_edges", T.ArrayType(T.DoubleType()), False)]
     )
     edge_df = spark.createDataFrame(table, schema)
-    binned = with_count_below(join_on(scored, F.broadcast(edge_df), group_cols), "_edges", s, size, "_bin")
+    # The edge table's size is known here: broadcast it only when it is small.
+    if len(table) * size <= MAX_BROADCAST_EDGES:
+        edge_df = F.broadcast(edge_df)
+    binned = with_count_below(join_on(scored, edge_df, group_cols), "_edges", s, size, "_bin")
     per_bin = binned.groupBy(*group_cols, "_bin").agg(
         F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg")
     )
