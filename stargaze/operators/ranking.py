@@ -94,11 +94,12 @@ def block_bounds(
     if not large:
         return None, 0
     size = _padded_size(max_blocks - 1)
-    if len(large) * size > MAX_BROADCAST_BOUNDS:
-        raise ValueError("too many large groups for block bounds; raise rows_per_block")
+    small_enough = len(large) * size <= MAX_BROADCAST_BOUNDS
     large_df = spark.createDataFrame(large, sizes.schema)
+    if small_enough:
+        large_df = F.broadcast(large_df)
     probs = [i / max_blocks for i in range(1, max_blocks)]
-    stats = join_on(source, F.broadcast(large_df), group_cols, "inner").groupBy(*group_cols).agg(
+    stats = join_on(source, large_df, group_cols, "inner").groupBy(*group_cols).agg(
         F.first("_n").alias("_n"),
         F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000).alias("_q"),
     )
@@ -110,7 +111,9 @@ def block_bounds(
     schema = T.StructType(
         [df.schema[c] for c in group_cols] + [T.StructField("_bounds", T.ArrayType(T.DoubleType()), False)]
     )
-    return spark.createDataFrame(out, schema), size
+    bounds = spark.createDataFrame(out, schema)
+    # Broadcast only when the collected table is known to be small.
+    return (F.broadcast(bounds) if small_enough else bounds), size
 
 
 def running_totals(
@@ -142,8 +145,8 @@ def running_totals(
         earlier = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumns({f"{v}_before": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in value_cols})
     else:
-        # The bounds table is small and its size was checked when collected.
-        keyed = join_on(df, F.broadcast(bounds), group_cols, "left")
+        # block_bounds marks the bounds for broadcast only below a checked size.
+        keyed = join_on(df, bounds, group_cols, "left")
         keyed = with_count_below(keyed, "_bounds", F.col(order_col).cast("double"), size, "_blk")
         keyed = keyed.withColumn("_blk", F.coalesce(F.col("_blk"), F.lit(0))).drop("_bounds")
     totals = keyed.groupBy(*group_cols, "_blk").agg(*[F.sum(v).alias(v) for v in value_cols])
