@@ -68,7 +68,9 @@ def landing_lag_by_file(df: DataFrame, late_days: int = 30, date_col: str = "rev
     aggregation, partial per task, so a file holding most rows is not a hot spot.
     """
     d = parse_review_date(date_col)
-    lag = F.datediff(F.to_date(F.col("landed_at")), d)
+    # The UTC calendar day of the landing instant, whatever the session time zone.
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int"))
+    lag = F.datediff(landed_day, d)
     return df.groupBy("source_file").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("rows"),
