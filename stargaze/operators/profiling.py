@@ -11,7 +11,7 @@ over many tasks, rather than from holding every value in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,27 +107,32 @@ def profile_table(df: DataFrame, group_cols: list[str] | None = None, checkpoint
         shared_folder(df.sparkSession)
         counts = counts.checkpoint(eager=True)
     keys = [*group_cols, "column_name"]
-    rows = counts.where(F.col("column_name") == ROW).groupBy(*group_cols).agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("rows_with_nulls")
-    )
     present = F.when(~F.col("is_null"), F.col("n")).otherwise(F.lit(0))
-    weighted = F.when(~F.col("is_null"), F.col("n") * F.col("value").cast("double"))
-    moments = counts.where(F.col("column_name") != ROW).groupBy(*keys).agg(
+    valued = ~F.col("is_null") & F.col("value").isNotNull()
+    # Every row adds one entry per column, so a column's entries sum to the
+    # row count; the row-level entry's null side counts rows with any null.
+    summary = counts.groupBy(*keys).agg(
+        F.sum("n").alias("row_count"),
         F.sum(present).alias("non_null"),
-        (F.sum(weighted) / F.sum(F.when(F.col("value").isNotNull() & ~F.col("is_null"), F.col("n")))).alias("mean"),
-        F.min(F.when(~F.col("is_null"), F.col("value"))).cast("double").alias("min"),
-        F.max(F.when(~F.col("is_null"), F.col("value"))).cast("double").alias("max"),
+        (F.sum(F.when(valued, F.col("n") * F.col("value").cast("double"))) / F.sum(F.when(valued, F.col("n")))).alias(
+            "mean"
+        ),
+        F.min(F.when(valued, F.col("value"))).cast("double").alias("min"),
+        F.max(F.when(valued, F.col("value"))).cast("double").alias("max"),
     )
-    spread = join_on(counts.where(~F.col("is_null") & F.col("value").isNotNull()), moments.select(*keys, "mean"), keys)
+    # One summary row per column and group: a small table, so a window over
+    # each group (or over the whole table when there is no group) is cheap.
+    per_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+    with_rows = F.max(F.when(F.col("column_name") == ROW, F.col("row_count") - F.col("non_null"))).over(per_group)
+    moments = summary.withColumn("rows_with_nulls", with_rows).where(F.col("column_name") != ROW)
+    spread = join_on(counts.where(valued), moments.select(*keys, "mean"), keys)
     dev = F.col("n") * F.pow(F.col("value").cast("double") - F.col("mean"), 2)
     spread = spread.groupBy(*keys).agg(F.sum(dev).alias("_ss"), F.sum("n").alias("_k"))
     spread = spread.select(*keys, F.when(F.col("_k") > 1, F.sqrt(F.col("_ss") / (F.col("_k") - 1))).alias("stddev"))
     info = column_info(df).where(~F.col("column_name").isin(*group_cols))
-    result = (
-        join_on(join_on(moments, spread, keys, "left"), _quartiles(counts, keys), keys, "left")
-        .join(info, "column_name")
+    result = join_on(join_on(moments, spread, keys, "left"), _quartiles(counts, keys), keys, "left").join(
+        info, "column_name"
     )
-    result = join_on(result, rows, group_cols) if group_cols else _attach_rows(result, rows)
     return result.select(
         *group_cols,
         "position",
@@ -149,12 +154,6 @@ def profile_table(df: DataFrame, group_cols: list[str] | None = None, checkpoint
     )
 
 
-def _attach_rows(result: DataFrame, rows: DataFrame) -> DataFrame:
-    # The table-wide counts are one row; attach it on a constant key.
-    key = "_one"
-    return result.withColumn(key, F.lit(1)).join(rows.withColumn(key, F.lit(1)), key).drop(key)
-
-
 def profile_by_file(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Per file and column: the file's rows, the column's values present and missing.
 
