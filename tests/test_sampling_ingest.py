@@ -110,3 +110,22 @@ def test_clean_table_refuses_to_overwrite(spark, small_dir):
     assert audit["after"]["count_clean_review_body"] <= spark.read.parquet(out).count()
     with pytest.raises(Exception):
         clean_table(spark, f"{small_dir}/product_reviews.parquet", out)
+
+
+def test_merge_on_read_is_idempotent_and_order_free(spark, small_dir):
+    reviews = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
+    files = sorted(r[0] for r in reviews.select("source_file").distinct().collect())
+    root = tempfile.mkdtemp(prefix="merge-")
+    deliveries = f"{root}/deliveries"
+    for f in reversed(files):
+        ingest.append_deliveries(reviews.where(F.col("source_file") == f), deliveries)
+    ingest.append_deliveries(reviews.where(F.col("source_file") == files[0]), deliveries)
+    cols = ["review_id", "source_file", "star_rating", "total_votes", "clean_review_body"]
+    merged = ingest.current_reviews(spark, deliveries).select(*cols)
+    want = ingest.merge_latest(None, reviews).select(*cols)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    from stargaze.plans.landing import upsert
+
+    snapshot = upsert(spark, None, reviews.where(F.col("source_file") == files[0]), f"{root}/snapshot")
+    with_snapshot = ingest.current_reviews(spark, deliveries, snapshot).select(*cols)
+    assert sorted(map(tuple, with_snapshot.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
