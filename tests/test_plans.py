@@ -29,3 +29,16 @@ def test_cleaning_and_profiling_stay_in_the_jvm(spark, small_dir):
 def test_confusion_counts_need_one_aggregation(spark, small_dir):
     plan = _plan(evaluation.classification_metrics(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_command_line_runs_a_job(spark, small_dir, capsys):
+    import tempfile
+
+    from stargaze.__main__ import jobs, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "yearly_review_counts" in listed and set(listed) == set(jobs())
+    out = tempfile.mkdtemp(prefix="cli-") + "/yearly"
+    assert main(["yearly_review_counts", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == reports.yearly_review_counts(spark, small_dir).count()
