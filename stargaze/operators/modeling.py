@@ -136,7 +136,8 @@ def load_model(path: str) -> PipelineModel:
 
 def slot_names(model: PipelineModel, sample: DataFrame) -> list[str]:
     """Names of the assembled feature slots, from the vector's attribute metadata."""
-    meta = model.transform(sample.limit(0)).schema["features"].metadata.get("ml_attr", {})
+    # transform is lazy: only the output schema (with its metadata) is built here.
+    meta = model.transform(sample).schema["features"].metadata.get("ml_attr", {})
     size = meta.get("num_attrs", 0)
     names = [f"slot_{i}" for i in range(size)]
     for group in meta.get("attrs", {}).values():

@@ -199,13 +199,13 @@ w AS (SELECT max(category_index) FILTER (WHERE column_name = 'product_category')
 docs AS (SELECT DISTINCT ON (review_id, source_file) * FROM product_reviews WHERE {USABLE}),
 base AS (
   SELECT d.review_id, d.source_file,
-         coalesce(c.category_index, w.wc - 1) AS sc,
-         w.wc + coalesce(v.category_index, w.wv - 1) AS sv,
-         w.wc + w.wv + coalesce(p.category_index, w.wp - 1) AS sp,
-         w.wc + w.wv + w.wp AS o,
+         coalesce(c.category_index, (SELECT wc FROM w) - 1) AS sc,
+         (SELECT wc FROM w) + coalesce(v.category_index, (SELECT wv FROM w) - 1) AS sv,
+         (SELECT wc + wv FROM w) + coalesce(p.category_index, (SELECT wp FROM w) - 1) AS sp,
+         (SELECT wc + wv + wp FROM w) AS o,
          CAST(coalesce(d.total_votes, 0) AS DOUBLE) AS votes,
          CAST({words('d.review_body')} AS DOUBLE) AS wcount
-  FROM docs AS d CROSS JOIN w
+  FROM docs AS d
   LEFT JOIN idx AS c ON c.column_name = 'product_category' AND c.value = d.product_category
   LEFT JOIN idx AS v ON v.column_name = 'vine' AND v.value = d.vine
   LEFT JOIN idx AS p ON p.column_name = 'verified_purchase' AND p.value = d.verified_purchase),
