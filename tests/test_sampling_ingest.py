@@ -129,3 +129,23 @@ def test_merge_on_read_is_idempotent_and_order_free(spark, small_dir):
     snapshot = upsert(spark, None, reviews.where(F.col("source_file") == files[0]), f"{root}/snapshot")
     with_snapshot = ingest.current_reviews(spark, deliveries, snapshot).select(*cols)
     assert sorted(map(tuple, with_snapshot.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_snapshot_watermark_skips_compacted_deliveries(spark, small_dir):
+    from stargaze.plans.landing import upsert
+
+    reviews = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
+    files = [r[0] for r in reviews.groupBy("source_file").agg(F.min("landed_at").alias("t")).orderBy("t").collect()]
+    root = tempfile.mkdtemp(prefix="watermark-")
+    deliveries = f"{root}/deliveries"
+    ingest.append_deliveries(reviews.where(F.col("source_file") == files[0]), deliveries)
+    snapshot = upsert(spark, None, reviews.where(F.col("source_file") == files[0]), f"{root}/snapshot")
+    for f in files[1:]:
+        ingest.append_deliveries(reviews.where(F.col("source_file") == f), deliveries)
+    since = ingest.snapshot_watermark(spark, snapshot)
+    cols = ["review_id", "source_file", "star_rating", "total_votes"]
+    got = ingest.current_reviews(spark, deliveries, snapshot, since=since).select(*cols)
+    want = ingest.merge_latest(None, reviews).select(*cols)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    plan = ingest.current_reviews(spark, deliveries, snapshot, since=since)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(landed_at" in plan
