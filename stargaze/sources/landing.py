@@ -151,10 +151,11 @@ def write_routed(routed: DataFrame, landing_dir: str, quarantine_dir: str, mode:
     quarantined.write.mode(mode).parquet(quarantine_dir)
 
 
-def read_landing_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_landing_text(spark: SparkSession, paths: list[str] | str, with_file_time: bool = False) -> DataFrame:
     """Read landing files as lines: file_name, line_no (1-based) and line.
 
-    One scan covers every file and keeps each line's file. Line numbers are
+    One scan covers every file and keeps each line's file (and, with
+    ``with_file_time``, the file's modification time). Line numbers are
     computed per file split rather than per file, so a large file is never
     funnelled through one task: each split's line count gives the offset of
     the splits after it (a small table), and lines are numbered inside
@@ -167,6 +168,7 @@ def read_landing_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     raw = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
@@ -176,10 +178,12 @@ def read_landing_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         "file_name", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")
     )
     within = Window.partitionBy("file_name", "_block").orderBy("_pos")
+    extra = ["file_time"] if with_file_time else []
     return raw.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("line_no"),
         "line",
+        *extra,
     )
 
 

@@ -113,3 +113,29 @@ def test_landing_files_read_as_numbered_lines(spark, small_dir):
     got = landing.read_landing_text(spark, paths).collect()
     want = {(os.path.basename(n), no, text) for n, rows in by_file.items() for no, text in rows}
     assert {(os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in got} == want
+
+
+def test_text_files_ingest_into_cleaned_zone(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from stargaze.operators.cleaning import clean_reviews
+    from stargaze.plans.landing import ingest_text_files
+
+    lines = spark.read.parquet(f"{small_dir}/landing_lines.parquet").collect()
+    folder = tempfile.mkdtemp(prefix="landing-files-")
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(os.path.basename(r["file_name"]), []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(text for _, text in sorted(rows)) + "\n")
+    out = tempfile.mkdtemp(prefix="cleaned-") + "/reviews"
+    report = {r["source_file"].rsplit("/", 1)[-1]: r for r in ingest_text_files(spark, folder, out).collect()}
+    parsed = landing.parse_lines(spark.read.parquet(f"{small_dir}/landing_lines.parquet"))
+    want = clean_reviews(parsed).groupBy(F.element_at(F.split("file_name", "/"), -1).alias("f")).count().collect()
+    assert {r["f"]: r["count"] for r in want} == {k: v["rows_kept"] for k, v in report.items()}
+    read = parsed.groupBy(F.element_at(F.split("file_name", "/"), -1).alias("f")).count().collect()
+    assert {r["f"]: r["count"] for r in read} == {k: v["rows_read"] for k, v in report.items()}
+    cleaned = spark.read.parquet(out)
+    assert cleaned.where("star_rating IS NULL OR review_body IS NULL").count() == 0
+    assert cleaned.where("landed_at IS NULL").count() == 0
