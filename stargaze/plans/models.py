@@ -26,10 +26,12 @@ def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 def train_and_evaluate(spark: SparkSession, df: DataFrame, zones: Zones, parallelism: int = 4) -> dict:
     """Fit the default classifier on training rows and evaluate it.
 
-    Returns the fitted model, the scored test rows, the mean and per-fold
-    cross-validated AUC on the training rows, the confusion matrix and
-    ratios of the test rows, and writes the feature table of the training
-    and test rows to the trusted zone.
+    Cross-validates on the training rows (3 folds, statistics fitted per
+    fold), fits on all training rows, scores the test rows, and writes two
+    outputs: the feature table of the training and test rows to the trusted
+    zone, and a one-row evaluation report (mean fold AUC, test confusion
+    counts, accuracy, precision, recall, F1 and AUC) beside the models.
+    Returns the model, the scored test rows and the report.
     """
     train, test = labelled_split(df)
     folds = modeling.cross_validate(train, [modeling.Candidate()], "fold", parallelism)
@@ -41,13 +43,20 @@ def train_and_evaluate(spark: SparkSession, df: DataFrame, zones: Zones, paralle
         zones.trusted_table("product_reviews")
     )
     evaluated = scored.withColumn("split", F.lit("test")).withColumn("candidate_id", F.lit(0))
+    report = (
+        metrics.classification_metrics(evaluated)
+        .join(metrics.area_under_roc(evaluated).select("candidate_id", "split", "auc"), ["candidate_id", "split"])
+        .withColumn("mean_cv_auc", F.lit(folds.agg(F.avg("auc")).first()[0]).cast("double"))
+        .drop("candidate_id")
+    )
+    report_path = f"{zones.models}/{MODEL_NAME}_evaluation"
+    report.write.mode("overwrite").parquet(report_path)
     return {
         "model": model,
         "scored": scored,
         "fold_auc": folds,
-        "mean_cv_auc": folds.agg(F.avg("auc")).first()[0],
+        "report": spark.read.parquet(report_path),
         "confusion": metrics.confusion_matrix(evaluated),
-        "metrics": metrics.classification_metrics(evaluated),
     }
 
 
@@ -69,7 +78,10 @@ def tune_review_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid search by 3-fold AUC, refit and save the winner, report test AUC."""
     train, test = _split(spark, tables_dir)
     result = modeling.tune(train, test)
-    modeling.save_model(result.model, session_workspace(spark, "tune").model(MODEL_NAME))
+    zones = session_workspace(spark, "tune")
+    modeling.save_model(result.model, zones.model(MODEL_NAME))
+    # The full report, with training AUC beside test AUC, is kept with the model.
+    result.report.write.mode("overwrite").parquet(f"{zones.models}/{MODEL_NAME}_tuning")
     return result.report.select("reg_param", "elastic_net_param", "mean_cv_auc", "is_best", "test_auc")
 
 

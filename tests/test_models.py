@@ -91,3 +91,18 @@ def test_end_to_end_run_fills_every_zone(spark, small_dir):
     assert {"features", "clean_review_words", "label"} <= set(trusted.columns)
     reloaded = modeling.load_model(zones.model(MODEL_NAME))
     assert modeling.score(reloaded, cleaned, ["review_id"]).count() == cleaned.count()
+
+
+def test_train_and_evaluate_writes_its_report(spark, small_dir):
+    from stargaze.plans.models import train_and_evaluate
+    from stargaze.sources.zones import Zones
+
+    zones = Zones(tempfile.mkdtemp(prefix="train-"))
+    df = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
+    result = train_and_evaluate(spark, df, zones)
+    report = result["report"].collect()
+    assert len(report) == 1
+    r = report[0]
+    assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == result["scored"].count()
+    assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["mean_cv_auc"] <= 1.0
+    assert spark.read.parquet(zones.trusted_table("product_reviews")).count() > 0
