@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargaze.functions.text import word_count
-from stargaze.plans.sqlparts import USABLE, clean, valid_date, words
+from stargaze.plans.sqlparts import USABLE, bucket, clean, valid_date, words
 from stargaze.operators import calendar, cleaning, correlation, profiling, sampling
 from stargaze.schema import INTEGER_COLUMNS, REVIEW_COLUMNS
 from stargaze.sources.tables import read_table
@@ -288,3 +288,42 @@ FROM (SELECT source_file, landed_at, d, CAST(date_diff('day', d, CAST(landed_at
       FROM (SELECT *, {valid_date('review_date')} AS d FROM product_reviews))
 GROUP BY source_file
 """
+
+
+SAMPLED_NUMERIC_CORRELATIONS_SQL = _corr_sql(f"{USABLE} AND {bucket('sample')} / 4294967296.0 < 0.1")
+
+
+def _slot_corr_sql() -> str:
+    from stargaze.plans.features import INDEX_CATEGORIES_SQL
+
+    return f"""
+WITH u AS (SELECT row_number() OVER () AS rid, * FROM product_reviews WHERE {USABLE}),
+idx AS ({INDEX_CATEGORIES_SQL}),
+widths AS (SELECT column_name, max(category_index) + 1 AS w FROM idx GROUP BY column_name),
+offs AS (SELECT column_name,
+                CASE column_name WHEN 'product_category' THEN 0
+                                 WHEN 'vine' THEN (SELECT w FROM widths WHERE column_name = 'product_category')
+                                 ELSE (SELECT sum(w) FROM widths WHERE column_name IN ('product_category', 'vine')) END AS o
+         FROM widths),
+slots AS (SELECT i.column_name, i.value, CAST(o.o + i.category_index AS INTEGER) AS pos,
+                 CASE WHEN i.value IS NULL THEN i.column_name || '___unknown' ELSE i.column_name || '_' || i.value END AS name
+          FROM idx AS i JOIN offs AS o USING (column_name)),
+n AS (SELECT CAST(sum(w) AS INTEGER) AS k FROM widths),
+vals AS (
+  SELECT u.rid, s.pos, s.name,
+         CASE WHEN (CASE s.column_name WHEN 'product_category' THEN u.product_category
+                                       WHEN 'vine' THEN u.vine ELSE u.verified_purchase END) IS NOT DISTINCT FROM s.value
+              THEN 1.0 ELSE 0.0 END AS x
+  FROM u, slots AS s
+  UNION ALL SELECT rid, (SELECT k FROM n), 'total_votes', CAST(coalesce(total_votes, 0) AS DOUBLE) FROM u
+  UNION ALL SELECT rid, (SELECT k FROM n) + 1, 'word_count', CAST({words('review_body')} AS DOUBLE) FROM u)
+SELECT a.name AS slot_a, b.name AS slot_b, a.pos AS pos_a, b.pos AS pos_b,
+       CASE WHEN stddev_samp(a.x) > 0 AND stddev_samp(b.x) > 0
+            THEN CASE WHEN a.pos = b.pos THEN 1.0 ELSE covar_samp(a.x, b.x) / (stddev_samp(a.x) * stddev_samp(b.x)) END
+       END AS corr
+FROM vals AS a JOIN vals AS b ON a.rid = b.rid
+GROUP BY a.name, b.name, a.pos, b.pos
+"""
+
+
+FEATURE_SLOT_CORRELATIONS_SQL = _slot_corr_sql()
