@@ -130,9 +130,14 @@ def profile_table(df: DataFrame, group_cols: list[str] | None = None, checkpoint
     spread = spread.groupBy(*keys).agg(F.sum(dev).alias("_ss"), F.sum("n").alias("_k"))
     spread = spread.select(*keys, F.when(F.col("_k") > 1, F.sqrt(F.col("_ss") / (F.col("_k") - 1))).alias("stddev"))
     info = column_info(df).where(~F.col("column_name").isin(*group_cols))
-    result = join_on(join_on(moments, spread, keys, "left"), _quartiles(counts, keys), keys, "left").join(
-        info, "column_name"
-    )
+    stats = join_on(join_on(moments, spread, keys, "left"), _quartiles(counts, keys), keys, "left")
+    if group_cols:
+        result = stats.join(info, "column_name")
+    else:
+        # Every column appears, with zero counts, even when the table is empty.
+        result = info.join(stats, "column_name", "left").withColumns(
+            {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("row_count", "non_null", "rows_with_nulls")}
+        )
     return result.select(
         *group_cols,
         "position",

@@ -74,3 +74,10 @@ def test_tsv_reader_with_schema(spark):
     rows = read_tsv(spark, folder).collect()
     assert len(rows) == 3
     assert rows[0]["star_rating"] == 5 and rows[1]["helpful_votes"] is None and rows[2]["review_body"] == '"quoted'
+
+
+def test_profile_of_an_empty_table_lists_every_column(spark):
+    df = spark.createDataFrame([], "x int, t string")
+    rows = {r["column_name"]: r for r in profiling.profile_table(df).collect()}
+    assert set(rows) == {"x", "t"}
+    assert all(r["row_count"] == 0 and r["missing"] == 0 and r["mean"] is None for r in rows.values())
