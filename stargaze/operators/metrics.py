@@ -255,27 +255,58 @@ def best_candidate(scored: DataFrame, candidates: DataFrame, score="raw_margin",
     )
 
 
+def group_summary(
+    scored: DataFrame, group_cols=GROUP, score="raw_margin", label="label", prediction="prediction"
+) -> DataFrame:
+    """Rows, confusion counts and exact AUC per group from one pass over the scores.
+
+    The confusion counts ride along in the per-score aggregation and are
+    summed in the same final step as the AUC, so the scored rows are read
+    once (plus a cheap count per group that sizes the blocks).
+    """
+    group_cols = list(group_cols)
+    lab, pred = F.col(label), F.col(prediction)
+    per_score = scored.groupBy(*group_cols, score).agg(
+        F.count_if(lab == 1.0).alias("pos"),
+        F.count_if(lab == 0.0).alias("neg"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if((lab == 1.0) & (pred == 1.0)).alias("_tp"),
+        F.count_if((lab == 0.0) & (pred == 1.0)).alias("_fp"),
+        F.count_if((lab == 0.0) & (pred == 0.0)).alias("_tn"),
+        F.count_if((lab == 1.0) & (pred == 0.0)).alias("_fn"),
+    )
+    ranked = running_totals(per_score, group_cols, score, ["pos", "neg"], sizing=scored.select(*group_cols, score))
+    wins = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + 0.5 * F.col("neg").cast("double"))
+    agg = ranked.groupBy(*group_cols).agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_tp").alias("tp"),
+        F.sum("_fp").alias("fp"),
+        F.sum("_tn").alias("tn"),
+        F.sum("_fn").alias("fn"),
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+        F.sum(wins).alias("_wins"),
+    )
+    pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
+    return agg.withColumn("auc", F.when(pairs > 0, F.col("_wins") / pairs)).drop("_wins")
+
+
 def candidate_scorecard(scored: DataFrame, candidates: DataFrame, score="raw_margin", label="label") -> DataFrame:
     """Parameters, confusion counts, ratios and exact AUC per (candidate, split)."""
-    counts = with_ratios(confusion_counts(scored, GROUP, label, "prediction"))
-    auc = area_under_roc(scored, GROUP, score, label).select(*GROUP, "auc")
+    summary = with_ratios(group_summary(scored, GROUP, score, label, "prediction"))
     params = candidates.select("candidate_id", "reg_param", "elastic_net_param")
-    return (
-        counts.join(auc, GROUP, "left")
-        .join(params, "candidate_id", "left")
-        .select(
-            *GROUP,
-            "reg_param",
-            "elastic_net_param",
-            "rows",
-            "tp",
-            "fp",
-            "tn",
-            "fn",
-            "accuracy",
-            "precision",
-            "recall",
-            "f1",
-            "auc",
-        )
+    return summary.join(params, "candidate_id", "left").select(
+        *GROUP,
+        "reg_param",
+        "elastic_net_param",
+        "rows",
+        "tp",
+        "fp",
+        "tn",
+        "fn",
+        "accuracy",
+        "precision",
+        "recall",
+        "f1",
+        "auc",
     )

@@ -42,3 +42,8 @@ def test_command_line_runs_a_job(spark, small_dir, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/yearly"
     assert main(["yearly_review_counts", small_dir, out]) == 0
     assert spark.read.parquet(out).count() == reports.yearly_review_counts(spark, small_dir).count()
+
+
+def test_scorecard_reads_the_scores_once(spark, small_dir):
+    plan = _plan(evaluation.candidate_scorecard(spark, small_dir))
+    assert plan.count("scored_reviews.parquet") == 1
