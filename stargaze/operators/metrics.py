@@ -201,13 +201,37 @@ def area_under_roc_binned(
 def auc_by_fold(scored: DataFrame, score="raw_margin", label="label") -> DataFrame:
     """Rows and exact AUC per (candidate_id, fold) of the validation scores.
 
-    Validation rows without a fold form their own group (fold NULL).
+    Validation rows without a fold form their own group (fold NULL). One
+    pass: rows and AUC come from the same aggregation.
     """
     validation = scored.where(F.col("split") == "validation")
-    keys = ["candidate_id", "fold"]
-    auc = area_under_roc(validation, keys, score, label).select(*keys, "auc")
-    rows = validation.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    return join_on(rows, auc, keys).select("candidate_id", "fold", "rows", "auc")
+    summary = group_summary(validation, ["candidate_id", "fold"], score, label)
+    return summary.select("candidate_id", "fold", "rows", "auc")
+
+
+def candidate_aucs(scored: DataFrame, score="raw_margin", label="label") -> DataFrame:
+    """Per candidate: mean fold AUC over validation rows, training and test AUC.
+
+    One summary per (candidate, split, validation fold) in a single pass
+    over the scores, then folded per candidate with conditional aggregates,
+    so no split filter splits the plan into several scans.
+    """
+    keyed = scored.withColumn("_fold", F.when(F.col("split") == "validation", F.col("fold")))
+    summary = group_summary(keyed, ["candidate_id", "split", "_fold"], score, label)
+    return summary.groupBy("candidate_id").agg(
+        F.avg(F.when(F.col("split") == "validation", F.col("auc"))).alias("mean_cv_auc"),
+        F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("train_auc"),
+        F.max(F.when(F.col("split") == "test", F.col("auc"))).alias("test_auc"),
+    )
+
+
+def _ranked_grid(scored: DataFrame, candidates: DataFrame, score: str, label: str) -> DataFrame:
+    aucs = candidate_aucs(scored, score, label)
+    grid = candidates.where(F.col("stage") == "grid")
+    ranked = grid.join(aucs, "candidate_id", "left")
+    # One row per grid setting: ordering this small table in one task is fine.
+    order = Window.orderBy(F.col("mean_cv_auc").desc_nulls_last(), F.col("candidate_id").asc())
+    return ranked.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
 def grid_ranking(scored: DataFrame, candidates: DataFrame, score="raw_margin", label="label") -> DataFrame:
@@ -216,33 +240,14 @@ def grid_ranking(scored: DataFrame, candidates: DataFrame, score="raw_margin", l
     A candidate's mean is over its non-null fold AUCs; a NULL mean ranks
     after all others. The candidate table is small (one row per setting).
     """
-    folds = auc_by_fold(scored, score, label)
-    means = folds.groupBy("candidate_id").agg(F.avg("auc").alias("mean_cv_auc"))
-    grid = candidates.where(F.col("stage") == "grid").select("candidate_id", "reg_param", "elastic_net_param")
-    ranked = grid.join(means, "candidate_id", "left")
-    # One row per grid setting: ordering this small table in one task is fine.
-    order = Window.orderBy(F.col("mean_cv_auc").desc_nulls_last(), F.col("candidate_id").asc())
-    return ranked.withColumn("rank", F.row_number().over(order).cast("int")).select(
+    return _ranked_grid(scored, candidates, score, label).select(
         "candidate_id", "reg_param", "elastic_net_param", "mean_cv_auc", "rank"
     )
 
 
 def best_candidate(scored: DataFrame, candidates: DataFrame, score="raw_margin", label="label") -> DataFrame:
     """The winning grid candidate with its parameters and labelled AUCs."""
-    ranking = grid_ranking(scored, candidates, score, label).where(F.col("rank") == 1)
-    winner = ranking.select("candidate_id", "mean_cv_auc").join(
-        candidates.select("candidate_id", "reg_param", "elastic_net_param", "max_iter", "tol", "threshold"),
-        "candidate_id",
-    )
-    fitted = scored.where(F.col("split").isin("train", "test")).join(
-        winner.select("candidate_id"), "candidate_id", "left_semi"
-    )
-    auc = area_under_roc(fitted, ["candidate_id", "split"], score, label)
-    pivot = auc.groupBy("candidate_id").agg(
-        F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("train_auc"),
-        F.max(F.when(F.col("split") == "test", F.col("auc"))).alias("test_auc"),
-    )
-    return winner.join(pivot, "candidate_id", "left").select(
+    return _ranked_grid(scored, candidates, score, label).where(F.col("rank") == 1).select(
         "candidate_id",
         "reg_param",
         "elastic_net_param",

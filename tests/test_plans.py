@@ -47,3 +47,8 @@ def test_command_line_runs_a_job(spark, small_dir, capsys):
 def test_scorecard_reads_the_scores_once(spark, small_dir):
     plan = _plan(evaluation.candidate_scorecard(spark, small_dir))
     assert plan.count("scored_reviews.parquet") == 1
+
+
+def test_grid_reports_read_the_scores_once(spark, small_dir):
+    for df in (evaluation.grid_search_ranking(spark, small_dir), evaluation.best_candidate_report(spark, small_dir)):
+        assert _plan(df).count("scored_reviews.parquet") == 1
