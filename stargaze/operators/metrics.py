@@ -122,12 +122,27 @@ def area_under_roc(scored: DataFrame, group_cols=GROUP, score="raw_margin", labe
     return _auc_from_ranked(ranked_score_counts(scored, group_cols, score, label), group_cols)
 
 
+# Largest number of groups whose totals are broadcast to the executors.
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
 def roc_curve(scored: DataFrame, group_cols=GROUP, score="raw_margin", label="label") -> DataFrame:
     """ROC points per group: one row per distinct score t with the rates of
-    rows scoring at least t, plus a row with NULL threshold at (0, 0)."""
+    rows scoring at least t, plus a row with NULL threshold at (0, 0).
+
+    Group totals come from a cheap count per group (one row per group,
+    collected and broadcast when under ``MAX_BROADCAST_GROUPS``), so the
+    per-score pipeline reads the scores once.
+    """
     group_cols = list(group_cols)
+    spark = scored.sparkSession
+    lab = F.col(label)
+    counted = scored.groupBy(*group_cols).agg(F.count_if(lab == 1.0).alias("_P"), F.count_if(lab == 0.0).alias("_N"))
+    rows = counted.collect()
+    totals = spark.createDataFrame(rows, counted.schema)
+    if len(rows) <= MAX_BROADCAST_GROUPS:
+        totals = F.broadcast(totals)
     ranked = ranked_score_counts(scored, group_cols, score, label)
-    totals = ranked.groupBy(*group_cols).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     joined = join_on(ranked, totals, group_cols)
     points = joined.select(
         *group_cols,

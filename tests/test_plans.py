@@ -52,3 +52,7 @@ def test_scorecard_reads_the_scores_once(spark, small_dir):
 def test_grid_reports_read_the_scores_once(spark, small_dir):
     for df in (evaluation.grid_search_ranking(spark, small_dir), evaluation.best_candidate_report(spark, small_dir)):
         assert _plan(df).count("scored_reviews.parquet") == 1
+
+
+def test_roc_points_read_the_scores_once(spark, small_dir):
+    assert _plan(evaluation.roc_curve(spark, small_dir)).count("scored_reviews.parquet") == 1
