@@ -141,14 +141,24 @@ def score_test_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.score(model, test, ["review_id", "label"])
 
 
+def score_with_saved_model(model_path: str, reviews: DataFrame) -> DataFrame:
+    """Score the usable rows of a landed or cleaned review table with a saved model.
+
+    The saved pipeline derives every model input from the review columns, so
+    no feature step is needed here. Columns: review_id, source_file,
+    raw_margin, probability, prediction.
+    """
+    model = modeling.load_model(model_path)
+    return modeling.score(model, cleaning.drop_missing(reviews), ["review_id", "source_file"])
+
+
 def batch_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the saved model with its feature stages and score every usable review."""
     df = landed_reviews(spark, tables_dir)
     train, _ = labelled_split(df)
     path = session_workspace(spark, "models").model(MODEL_NAME)
     modeling.save_model(modeling.fit_model(train), path)
-    usable = cleaning.clean_reviews(df)
-    return modeling.score(modeling.load_model(path), usable, ["review_id", "source_file"])
+    return score_with_saved_model(path, cleaning.clean_reviews(df))
 
 
 def end_to_end(spark: SparkSession, landing_path: str, zones: Zones, parallelism: int = 4) -> DataFrame:
