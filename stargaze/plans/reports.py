@@ -327,3 +327,11 @@ GROUP BY a.name, b.name, a.pos, b.pos
 
 
 FEATURE_SLOT_CORRELATIONS_SQL = _slot_corr_sql()
+
+
+# Reviews and usable reviews per UTC landing day (the stream's batch result).
+DAILY_LANDINGS_SQL = f"""
+SELECT CAST(landed_at AS DATE) AS landing_day, count(*) AS reviews,
+       count(*) FILTER (WHERE {USABLE}) AS usable_reviews
+FROM product_reviews GROUP BY 1 ORDER BY 1
+"""

@@ -8,6 +8,9 @@ are idempotent per batch id.
 """
 
 from stargaze.streaming.jobs import (
+    daily_landings_snapshot,
+    daily_landings_stream,
+    start_daily_landings_stream,
     ingest_report_snapshot,
     landing_stream,
     start_ingest_report_stream,
@@ -19,6 +22,9 @@ from stargaze.streaming.jobs import (
 )
 
 __all__ = [
+    "daily_landings_snapshot",
+    "daily_landings_stream",
+    "start_daily_landings_stream",
     "ingest_report_snapshot",
     "landing_stream",
     "start_ingest_report_stream",

@@ -161,3 +161,54 @@ def ingest_report_snapshot(spark: SparkSession, report_dir: str) -> DataFrame:
     rows = spark.read.parquet(report_dir)
     latest = rows.groupBy("source_file").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch").alias("r"))
     return latest.select("r.*")
+
+
+def daily_landings_stream(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
+    """Reviews and usable reviews per UTC landing day, event time ``landed_at``.
+
+    A watermark of ``lateness`` bounds the state: a day's counter is kept
+    until landings pass its end by that much, then dropped. Deliveries whose
+    landed_at falls behind the watermark are not counted, so the watermark
+    must cover how late a landing can be registered.
+    """
+    usable = F.col("star_rating").isNotNull() & F.col("review_body").isNotNull()
+    day = F.window(F.col("landed_at"), "1 day")
+    return (
+        stream.withWatermark("landed_at", lateness)
+        .groupBy(day.alias("w"))
+        .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(usable).alias("usable_reviews"))
+        .select(
+            # Windows start at UTC midnight; name the day in UTC whatever the session time zone.
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("landing_day"),
+            "reviews",
+            "usable_reviews",
+        )
+    )
+
+
+def start_daily_landings_stream(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    lateness: str = "1 day",
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Write changed daily counters per batch to ``{out_dir}/batch={n}`` (update mode).
+
+    ``daily_landings_snapshot`` keeps each day's latest counter.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    counts = daily_landings_stream(stream, lateness)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def daily_landings_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest counter of every landing day written by the stream."""
+    rows = spark.read.parquet(out_dir)
+    latest = rows.groupBy("landing_day").agg(F.max_by(F.struct("reviews", "usable_reviews"), "batch").alias("r"))
+    return latest.select("landing_day", "r.reviews", "r.usable_reviews").orderBy("landing_day")

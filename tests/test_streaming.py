@@ -85,3 +85,21 @@ def test_ingest_report_stream_equals_batch_report(spark, small_dir):
         lambda: streaming.start_ingest_report_stream(streaming.landing_stream(spark, land, reviews.schema), out, ckpt),
     )
     assert _rows(streaming.ingest_report_snapshot(spark, out)) == _rows(ingest_report(reviews))
+
+
+def test_daily_landings_stream_equals_batch_counts(spark, small_dir):
+    reviews = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
+    root = tempfile.mkdtemp(prefix="stream-daily-")
+    out, ckpt, land = f"{root}/out", f"{root}/ckpt", f"{root}/landing"
+    ordered = [r[0] for r in reviews.groupBy("source_file").agg(F.min("landed_at").alias("t")).orderBy("t").collect()]
+    drops = [reviews.where(F.col("source_file") == f) for f in ordered]
+    _run_each(
+        drops,
+        land,
+        lambda: streaming.start_daily_landings_stream(streaming.landing_stream(spark, land, reviews.schema), out, ckpt),
+    )
+    usable = F.col("star_rating").isNotNull() & F.col("review_body").isNotNull()
+    want = reviews.groupBy(F.to_date("landed_at").alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(usable).alias("usable_reviews")
+    )
+    assert _rows(streaming.daily_landings_snapshot(spark, out)) == _rows(want)
