@@ -78,3 +78,18 @@ def landing_lag_by_file(df: DataFrame, late_days: int = 30, date_col: str = "rev
         F.max(lag).alias("max_lag_days"),
         F.count_if(lag > late_days).alias("late_rows"),
     ).withColumn("late_share", F.when(F.col("rows_dated") > 0, F.col("late_rows") / F.col("rows_dated")))
+
+
+def late_reviews_by_year(df: DataFrame, late_days: int = 30, min_year: int = 2000) -> DataFrame:
+    """Per review year: usable reviews and those landing more than ``late_days`` late.
+
+    The lag is the UTC landing day minus the review date. Works on batch and
+    streaming input alike; the state of a stream is one counter per year.
+    """
+    d = parse_review_date("review_date")
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int"))
+    late = F.datediff(landed_day, d) > late_days
+    dated = drop_missing(df).where(F.year(d) >= min_year)
+    return dated.groupBy(F.year(d).alias("review_year")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(late).alias("late_reviews")
+    )

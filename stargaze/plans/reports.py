@@ -40,6 +40,11 @@ def review_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.length_by_rating(landed_reviews(spark, tables_dir))
 
 
+def late_reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review year from 2000 on: usable reviews and those landing over 30 days late."""
+    return calendar.late_reviews_by_year(landed_reviews(spark, tables_dir)).orderBy("review_year")
+
+
 def landing_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: reviews landing long after their review date."""
     return calendar.landing_lag_by_file(landed_reviews(spark, tables_dir))
@@ -335,3 +340,11 @@ SELECT CAST(landed_at AS DATE) AS landing_day, count(*) AS reviews,
        count(*) FILTER (WHERE {USABLE}) AS usable_reviews
 FROM product_reviews GROUP BY 1 ORDER BY 1
 """
+
+
+# Per review year: usable reviews and those landing more than 30 days after their date.
+LATE_REVIEWS_BY_YEAR_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS review_year, count(*) AS reviews,
+       count(*) FILTER (WHERE date_diff('day', d, CAST(landed_at AS DATE)) > 30) AS late_reviews
+FROM ({_DATED}) WHERE year(d) >= 2000 GROUP BY 1 ORDER BY 1
+"""

@@ -13,6 +13,8 @@ from stargaze.streaming.jobs import (
     start_daily_landings_stream,
     ingest_report_snapshot,
     landing_stream,
+    late_reviews_snapshot,
+    start_late_reviews_stream,
     start_ingest_report_stream,
     start_clean_stream,
     start_quarantine_stream,
@@ -27,6 +29,8 @@ __all__ = [
     "start_daily_landings_stream",
     "ingest_report_snapshot",
     "landing_stream",
+    "late_reviews_snapshot",
+    "start_late_reviews_stream",
     "start_ingest_report_stream",
     "start_clean_stream",
     "start_quarantine_stream",

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stargaze.functions.dates import parse_review_date
 from stargaze.operators import modeling
+from stargaze.operators.calendar import late_reviews_by_year
 from stargaze.operators.ingest import ingest_report
 from stargaze.operators.cleaning import clean_reviews, drop_missing
 from stargaze.schema import review_schema
@@ -212,3 +213,35 @@ def daily_landings_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = spark.read.parquet(out_dir)
     latest = rows.groupBy("landing_day").agg(F.max_by(F.struct("reviews", "usable_reviews"), "batch").alias("r"))
     return latest.select("landing_day", "r.reviews", "r.usable_reviews").orderBy("landing_day")
+
+
+def start_late_reviews_stream(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    late_days: int = 30,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep per-year counts of usable and late-landing reviews current.
+
+    No watermark, since the point is to count reviews however late they
+    land; the state is one counter per year. Each batch writes the full
+    table to ``{out_dir}/batch={n}`` (complete mode, overwrite per batch).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    counts = late_reviews_by_year(stream, late_days)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def late_reviews_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest per-year late-landing counts written by the stream."""
+    snapshots = spark.read.parquet(out_dir)
+    latest = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == latest).select("review_year", "reviews", "late_reviews").orderBy(
+        "review_year"
+    )
