@@ -85,8 +85,10 @@ def slot_correlation_matrix(df: DataFrame, slots: list[tuple[str, str | None, st
 
     The slots and numeric variables are assembled into one vector per row
     and MLlib's Pearson correlation accumulates their Gram matrix in one
-    tree-aggregated pass; the S x S result is model-sized. Columns: slot_a,
-    slot_b, pos_a, pos_b, corr (NULL when a slot is constant).
+    tree-aggregated pass; the S x S result is model-sized. Work per row grows
+    with S squared, and S is the categories' distinct values plus a few, so
+    this suits low-cardinality categories such as these three. Columns:
+    slot_a, slot_b, pos_a, pos_b, corr (NULL when a slot is constant).
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
