@@ -81,3 +81,18 @@ def test_profile_of_an_empty_table_lists_every_column(spark):
     rows = {r["column_name"]: r for r in profiling.profile_table(df).collect()}
     assert set(rows) == {"x", "t"}
     assert all(r["row_count"] == 0 and r["missing"] == 0 and r["mean"] is None for r in rows.values())
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_sketch_quartiles_rank_error_on_landed_reviews(spark, request, folder):
+    from stargaze.schema import INTEGER_COLUMNS
+
+    df = spark.read.parquet(f"{request.getfixturevalue(folder)}/product_reviews.parquet")
+    got = {r["column_name"]: r for r in profiling.approx_quartiles(df, INTEGER_COLUMNS).collect()}
+    for c in INTEGER_COLUMNS:
+        values = sorted(r[0] for r in df.select(c).collect() if r[0] is not None)
+        n = len(values)
+        assert got[c]["non_null"] == n and got[c]["min"] == values[0] and got[c]["max"] == values[-1]
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[c][name]]
+            assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= 0.001 * n
