@@ -13,6 +13,9 @@ Sub-packages:
 * ``operators``  DataFrame transformations (cleaning, profiling, metrics...)
 * ``plans``      table-level jobs that read the review tables by location
 * ``streaming``  Structured Streaming versions of the landing jobs
+
+``python -m stargaze --list`` lists the table-level jobs; ``python -m
+stargaze JOB TABLES_DIR OUTPUT`` runs one and writes its result as Parquet.
 """
 
 __version__ = "0.1.0"
