@@ -106,3 +106,9 @@ def test_train_and_evaluate_writes_its_report(spark, small_dir):
     assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == result["scored"].count()
     assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["mean_cv_auc"] <= 1.0
     assert spark.read.parquet(zones.trusted_table("product_reviews")).count() > 0
+
+
+def test_model_parameters_list_the_defaults(fitted):
+    params = {r["param"]: r["value"] for r in modeling.model_params(fitted).collect()}
+    assert params["regParam"] == "0.0" and params["elasticNetParam"] == "0.0"
+    assert params["maxIter"] == "100" and params["threshold"] == "0.5" and params["fitIntercept"] == "True"
