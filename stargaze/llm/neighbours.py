@@ -34,8 +34,11 @@ BLOCK_QUERIES = 5_000
 
 def top_matches(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """Indexes of the ``k`` rows with the largest inner product, for each query."""
-    found = [np.argpartition(-(queries[at : at + 1000] @ rows.T), k - 1, axis=1)[:, :k] for at in range(0, len(queries), 1000)]
-    return np.concatenate(found) if found else np.empty((0, k), int)
+    found = np.empty((len(queries), k), int)
+    for at in range(0, len(queries), 200):  # a few rows at a time, to need little memory
+        scores = queries[at : at + 200] @ rows.T
+        found[at : at + 200] = np.argpartition(scores, len(rows) - k, axis=1)[:, len(rows) - k :]
+    return found
 
 
 def partition_graph(links: np.ndarray, vectors: np.ndarray, parts: int, rounds: int = 30) -> np.ndarray:
