@@ -147,13 +147,43 @@ def _counted(docs: DataFrame, terms_of: Callable[[], Callable[[str], Iterable[st
     return docs.mapInArrow(count, schema).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _contexts(docs: DataFrame, terms: list[str]) -> DataFrame:
+    """(term, toxic, clean): in how many different contexts each label's texts use a term.
+
+    A context is the word that a term begins with its two neighbours.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for term in terms:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        for batch in batches:
+            found = set()
+            for text, toxic in zip(batch.column("folded").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+                for end, term in automaton.iter(text):
+                    start = end + 1 - len(term)
+                    after = text.find(" ", text.index(" ", start + 1) + 1)
+                    found.add((term, toxic, text[text.rfind(" ", 0, start) + 1 : after if after > 0 else None]))
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            kinds = pa.string(), pa.int32(), pa.string()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=True)], names=["term", "toxic", "context"]
+            )
+
+    distinct = docs.mapInArrow(find, "term string, toxic int, context string").distinct()
+    return distinct.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> Lexicon:
     """A lexicon from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     Learns from at most ``max_texts`` labelled rows, picked by a hash of their
     key. Null labels, null texts and labels without a document teach nothing.
-    Without any toxic or any clean text the lexicon is empty and scores 0.5
-    at most.
+    Where no term sets the two apart, the lexicon is empty and all scores are
+    low.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -176,7 +206,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_
         .where((F.col("weight") >= MIN_WEIGHT) & (F.col("evidence") >= MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
     )
-    lexicon = Lexicon({row["term"]: row["weight"] for row in rows})
+    if not rows:
+        return Lexicon({}, offset=-1.0)
+    weights = {row["term"]: row["weight"] for row in rows}
+    # Copies of a toxic text repeat its harmless words too, but always in one context.
+    varied = _contexts(folded, list(weights)).where(evidence >= MIN_EVIDENCE).select("term").collect()
+    lexicon = Lexicon({row["term"]: weights[row["term"]] for row in varied})
 
     # Phrases of up to two words around a match that clean texts use as much as toxic ones.
     def phrases():
