@@ -148,7 +148,8 @@ def scan_versions(
             F.array_sort(F.filter("all", lambda f: F.array_contains(keys, f["rule"]))).alias(findings),
         )
     )
-    return addressed.join(found, blob).withColumnsRenamed({blob: "blob", findings: "findings"})
+    # Written first, so that a blob with very many paths can be split over tasks in the join.
+    return addressed.join(stored(found, "blob-findings"), blob).withColumnsRenamed({blob: "blob", findings: "findings"})
 
 
 def joined_spans(findings, kinds: Sequence[str] | None = None):
