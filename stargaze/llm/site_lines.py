@@ -37,7 +37,7 @@ def page_lines(html: Column) -> Column:
     text = F.regexp_replace(html, UNSEEN, " ")
     text = F.regexp_replace(F.translate(text, "\r\n\t", "   "), BLOCK_TAGS, "\n")
     text = F.regexp_replace(F.regexp_replace(text, "<[^>]*>", ""), " {2,}", " ")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
