@@ -164,19 +164,16 @@ def ingest_report_snapshot(spark: SparkSession, report_dir: str) -> DataFrame:
     return latest.select("r.*")
 
 
-def daily_landings_stream(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
+def daily_landings_stream(stream: DataFrame) -> DataFrame:
     """Reviews and usable reviews per UTC landing day, event time ``landed_at``.
 
-    A watermark of ``lateness`` bounds the state: a day's counter is kept
-    until landings pass its end by that much, then dropped. Deliveries whose
-    landed_at falls behind the watermark are not counted, so the watermark
-    must cover how late a landing can be registered.
+    No watermark: a delivery counts however late it is registered. The state
+    is one counter per day.
     """
     usable = F.col("star_rating").isNotNull() & F.col("review_body").isNotNull()
     day = F.window(F.col("landed_at"), "1 day")
     return (
-        stream.withWatermark("landed_at", lateness)
-        .groupBy(day.alias("w"))
+        stream.groupBy(day.alias("w"))
         .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(usable).alias("usable_reviews"))
         .select(
             # Windows start at UTC midnight; name the day in UTC whatever the session time zone.
@@ -191,7 +188,6 @@ def start_daily_landings_stream(
     stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = "1 day",
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -203,7 +199,7 @@ def start_daily_landings_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    counts = daily_landings_stream(stream, lateness)
+    counts = daily_landings_stream(stream)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
 
