@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stargaze.functions.text import word_count
 from stargaze.plans.sqlparts import USABLE, bucket, clean, valid_date, words
-from stargaze.operators import calendar, cleaning, correlation, profiling, sampling
+from stargaze.operators import calendar, cleaning, correlation, helpfulness, profiling, sampling
 from stargaze.schema import INTEGER_COLUMNS, REVIEW_COLUMNS
 from stargaze.sources.tables import read_table
 
@@ -40,6 +40,11 @@ def review_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.length_by_rating(landed_reviews(spark, tables_dir))
 
 
+def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of helpful votes per star rating and verified flag."""
+    return helpfulness.helpfulness_by_rating(landed_reviews(spark, tables_dir))
+
+
 def late_reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per review year from 2000 on: usable reviews and those landing over 30 days late."""
     return calendar.late_reviews_by_year(landed_reviews(spark, tables_dir)).orderBy("review_year")
@@ -348,3 +353,15 @@ SELECT CAST(year(d) AS INTEGER) AS review_year, count(*) AS reviews,
        count(*) FILTER (WHERE date_diff('day', d, CAST(landed_at AS DATE)) > 30) AS late_reviews
 FROM ({_DATED}) WHERE year(d) >= 2000 GROUP BY 1 ORDER BY 1
 """
+
+HELPFULNESS_BY_RATING_SQL = f"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY landed_at DESC, source_file DESC) AS n
+  FROM product_reviews WHERE {USABLE})
+SELECT star_rating,
+  CASE upper(trim(verified_purchase)) WHEN 'Y' THEN true WHEN 'N' THEN false END AS verified,
+  count(*) AS reviews, CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes,
+  CAST(sum(total_votes) AS BIGINT) AS total_votes, sum(helpful_votes) / sum(total_votes) AS helpful_share
+FROM latest WHERE n = 1 AND total_votes >= 1 AND helpful_votes IS NOT NULL
+GROUP BY 1, 2
+"""
