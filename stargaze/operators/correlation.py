@@ -8,8 +8,7 @@ error or NaN.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +30,8 @@ def _pairwise(df: DataFrame, variables: dict[str, Column]) -> tuple:
 def _entry(sd_a: Column, sd_b: Column, cov: Column | None) -> Column:
     if cov is None:
         return F.when(sd_a > 0, F.lit(1.0))
-    value = F.when((sd_a > 0) & (sd_b > 0), cov / (sd_a * sd_b))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))
+    value = cov / (sd_a * sd_b)
+    return F.when((sd_a > 0) & (sd_b > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
 
 
 def correlation_matrix(df: DataFrame, variables: dict[str, Column], complete_rows: bool = True) -> DataFrame:
@@ -83,37 +82,38 @@ def category_slots(df: DataFrame, columns: list[str] | None = None) -> list[tupl
 def slot_correlation_matrix(df: DataFrame, slots: list[tuple[str, str | None, str]], numeric: dict[str, Column]) -> DataFrame:
     """Correlations between one-hot slots and numeric variables, by position.
 
-    The slots and numeric variables are assembled into one vector per row
-    and MLlib's Pearson correlation accumulates their Gram matrix in one
-    tree-aggregated pass; the S x S result is model-sized. Work per row grows
-    with S squared, and S is the categories' distinct values plus a few, so
-    this suits low-cardinality categories such as these three. Columns:
-    slot_a, slot_b, pos_a, pos_b, corr (NULL when a slot is constant).
+    One aggregation counts the rows of each combination of categories and sums
+    the numeric variables, their squares and products; every correlation
+    follows from that table, whose size is the number of combinations, not of
+    rows. Slots may share a name. NULL numbers count as 0. Columns: slot_a,
+    slot_b, pos_a, pos_b, corr (NULL when either variable is constant).
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    variables = {}
-    for c, v, name in slots:
-        hit = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-        variables[name] = F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))
-    variables.update({k: e.cast("double") for k, e in numeric.items()})
-    names = list(variables)
-    aliases = [f"_s{i}" for i in range(len(names))]
-    data = df.select(*[e.alias(a) for a, e in zip(aliases, variables.values())])
-    vectors = VectorAssembler(inputCols=aliases, outputCol="_v", handleInvalid="keep").transform(data)
-    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
-    # MLlib reports 1 on the diagonal even for a constant variable; find those
-    # with one min/max aggregation and leave their entries NULL.
-    spans = data.agg(*[F.min(a).alias(f"lo{a}") for a in aliases], *[F.max(a).alias(f"hi{a}") for a in aliases]).first()
-    constant = [spans[f"lo{a}"] is None or spans[f"lo{a}"] == spans[f"hi{a}"] for a in aliases]
+    columns = list(dict.fromkeys(c for c, _, _ in slots))
+    k = len(numeric)
+    values = {f"_x{i}": F.coalesce(e.cast("double"), F.lit(0.0)) for i, e in enumerate(numeric.values())}
+    sums = [F.sum(x).alias(f"_s{i}") for i, x in enumerate(values)]
+    products = [F.sum(F.col(x) * F.col(y)).alias(f"_p{i}_{j}") for i, x in enumerate(values) for j, y in enumerate(values)]
+    groups = df.withColumns(values).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"), *sums, *products).collect()
+    names = [name for _, _, name in slots] + list(numeric)
+    place = {(c, v): i for i, (c, v, _) in enumerate(slots)}
+    total, gram = np.zeros(len(names)), np.zeros((len(names), len(names)))
+    last = list(range(len(slots), len(names)))
+    for g in groups:
+        hit = [place[c, g[c]] for c in columns if (c, g[c]) in place]
+        number = np.array([g[f"_s{i}"] for i in range(k)])
+        total[hit] += g["_n"]
+        total[last] += number
+        gram[np.ix_(hit, hit)] += g["_n"]
+        gram[np.ix_(hit, last)] += number
+        gram[np.ix_(last, hit)] += number[:, None]
+        gram[np.ix_(last, last)] += np.array([[g[f"_p{i}_{j}"] for j in range(k)] for i in range(k)]).reshape(k, k)
+    n = sum(g["_n"] for g in groups)
+    spread = n * gram - np.outer(total, total)
+    scale = np.sqrt(np.clip(np.diag(spread), 0, None))
     rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
-            value = float(matrix[i][j])
-            if constant[i] or constant[j] or math.isnan(value):
-                value = None
-            else:
-                value = max(-1.0, min(1.0, value))
-            rows.append((a, b, i, j, value))
+            varied = scale[i] > 0 and scale[j] > 0
+            value = 1.0 if i == j else float(np.clip(spread[i, j] / (scale[i] * scale[j]), -1, 1)) if varied else None
+            rows.append((a, b, i, j, value if varied else None))
     return df.sparkSession.createDataFrame(rows, "slot_a string, slot_b string, pos_a int, pos_b int, corr double")

@@ -39,9 +39,14 @@ from stargaze.schema import CATEGORY_COLUMNS
 NUM_FEATURES = 2**13
 MIN_DOC_FREQ = 5
 
+# Model categories start with this mark, since MLlib names slots after them
+# and takes no empty name.
+CATEGORY_MARK = "="
+
 # Derives the model inputs from a landed review row.
-PREPARE_SQL = r"""
+PREPARE_SQL = rf"""
 SELECT *,
+  {", ".join(f"concat('{CATEGORY_MARK}', {c}) AS model_{c}" for c in CATEGORY_COLUMNS)},
   coalesce(regexp_replace(nullif(review_body, ''), '[^\\x00-\\x7F]', ''), '') AS model_text,
   CAST(coalesce(total_votes, 0) AS DOUBLE) AS model_total_votes,
   CAST(size(split(coalesce(review_body, ''), ' ', -1)) AS DOUBLE) AS model_word_count
@@ -53,7 +58,7 @@ VECTOR_SUFFIX = "Vector"
 
 
 def prepare_stage() -> SQLTransformer:
-    """Derives model_text, model_total_votes and model_word_count."""
+    """Derives model_text, model_total_votes, model_word_count and the marked categories."""
     return SQLTransformer(statement=PREPARE_SQL)
 
 
@@ -69,12 +74,15 @@ def idf_stage(min_doc_freq: int = MIN_DOC_FREQ) -> IDF:
     return IDF(minDocFreq=min_doc_freq, inputCol="clean_review_tf", outputCol="clean_review_features")
 
 
-def category_stages(columns: list[str] | None = None) -> list:
-    """Frequency-ordered indexes and one-hot vectors with a last slot for NULL."""
+def category_stages(columns: list[str] | None = None, source: str = "") -> list:
+    """Frequency-ordered indexes and one-hot vectors with a last slot for NULL.
+
+    ``source`` is put before each column's name to find its input.
+    """
     columns = list(columns or CATEGORY_COLUMNS)
     return [
         StringIndexer(
-            inputCols=columns,
+            inputCols=[source + c for c in columns],
             outputCols=[c + INDEX_SUFFIX for c in columns],
             handleInvalid="keep",
             stringOrderType="frequencyDesc",
@@ -98,7 +106,7 @@ def assembler_stage(columns: list[str] | None = None) -> VectorAssembler:
 def feature_pipeline(num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ) -> Pipeline:
     """All feature stages, unfitted."""
     return Pipeline(
-        stages=[prepare_stage(), *text_stages(num_features), idf_stage(min_doc_freq), *category_stages(), assembler_stage()]
+        stages=[prepare_stage(), *text_stages(num_features), idf_stage(min_doc_freq), *category_stages(source="model_"), assembler_stage()]
     )
 
 

@@ -186,15 +186,17 @@ def area_under_roc_binned(
     edges = scored.groupBy(*group_cols).agg(
         F.percentile_approx(F.when(lab == 1.0, s), probs, accuracy).alias("_pq"),
         F.percentile_approx(F.when(lab == 0.0, s), probs, accuracy).alias("_nq"),
+        # The ends of each class, so that classes that do not overlap share no bin.
+        F.array(*[f(F.when(lab == c, s)) for f in (F.min, F.max) for c in (0.0, 1.0)]).alias("_ends"),
     )
     # One row per group, two arrays of bins - 1 doubles each: a small, bounded result.
     rows = edges.collect()
     size = 1
-    while size < 2 * (bins - 1):
+    while size < 2 * (bins + 1):
         size = size * 2 + 1
     table = []
     for r in rows:
-        merged = sorted(set((r["_pq"] or []) + (r["_nq"] or [])))
+        merged = sorted(set((r["_pq"] or []) + (r["_nq"] or []) + [e for e in r["_ends"] if e is not None]))
         table.append((*[r[c] for c in group_cols], merged + [math.inf] * (size - len(merged))))
     schema = T.StructType(
         [scored.schema[c] for c in group_cols] + [T.StructField("_edges", T.ArrayType(T.DoubleType()), False)]
@@ -233,8 +235,11 @@ def candidate_aucs(scored: DataFrame, score="raw_margin", label="label") -> Data
     """
     keyed = scored.withColumn("_fold", F.when(F.col("split") == "validation", F.col("fold")))
     summary = group_summary(keyed, ["candidate_id", "split", "_fold"], score, label)
+    # Summed in fold order, so that candidates with equal folds tie exactly.
+    folds = F.array_sort(F.collect_list(F.when((F.col("split") == "validation") & F.col("auc").isNotNull(), F.struct("_fold", "auc"))))
+    total = F.aggregate(folds, F.lit(0.0), lambda acc, f: acc + f["auc"])
     return summary.groupBy("candidate_id").agg(
-        F.avg(F.when(F.col("split") == "validation", F.col("auc"))).alias("mean_cv_auc"),
+        F.when(F.size(folds) > 0, total / F.size(folds)).alias("mean_cv_auc"),
         F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("train_auc"),
         F.max(F.when(F.col("split") == "test", F.col("auc"))).alias("test_auc"),
     )

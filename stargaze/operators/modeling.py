@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stargaze.operators import features as feat
 from stargaze.operators.metrics import area_under_roc
+from stargaze.schema import CATEGORY_COLUMNS
 
 # The penalty grid searched by tuning: strength (outer) by mixing (inner).
 GRID = [(reg, mix) for reg in (0.2, 0.4, 0.6, 0.8) for mix in (0.0, 1.0)]
@@ -50,11 +51,6 @@ def logistic(c: Candidate = Candidate()) -> LogisticRegression:
     )
 
 
-def model_pipeline(c: Candidate = Candidate()) -> Pipeline:
-    """Feature stages followed by the classifier, unfitted."""
-    return Pipeline(stages=[*feat.feature_pipeline().getStages(), logistic(c)])
-
-
 # Training rows per partition of the cached features: enough work per task
 # that an optimiser iteration is not dominated by scheduling overhead.
 ROWS_PER_TRAINING_PARTITION = 200_000
@@ -88,6 +84,14 @@ def aggregation_depth(df: DataFrame) -> int:
     return 2 if partitions <= 1024 else 3
 
 
+def model_inputs(df: DataFrame, *more: str) -> DataFrame:
+    """The columns that the model reads, and ``more``: all that is worth caching.
+
+    Being a plan of its own, it is cached and released apart from ``df``.
+    """
+    return df.select("review_body", "total_votes", *CATEGORY_COLUMNS, "label", *more)
+
+
 def fit_model(train: DataFrame, c: Candidate = Candidate()) -> PipelineModel:
     """Fit features and classifier on the training rows only.
 
@@ -95,7 +99,7 @@ def fit_model(train: DataFrame, c: Candidate = Candidate()) -> PipelineModel:
     cached, suitably sized feature rows. Returns one ``PipelineModel`` with
     every feature stage followed by the classifier.
     """
-    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = model_inputs(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         features = feat.feature_pipeline().fit(rows)
         x = training_features(features.transform(rows).select("features", "label"))
@@ -142,7 +146,7 @@ def slot_names(model: PipelineModel, sample: DataFrame) -> list[str]:
     names = [f"slot_{i}" for i in range(size)]
     for group in meta.get("attrs", {}).values():
         for a in group:
-            names[a["idx"]] = a.get("name", names[a["idx"]])
+            names[a["idx"]] = a.get("name", names[a["idx"]]).replace(f"Vector_{feat.CATEGORY_MARK}", "Vector_", 1)
     return names
 
 
@@ -156,7 +160,7 @@ def coefficients(model: PipelineModel, sample: DataFrame) -> DataFrame:
     names = slot_names(model, sample)
     weights = lr.coefficients.toArray().tolist()
     if len(names) != len(weights):
-        names = [f"slot_{i}" for i in range(len(weights))]
+        raise ValueError(f"{len(names)} slot names for {len(weights)} weights: the model was fitted on other features")
     rows = [(None, "intercept", float(lr.intercept))] + [(i, names[i], float(w)) for i, w in enumerate(weights)]
     return spark.createDataFrame(rows, "slot int, name string, weight double")
 
@@ -243,10 +247,15 @@ def tune(
     """
     spark = train.sparkSession
     candidates = list(candidates or [Candidate(r, m) for r, m in GRID])
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = model_inputs(train, fold_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folds = cross_validate(train, candidates, fold_col, parallelism)
-        means = {r["candidate_id"]: r["m"] for r in folds.groupBy("candidate_id").agg(F.avg("auc").alias("m")).collect()}
+        by_candidate: dict[int, list[float]] = {}
+        # Summed in fold order, so that equal folds give equal means.
+        for r in sorted(folds.collect(), key=lambda r: r["fold"]):
+            if r["auc"] is not None:
+                by_candidate.setdefault(r["candidate_id"], []).append(r["auc"])
+        means = {i: sum(aucs) / len(aucs) for i, aucs in by_candidate.items()}
         ordered = [(means.get(i), i) for i in range(len(candidates))]
         best = min(ordered, key=lambda t: (t[0] is None, -(t[0] or 0.0), t[1]))[1]
         model = fit_model(train, candidates[best])
