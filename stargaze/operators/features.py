@@ -44,9 +44,8 @@ MIN_DOC_FREQ = 5
 CATEGORY_MARK = "="
 
 # Derives the model inputs from a landed review row.
-PREPARE_SQL = rf"""
+PREPARE_SQL = r"""
 SELECT *,
-  {", ".join(f"concat('{CATEGORY_MARK}', {c}) AS model_{c}" for c in CATEGORY_COLUMNS)},
   coalesce(regexp_replace(nullif(review_body, ''), '[^\\x00-\\x7F]', ''), '') AS model_text,
   CAST(coalesce(total_votes, 0) AS DOUBLE) AS model_total_votes,
   CAST(size(split(coalesce(review_body, ''), ' ', -1)) AS DOUBLE) AS model_word_count
@@ -58,10 +57,16 @@ VECTOR_SUFFIX = "Vector"
 
 
 def prepare_stage() -> SQLTransformer:
-    """Derives model_text, model_total_votes, model_word_count and the marked categories."""
+    """Derives model_text, model_total_votes and model_word_count."""
     return SQLTransformer(statement=PREPARE_SQL)
 
 
+def mark_stage() -> SQLTransformer:
+    """Derives the marked categories ``model_{column}`` that the indexer reads."""
+    marked = ", ".join(f"concat('{CATEGORY_MARK}', {c}) AS model_{c}" for c in CATEGORY_COLUMNS)
+    return SQLTransformer(statement=f"SELECT *, {marked} FROM __THIS__")
+
+
 def text_stages(num_features: int = NUM_FEATURES) -> list:
     """Tokenise the cleaned body and count tokens in hashed buckets."""
     return [
@@ -106,7 +111,7 @@ def assembler_stage(columns: list[str] | None = None) -> VectorAssembler:
 def feature_pipeline(num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ) -> Pipeline:
     """All feature stages, unfitted."""
     return Pipeline(
-        stages=[prepare_stage(), *text_stages(num_features), idf_stage(min_doc_freq), *category_stages(source="model_"), assembler_stage()]
+        stages=[prepare_stage(), *text_stages(num_features), idf_stage(min_doc_freq), mark_stage(), *category_stages(source="model_"), assembler_stage()]
     )
 
 

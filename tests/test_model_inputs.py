@@ -32,7 +32,7 @@ def test_category_order_comes_from_training_rows_only(spark, small_dir):
     by_col = {}
     for r in expected.collect():
         by_col.setdefault(r["column_name"], []).append(r["value"])
-    assert [list(x) for x in indexer.labelsArray] == [by_col[c] for c in ("product_category", "vine", "verified_purchase")]
+    assert [[v.removeprefix(features.CATEGORY_MARK) for v in x] for x in indexer.labelsArray] == [by_col[c] for c in ("product_category", "vine", "verified_purchase")]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
