@@ -29,6 +29,7 @@ from stargaze.sources.tables import read_table
 BLOCK_IDS = 1 << 18
 #: Encoded text pieces that a task remembers.
 MEMO_PIECES = 1 << 19
+PIECE_STARTS = re.compile(r"(?= \S)")
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -69,11 +70,34 @@ def unpack(payload: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return out.reshape(-1)[start - first * 8 : stop - first * 8].astype(np.uint32)
 
 
+class _Pieces(dict):
+    """Ids, as bytes, of text pieces by a byte-level tokenizer; worked out once."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= MEMO_PIECES:
+            self.clear()
+        line, newline, rest = piece.partition("\n")
+        if newline and line and rest and not line[-1].isspace() and not rest[0].isspace():
+            ids = self[line] + self[newline] + self[rest]
+        elif piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
+            ids = self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = self._encode(piece)
+        if len(piece) < 100:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Ids of texts by a tokenizer of the ``tokenizers`` library.
 
-    Byte-level tokenizers without a normalizer always start a new piece at a
-    blank before a character that is not white space. Their texts are cut
+    Byte-level tokenizers without a normalizer always start a new token at a
+    blank before a character that is not white space, around a single line
+    break, and between a letter and a comma or full stop. Their texts are cut
     there, and ids of pieces seen before are remembered. Strings of special
     tokens are ordinary text.
     """
@@ -86,27 +110,21 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         kind = json.loads(tokenizer)
         splitter = kind.get("pre_tokenizer") or {}
-        cut = (
+        self._cut = (
             kind.get("normalizer") is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
         )
-        self._pieces = re.compile(r"(?= \S)").split if cut else lambda text: [text]
-        self._memo: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._memo.get(piece)
-        if ids is None:
-            ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(self._memo) >= MEMO_PIECES:
-                self._memo.clear()
-            if len(piece) < 100:
-                self._memo[piece] = ids
-        return ids
+        self._pieces = _Pieces(self._encode)
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __call__(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._piece, self._pieces(text or ""))), "<u4")
+        if not self._cut:
+            return np.frombuffer(self._encode(text or ""), "<u4")
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, PIECE_STARTS.split(text or ""))), "<u4")
 
 
 def id_width(tokenizer: str, end_id: int) -> int:
@@ -126,13 +144,16 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
     """
     spark = docs.sparkSession
     width = id_width(tokenizer, end_id)
-    vocabulary = spark.sparkContext.broadcast(tokenizer)
+    # A worker keeps the broadcast dictionary, and with it the encoder, from task to task.
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
     schema = spark.createDataFrame([], STORE_SCHEMA).toArrow().schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = Encoder(vocabulary.value)
+        encoder = shared.value.get("encoder")
+        if encoder is None:
+            encoder = shared.value["encoder"] = Encoder(shared.value["tokenizer"])
         part, block, first = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         ids: list[np.ndarray] = []
