@@ -6,6 +6,7 @@
 * ``profiling``    one-scan column profiles, per-file counts, sketch quartiles
 * ``sampling``     repeatable key-hash samples, splits and folds
 * ``ranking``      exact running totals in a column's order, spread over tasks
+* ``repeats``      rows with repeated keys apart from the rest
 * ``metrics``      confusion counts, ratios, exact and binned AUC, ROC, rankings
 * ``correlation``  Pearson matrices of numeric columns and one-hot slots
 * ``features``     MLlib feature stages and their row-level (slot, value) views

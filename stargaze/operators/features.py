@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargaze.functions.text import strip_non_ascii
+from stargaze.operators.repeats import split_repeats
 from stargaze.schema import CATEGORY_COLUMNS
 
 NUM_FEATURES = 2**13
@@ -108,11 +109,14 @@ def assembler_stage(columns: list[str] | None = None) -> VectorAssembler:
     return VectorAssembler(inputCols=inputs, outputCol="features")
 
 
+def learned_stages(min_doc_freq: int = MIN_DOC_FREQ) -> list:
+    """The stages after term counting: those that are fitted, and what joins their results."""
+    return [idf_stage(min_doc_freq), mark_stage(), *category_stages(source="model_"), assembler_stage()]
+
+
 def feature_pipeline(num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ) -> Pipeline:
     """All feature stages, unfitted."""
-    return Pipeline(
-        stages=[prepare_stage(), *text_stages(num_features), idf_stage(min_doc_freq), mark_stage(), *category_stages(source="model_"), assembler_stage()]
-    )
+    return Pipeline(stages=[prepare_stage(), *text_stages(num_features), *learned_stages(min_doc_freq)])
 
 
 def term_count_model(num_features: int = NUM_FEATURES) -> PipelineModel:
@@ -220,10 +224,10 @@ def category_frequencies(df: DataFrame, columns: list[str] | None = None) -> Dat
 def unique_documents(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key; copies sharing the key are identical, so any one serves.
 
-    ``dropDuplicates`` aggregates partially in each task first, so a key
-    with many copies is reduced before the shuffle.
+    Only rows with repeated keys are moved.
     """
-    return df.dropDuplicates(keys)
+    once, repeated = split_repeats(df, keys)
+    return once.unionByName(repeated.dropDuplicates(keys))
 
 
 def assembled_slots(fitted: PipelineModel, docs: DataFrame, keys: list[str]) -> DataFrame:

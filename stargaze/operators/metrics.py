@@ -13,9 +13,9 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stargaze.operators.ranking import join_on, running_totals, with_count_below
+from stargaze.sources.storage import stored
 
 GROUP = ["candidate_id", "split"]
 
@@ -94,13 +94,9 @@ def score_label_counts(scored: DataFrame, group_cols=GROUP, score="raw_margin",
 
 
 def ranked_score_counts(scored: DataFrame, group_cols=GROUP, score="raw_margin", label="label") -> DataFrame:
-    """Per group and distinct score: pos, neg and the counts at lower scores.
-
-    Blocks are sized from the scored rows themselves (a cheap count per
-    group), so the per-score aggregation runs once.
-    """
+    """Per group and distinct score: pos, neg and the counts at lower scores."""
     counts = score_label_counts(scored, group_cols, score, label)
-    return running_totals(counts, list(group_cols), score, ["pos", "neg"], sizing=scored.select(*group_cols, score))
+    return running_totals(counts, list(group_cols), score, ["pos", "neg"])
 
 
 def _auc_from_ranked(ranked: DataFrame, group_cols) -> DataFrame:
@@ -122,27 +118,18 @@ def area_under_roc(scored: DataFrame, group_cols=GROUP, score="raw_margin", labe
     return _auc_from_ranked(ranked_score_counts(scored, group_cols, score, label), group_cols)
 
 
-# Largest number of groups whose totals are broadcast to the executors.
-MAX_BROADCAST_GROUPS = 1_000_000
-
-
 def roc_curve(scored: DataFrame, group_cols=GROUP, score="raw_margin", label="label") -> DataFrame:
     """ROC points per group: one row per distinct score t with the rates of
     rows scoring at least t, plus a row with NULL threshold at (0, 0).
 
-    Group totals come from a cheap count per group (one row per group,
-    collected and broadcast when under ``MAX_BROADCAST_GROUPS``), so the
-    per-score pipeline reads the scores once.
+    Group totals are summed from the per-score counts, so the scores are read
+    once.
     """
     group_cols = list(group_cols)
-    spark = scored.sparkSession
-    lab = F.col(label)
-    counted = scored.groupBy(*group_cols).agg(F.count_if(lab == 1.0).alias("_P"), F.count_if(lab == 0.0).alias("_N"))
-    rows = counted.collect()
-    totals = spark.createDataFrame(rows, counted.schema)
-    if len(rows) <= MAX_BROADCAST_GROUPS:
-        totals = F.broadcast(totals)
     ranked = ranked_score_counts(scored, group_cols, score, label)
+    totals = ranked.groupBy(*group_cols).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    # One row per group; of known size, so that small totals are broadcast.
+    totals = stored(totals, "roc-totals")
     joined = join_on(ranked, totals, group_cols)
     points = joined.select(
         *group_cols,
@@ -159,10 +146,6 @@ def roc_curve(scored: DataFrame, group_cols=GROUP, score="raw_margin", label="la
     return points.unionByName(origin)
 
 
-# Largest number of bin edges (groups x edges) broadcast to the executors.
-MAX_BROADCAST_EDGES = 5_000_000
-
-
 def area_under_roc_binned(
     scored: DataFrame,
     group_cols=GROUP,
@@ -180,7 +163,6 @@ def area_under_roc_binned(
     (about 0.0003 with the defaults). Positive and negative counts are exact.
     """
     group_cols = list(group_cols)
-    spark = scored.sparkSession
     lab, s = F.col(label), F.col(score).cast("double")
     probs = [i / bins for i in range(1, bins)]
     edges = scored.groupBy(*group_cols).agg(
@@ -189,23 +171,17 @@ def area_under_roc_binned(
         # The ends of each class, so that classes that do not overlap share no bin.
         F.array(*[f(F.when(lab == c, s)) for f in (F.min, F.max) for c in (0.0, 1.0)]).alias("_ends"),
     )
-    # One row per group, two arrays of bins - 1 doubles each: a small, bounded result.
-    rows = edges.collect()
     size = 1
     while size < 2 * (bins + 1):
         size = size * 2 + 1
-    table = []
-    for r in rows:
-        merged = sorted(set((r["_pq"] or []) + (r["_nq"] or []) + [e for e in r["_ends"] if e is not None]))
-        table.append((*[r[c] for c in group_cols], merged + [math.inf] * (size - len(merged))))
-    schema = T.StructType(
-        [scored.schema[c] for c in group_cols] + [T.StructField("_edges", T.ArrayType(T.DoubleType()), False)]
+    none = F.array().cast("array<double>")
+    distinct = F.array_sort(
+        F.array_distinct(F.array_compact(F.concat(F.coalesce("_pq", none), F.coalesce("_nq", none), "_ends")))
     )
-    edge_df = spark.createDataFrame(table, schema)
-    # The edge table's size is known here: broadcast it only when it is small.
-    if len(table) * size <= MAX_BROADCAST_EDGES:
-        edge_df = F.broadcast(edge_df)
-    binned = with_count_below(join_on(scored, edge_df, group_cols), "_edges", s, size, "_bin")
+    padded = F.concat(distinct, F.array_repeat(F.lit(math.inf), F.lit(size) - F.size(distinct)))
+    # One row per group; of known size, so that the planner can tell whether the scores must move.
+    edges = stored(edges.select(*group_cols, padded.alias("_edges")), "auc-edges")
+    binned = with_count_below(join_on(scored, edges, group_cols), "_edges", s, size, "_bin")
     per_bin = binned.groupBy(*group_cols, "_bin").agg(
         F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg")
     )
@@ -286,8 +262,7 @@ def group_summary(
     """Rows, confusion counts and exact AUC per group from one pass over the scores.
 
     The confusion counts ride along in the per-score aggregation and are
-    summed in the same final step as the AUC, so the scored rows are read
-    once (plus a cheap count per group that sizes the blocks).
+    summed in the same final step as the AUC, so the scored rows are read once.
     """
     group_cols = list(group_cols)
     lab, pred = F.col(label), F.col(prediction)
@@ -300,7 +275,7 @@ def group_summary(
         F.count_if((lab == 0.0) & (pred == 0.0)).alias("_tn"),
         F.count_if((lab == 1.0) & (pred == 0.0)).alias("_fn"),
     )
-    ranked = running_totals(per_score, group_cols, score, ["pos", "neg"], sizing=scored.select(*group_cols, score))
+    ranked = running_totals(per_score, group_cols, score, ["pos", "neg"])
     wins = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + 0.5 * F.col("neg").cast("double"))
     agg = ranked.groupBy(*group_cols).agg(
         F.sum("_rows").alias("rows"),

@@ -51,65 +51,66 @@ def logistic(c: Candidate = Candidate()) -> LogisticRegression:
     )
 
 
-# Training rows per partition of the cached features: enough work per task
-# that an optimiser iteration is not dominated by scheduling overhead.
-ROWS_PER_TRAINING_PARTITION = 200_000
+@dataclass(frozen=True)
+class Fitting:
+    """How the work of a fit is laid out; results differ in their last digits at most.
+
+    Each optimiser iteration is one aggregation over the cached training rows.
+    ``partitions`` merges them into fewer tasks, which pays while a task takes
+    less time than starting it; None keeps those of the input. ``depth`` is the
+    depth of the tree that adds up the partitions' gradients: 3 relieves the
+    driver where there are thousands.
+    """
 
+    partitions: int | None = None
+    depth: int = 2
 
-def training_features(df: DataFrame) -> DataFrame:
-    """Cache model features sized for iterative fitting.
 
-    Each optimiser iteration is one aggregation over the cached rows, so
-    partitions far smaller than ``ROWS_PER_TRAINING_PARTITION`` only add
-    scheduling cost; they are coalesced (no shuffle). Large inputs keep
-    their partitioning. The caller unpersists the result.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    target = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    if cached.rdd.getNumPartitions() <= target:
-        return cached
-    sized = cached.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    cached.unpersist()
-    return sized
-
-
-def aggregation_depth(df: DataFrame) -> int:
-    """Tree depth for merging per-partition gradients: deeper for many partitions."""
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return 2
-    return 2 if partitions <= 1024 else 3
+def _cached(df: DataFrame, fitting: Fitting) -> DataFrame:
+    sized = df.coalesce(fitting.partitions) if fitting.partitions else df
+    return sized.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def model_inputs(df: DataFrame, *more: str) -> DataFrame:
-    """The columns that the model reads, and ``more``: all that is worth caching.
+def counted_inputs(df: DataFrame, *more: str) -> DataFrame:
+    """Term counts and the other inputs of the learned stages, with label and ``more``.
 
-    Being a plan of its own, it is cached and released apart from ``df``.
+    Counting terms learns nothing, so one cached result serves every fit. It
+    holds no text, and being a plan of its own it is cached and released apart
+    from ``df``.
     """
-    return df.select("review_body", "total_votes", *CATEGORY_COLUMNS, "label", *more)
+    counted = feat.term_count_model().transform(df)
+    numbers = ["clean_review_tf", "model_total_votes", "model_word_count"]
+    return counted.select(*numbers, *CATEGORY_COLUMNS, "label", *more)
 
 
-def fit_model(train: DataFrame, c: Candidate = Candidate()) -> PipelineModel:
+def fit_model(train: DataFrame, c: Candidate = Candidate(), fitting: Fitting = Fitting()) -> PipelineModel:
     """Fit features and classifier on the training rows only.
 
     The feature stages are fitted first; the classifier then iterates over
-    cached, suitably sized feature rows. Returns one ``PipelineModel`` with
-    every feature stage followed by the classifier.
+    cached feature rows. Returns one ``PipelineModel`` with every feature
+    stage followed by the classifier.
     """
-    rows = model_inputs(train).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = _cached(counted_inputs(train), fitting)
     try:
-        features = feat.feature_pipeline().fit(rows)
-        x = training_features(features.transform(rows).select("features", "label"))
-        try:
-            classifier = logistic(c).setAggregationDepth(aggregation_depth(x)).fit(x)
-        finally:
-            x.unpersist()
-        return PipelineModel(stages=[*features.stages, classifier])
+        return _with_text_stages(_fit_counted(counted, c, fitting))
     finally:
-        rows.unpersist()
+        counted.unpersist()
+
+
+def _fit_counted(counted: DataFrame, c: Candidate, fitting: Fitting) -> PipelineModel:
+    """Learned stages and classifier, for rows whose terms are counted."""
+    features = Pipeline(stages=feat.learned_stages()).fit(counted)
+    x = features.transform(counted).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classifier = logistic(c).setAggregationDepth(fitting.depth).fit(x)
+    finally:
+        x.unpersist()
+    return PipelineModel(stages=[*features.stages, classifier])
+
+
+def _with_text_stages(model: PipelineModel) -> PipelineModel:
+    """The same model for rows with text."""
+    return PipelineModel(stages=[*feat.term_count_model().stages, *model.stages])
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:
@@ -193,6 +194,7 @@ def cross_validate(
     candidates: list[Candidate],
     fold_col: str = "fold",
     parallelism: int = 4,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Exact AUC per (candidate index, fold) with per-fold feature statistics.
 
@@ -201,19 +203,28 @@ def cross_validate(
     and cached, and every candidate is fitted and scored on them. Returns a
     small table: candidate_id (index into ``candidates``), fold, rows, auc.
     """
+    counted = _cached(counted_inputs(train, fold_col), fitting)
+    try:
+        return _cross_validate_counted(counted, candidates, fold_col, parallelism, fitting)
+    finally:
+        counted.unpersist()
+
+
+def _cross_validate_counted(
+    train: DataFrame, candidates: list[Candidate], fold_col: str, parallelism: int, fitting: Fitting
+) -> DataFrame:
     spark = train.sparkSession
     folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
     results = []
     for f in folds:
         fit_part = train.where(F.col(fold_col) != f)
         held_out = train.where(F.col(fold_col) == f)
-        features = feat.feature_pipeline().fit(fit_part)
-        fit_x = training_features(features.transform(fit_part).select("features", "label"))
+        features = Pipeline(stages=feat.learned_stages()).fit(fit_part)
+        fit_x = features.transform(fit_part).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         held_x = features.transform(held_out).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                depth = aggregation_depth(fit_x)
-                models = list(pool.map(lambda c: logistic(c).setAggregationDepth(depth).fit(fit_x), candidates))
+                models = list(pool.map(lambda c: logistic(c).setAggregationDepth(fitting.depth).fit(fit_x), candidates))
             scored = _fold_scores(held_x, models, f, ["label"])
             auc = area_under_roc(scored, ["candidate_id", "fold"], "raw_margin", "label")
             rows = held_x.count()
@@ -238,6 +249,7 @@ def tune(
     candidates: list[Candidate] | None = None,
     fold_col: str = "fold",
     parallelism: int = 4,
+    fitting: Fitting = Fitting(),
 ) -> TuningResult:
     """Grid search by mean fold AUC, refit the winner on all training rows.
 
@@ -247,9 +259,9 @@ def tune(
     """
     spark = train.sparkSession
     candidates = list(candidates or [Candidate(r, m) for r, m in GRID])
-    train = model_inputs(train, fold_col).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = _cached(counted_inputs(train, fold_col), fitting)
     try:
-        folds = cross_validate(train, candidates, fold_col, parallelism)
+        folds = _cross_validate_counted(counted, candidates, fold_col, parallelism, fitting)
         by_candidate: dict[int, list[float]] = {}
         # Summed in fold order, so that equal folds give equal means.
         for r in sorted(folds.collect(), key=lambda r: r["fold"]):
@@ -258,13 +270,14 @@ def tune(
         means = {i: sum(aucs) / len(aucs) for i, aucs in by_candidate.items()}
         ordered = [(means.get(i), i) for i in range(len(candidates))]
         best = min(ordered, key=lambda t: (t[0] is None, -(t[0] or 0.0), t[1]))[1]
-        model = fit_model(train, candidates[best])
-        both = score(model, train.withColumn("_part", F.lit("train")), ["label", "_part"]).unionByName(
+        learned = _fit_counted(counted, candidates[best], fitting)
+        model = _with_text_stages(learned)
+        both = score(learned, counted.withColumn("_part", F.lit("train")), ["label", "_part"]).unionByName(
             score(model, test.withColumn("_part", F.lit("test")), ["label", "_part"])
         )
         aucs = {r["_part"]: r["auc"] for r in area_under_roc(both, ["_part"], "raw_margin", "label").collect()}
     finally:
-        train.unpersist()
+        counted.unpersist()
     rows = [
         (c.reg_param, c.elastic_net_param, means.get(i), i == best, aucs.get("train"), aucs.get("test"))
         for i, c in enumerate(candidates)

@@ -1,21 +1,21 @@
 """Profiling a table: per-column counts, types and numeric summaries.
 
-``profile_table`` reads the input once. Each row is unfolded into one
-(column, is-null, value) entry per column plus a row-level entry, and a
-partial aggregation right after the scan folds those into value counts.
-Only integer columns keep their values, so the folded table is small for
-text columns and at most one row per distinct integer value otherwise.
-Exact quartiles come from running totals over those value counts, spread
-over many tasks, rather than from holding every value in one task.
+``profile_table`` reads the input once. Each row becomes one entry per numeric
+column, holding its value, and one entry that spells which columns are missing;
+a partial aggregation right after the scan folds equal entries. Few patterns of
+missing columns occur, and they give all null counts. Exact quartiles come from
+running totals over the counted values, spread over many tasks, rather than
+from holding every value in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stargaze.operators.ranking import join_on, running_totals
+from stargaze.sources.storage import checkpointed
 
 ROW = "__row__"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -44,33 +44,45 @@ def column_info(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def value_counts(df: DataFrame, group_cols: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Folded value counts: (group..., column_name, is_null, value, n).
+def value_counts(df: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Folded entries: (group..., column_name, value, missing, n).
 
-    ``value`` is kept (as bigint) for integer columns only. The entry with
-    column_name '__row__' flags rows holding any missing value.
+    Numeric columns have an entry per distinct value, as a double. Entries
+    named '__row__' count rows by ``missing``: a text with a 1 for each missing
+    column and a 0 for the others, in column order.
     """
     group_cols = list(group_cols or [])
-    columns = list(columns or [c for c in df.columns if c not in group_cols])
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    any_missing = None
-    entries = []
-    for name in columns:
-        miss = _missing(fields[name], F.col(name))
-        any_missing = miss if any_missing is None else any_missing | miss
-        value = F.col(name).cast("bigint") if _integer(fields[name]) else F.lit(None).cast("bigint")
-        entries.append(F.struct(F.lit(name).alias("column_name"), miss.alias("is_null"), value.alias("value")))
-    entries.append(
-        F.struct(F.lit(ROW).alias("column_name"), any_missing.alias("is_null"), F.lit(None).cast("bigint").alias("value"))
+    fields = [f for f in df.schema.fields if f.name not in group_cols]
+    entry = lambda name, value, missing: F.struct(
+        F.lit(name).alias("column_name"), value.cast("double").alias("value"), missing.cast("string").alias("missing")
     )
+    none = F.lit(None)
+    flags = F.concat(*[F.when(_missing(f.dataType, F.col(f"`{f.name}`")), "1").otherwise("0") for f in fields])
+    entries = [entry(ROW, none, flags)]
+    for f in fields:
+        if _integer(f.dataType) or _float(f.dataType):
+            value = F.col(f"`{f.name}`")
+            entries.append(entry(f.name, F.when(~_missing(f.dataType, value), value), none))
     unfolded = df.select(*group_cols, F.explode(F.array(*entries)).alias("e")).select(*group_cols, "e.*")
-    return unfolded.groupBy(*group_cols, "column_name", "is_null", "value").agg(F.count(F.lit(1)).alias("n"))
+    return unfolded.groupBy(*group_cols, "column_name", "value", "missing").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _null_counts(counts: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
+    """(group..., column_name, row_count, rows_with_nulls, non_null) from the patterns of missing columns."""
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    present = [total(F.substring("missing", i + 1, 1) == "0").alias(f"_p{i}") for i in range(len(columns))]
+    wide = counts.where(F.col("column_name") == ROW).groupBy(*group_cols).agg(
+        total(F.lit(True)).alias("row_count"), total(F.col("missing").contains("1")).alias("rows_with_nulls"), *present
+    )
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_p{i}").alias("non_null")) for i, c in enumerate(columns)]
+    return wide.select(*group_cols, "row_count", "rows_with_nulls", F.explode(F.array(*entries)).alias("e")).select(
+        *group_cols, "row_count", "rows_with_nulls", "e.*"
+    )
 
 
 def _quartiles(counts: DataFrame, keys: list[str]) -> DataFrame:
-    values = counts.where(~F.col("is_null") & F.col("value").isNotNull()).select(*keys, "value", "n")
-    ranked = running_totals(values, keys, "value", ["n"])
-    sizes = values.groupBy(*keys).agg(F.sum("n").alias("_count"))
+    ranked = running_totals(counts.select(*keys, "value", "n"), keys, "value", ["n"])
+    sizes = ranked.groupBy(*keys).agg(F.sum("n").alias("_count"))
     ranked = join_on(ranked, sizes, keys)
     aggs = []
     for name, p in QUARTILES.items():
@@ -92,52 +104,30 @@ def profile_table(df: DataFrame, group_cols: list[str] | None = None, checkpoint
 
     Columns: position, column_name, data_type, row_count, rows_with_nulls,
     non_null, missing, is_integer, is_float, mean, stddev (sample), min,
-    q1, median, q3, max. Numeric statistics are for integer columns; the
-    quartiles interpolate linearly at p(n-1). With ``group_cols`` (such as
+    q1, median, q3, max. Numeric statistics are for integer and float columns;
+    the quartiles interpolate linearly at p(n-1). With ``group_cols`` (such as
     ``['source_file']``) every landing file is profiled separately.
 
-    The folded value counts are checkpointed so the later passes (sizes,
-    quartile blocks, moments) reuse them instead of scanning the input again.
+    The folded entries are checkpointed so that the later passes reuse them
+    instead of scanning the input again.
     """
     group_cols = list(group_cols or [])
     counts = value_counts(df, group_cols)
     if checkpoint:
-        from stargaze.sources.zones import shared_folder
-
-        shared_folder(df.sparkSession)
-        counts = counts.checkpoint(eager=True)
+        counts = checkpointed(counts)
     keys = [*group_cols, "column_name"]
-    present = F.when(~F.col("is_null"), F.col("n")).otherwise(F.lit(0))
-    valued = ~F.col("is_null") & F.col("value").isNotNull()
-    # Every row adds one entry per column, so a column's entries sum to the
-    # row count; the row-level entry's null side counts rows with any null.
-    summary = counts.groupBy(*keys).agg(
-        F.sum("n").alias("row_count"),
-        F.sum(present).alias("non_null"),
-        (F.sum(F.when(valued, F.col("n") * F.col("value").cast("double"))) / F.sum(F.when(valued, F.col("n")))).alias(
-            "mean"
-        ),
-        F.min(F.when(valued, F.col("value"))).cast("double").alias("min"),
-        F.max(F.when(valued, F.col("value"))).cast("double").alias("max"),
+    values = counts.where(F.col("value").isNotNull())
+    moments = values.groupBy(*keys).agg(
+        (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
     )
-    # One summary row per column and group: a small table, so a window over
-    # each group (or over the whole table when there is no group) is cheap.
-    per_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    with_rows = F.max(F.when(F.col("column_name") == ROW, F.col("row_count") - F.col("non_null"))).over(per_group)
-    moments = summary.withColumn("rows_with_nulls", with_rows).where(F.col("column_name") != ROW)
-    spread = join_on(counts.where(valued), moments.select(*keys, "mean"), keys)
-    dev = F.col("n") * F.pow(F.col("value").cast("double") - F.col("mean"), 2)
+    spread = join_on(values, moments.select(*keys, "mean"), keys)
+    dev = F.col("n") * F.pow(F.col("value") - F.col("mean"), 2)
     spread = spread.groupBy(*keys).agg(F.sum(dev).alias("_ss"), F.sum("n").alias("_k"))
     spread = spread.select(*keys, F.when(F.col("_k") > 1, F.sqrt(F.col("_ss") / (F.col("_k") - 1))).alias("stddev"))
     info = column_info(df).where(~F.col("column_name").isin(*group_cols))
-    stats = join_on(join_on(moments, spread, keys, "left"), _quartiles(counts, keys), keys, "left")
-    if group_cols:
-        result = stats.join(info, "column_name")
-    else:
-        # Every column appears, with zero counts, even when the table is empty.
-        result = info.join(stats, "column_name", "left").withColumns(
-            {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("row_count", "non_null", "rows_with_nulls")}
-        )
+    nulls = _null_counts(counts, group_cols, [c for c in df.columns if c not in group_cols])
+    stats = join_on(join_on(moments, spread, keys, "left"), _quartiles(values, keys), keys, "left")
+    result = join_on(nulls, stats, keys, "left").join(info, "column_name")
     return result.select(
         *group_cols,
         "position",

@@ -2,12 +2,11 @@
 
 A running sum "in score order within each group" is usually written as a
 window partitioned by the group, which puts a whole group into one task.
-Here each large group is first cut into blocks at approximate quantiles of
-the order column (collected to the driver: a few hundred values per large
-group). Block totals give each block's offset (a small table), and the
-running sum inside a block is an ordinary window partitioned by
-(group, block). The result is exact: the quantiles only decide where the
-cuts fall, never which rows are counted.
+Here the rows are cut into slices by a range partitioning on group and
+order, so a large group is spread over many slices and small ones share one.
+What a group holds in its earlier slices enters each slice as one extra row
+ahead of the others, and the running sum is an ordinary window per group and
+slice.
 """
 
 from __future__ import annotations
@@ -17,18 +16,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Rows a block may hold before its group is cut into more blocks.
-ROWS_PER_BLOCK = 2_000_000
-# Most blocks a single group is cut into.
-MAX_BLOCKS = 256
-# Largest number of (group, bound) entries broadcast to the executors.
-MAX_BROADCAST_BOUNDS = 5_000_000
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+from stargaze.sources.storage import checkpointed
 
 
 def join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -58,111 +47,32 @@ def with_count_below(df: DataFrame, bounds: str, value: Column, size: int, out:
     return df
 
 
-def _padded_size(n: int) -> int:
-    size = 1
-    while size < n:
-        size = size * 2 + 1
-    return size
-
-
-def block_bounds(
-    df: DataFrame,
-    group_cols: list[str],
-    order_col: str,
-    rows_per_block: int = ROWS_PER_BLOCK,
-    max_blocks: int = MAX_BLOCKS,
-    sizing: DataFrame | None = None,
-) -> tuple[DataFrame | None, int]:
-    """Per-group block bounds for groups larger than ``rows_per_block``.
-
-    A cheap count per group finds the large groups first; only their rows
-    feed the quantile sketch. Returns a small DataFrame (group columns and
-    ``_bounds``, sorted and padded with +infinity) and the padded length,
-    or (None, 0) when every group fits in one block. The bounds are
-    collected once, so every later use sees the same cuts.
-
-    ``sizing`` may name cheaper rows with the same group and order columns
-    whose per-group counts bound those of ``df`` (for example the raw rows
-    that ``df`` aggregates); sizes and quantiles are then taken from it, so
-    ``df`` itself is not computed an extra time.
-    """
-    spark = df.sparkSession
-    source = df if sizing is None else sizing
-    sizes = source.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_block)
-    # At most (rows / rows_per_block) groups can qualify: a bounded result.
-    large = sizes.collect()
-    if not large:
-        return None, 0
-    size = _padded_size(max_blocks - 1)
-    small_enough = len(large) * size <= MAX_BROADCAST_BOUNDS
-    large_df = spark.createDataFrame(large, sizes.schema)
-    if small_enough:
-        large_df = F.broadcast(large_df)
-    probs = [i / max_blocks for i in range(1, max_blocks)]
-    stats = join_on(source, large_df, group_cols, "inner").groupBy(*group_cols).agg(
-        F.first("_n").alias("_n"),
-        F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000).alias("_q"),
-    )
-    out = []
-    for r in stats.collect():
-        blocks = min(max_blocks, math.ceil(r["_n"] / rows_per_block))
-        picks = sorted({r["_q"][min(len(probs) - 1, round(j * max_blocks / blocks) - 1)] for j in range(1, blocks)})
-        out.append((*[r[c] for c in group_cols], picks + [math.inf] * (size - len(picks))))
-    schema = T.StructType(
-        [df.schema[c] for c in group_cols] + [T.StructField("_bounds", T.ArrayType(T.DoubleType()), False)]
-    )
-    bounds = spark.createDataFrame(out, schema)
-    # Broadcast only when the collected table is known to be small.
-    return (F.broadcast(bounds) if small_enough else bounds), size
-
-
 def running_totals(
-    df: DataFrame,
-    group_cols: list[str],
-    order_col: str,
-    value_cols: list[str],
-    rows_per_block: int = ROWS_PER_BLOCK,
-    max_blocks: int = MAX_BLOCKS,
-    sizing: DataFrame | None = None,
+    df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str], slices: int | None = None
 ) -> DataFrame:
     """Add ``{v}_before``: the sum of ``v`` over rows of the same group that
     come earlier in ``order_col`` order.
 
     Rows must be unique on (group_cols, order_col), as after a group-by on
     those columns. Ties are therefore impossible and "earlier" means a
-    strictly smaller order value. ``sizing`` is passed to ``block_bounds``.
+    strictly smaller order value. ``slices`` defaults to the session's shuffle
+    partitions, merged where they are small. The sliced rows are checkpointed:
+    ``df`` is computed once, and all later steps see the same slices.
     """
-    group_cols = list(group_cols)
-    if not group_cols:
-        sized = None if sizing is None else sizing.withColumn("_all", F.lit(0))
-        whole = running_totals(
-            df.withColumn("_all", F.lit(0)), ["_all"], order_col, value_cols, rows_per_block, max_blocks, sized
-        )
-        return whole.drop("_all")
-    bounds, size = block_bounds(df, group_cols, order_col, rows_per_block, max_blocks, sizing)
-    if bounds is None:
-        # Every group is small: one window per group is the cheapest plan.
-        earlier = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumns({f"{v}_before": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in value_cols})
-    else:
-        # block_bounds marks the bounds for broadcast only below a checked size.
-        keyed = join_on(df, bounds, group_cols, "left")
-        keyed = with_count_below(keyed, "_bounds", F.col(order_col).cast("double"), size, "_blk")
-        keyed = keyed.withColumn("_blk", F.coalesce(F.col("_blk"), F.lit(0))).drop("_bounds")
-    totals = keyed.groupBy(*group_cols, "_blk").agg(*[F.sum(v).alias(v) for v in value_cols])
-    earlier_blocks = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group_cols,
-        "_blk",
-        *[F.coalesce(F.sum(v).over(earlier_blocks), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+    order = [*group_cols, order_col]
+    ranged = df.repartitionByRange(*([slices] if slices else []), *order)
+    sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+    # One row per slice and group: each slice but the last ends at most one group that goes on.
+    sums = sliced.groupBy(*group_cols, "_slice").agg(*[F.sum(v).alias(v) for v in value_cols])
+    earlier_slices = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(*group_cols, "_slice", *[F.sum(v).over(earlier_slices).alias(v) for v in value_cols])
+    rows = sliced.withColumn("_carried", F.lit(False)).unionByName(
+        carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True
     )
-    earlier_rows = (
-        Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(*group_cols, "_slice")
+        .orderBy(F.desc("_carried"), order_col)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = join_on(keyed, offsets, [*group_cols, "_blk"])
-    return joined.withColumns(
-        {
-            f"{v}_before": F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(earlier_rows), F.lit(0))
-            for v in value_cols
-        }
-    ).drop("_blk", *[f"_off_{v}" for v in value_cols])
+    totals = rows.withColumns({f"{v}_before": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in value_cols})
+    return totals.where(~F.col("_carried")).drop("_slice", "_carried")

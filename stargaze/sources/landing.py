@@ -151,7 +151,9 @@ def write_routed(routed: DataFrame, landing_dir: str, quarantine_dir: str, mode:
     quarantined.write.mode(mode).parquet(quarantine_dir)
 
 
-def read_landing_text(spark: SparkSession, paths: list[str] | str, with_file_time: bool = False) -> DataFrame:
+def read_landing_text(
+    spark: SparkSession, paths: list[str] | str, with_file_time: bool = False, numbered: bool = True
+) -> DataFrame:
     """Read landing files as lines: file_name, line_no (1-based) and line.
 
     One scan covers every file and keeps each line's file (and, with
@@ -159,7 +161,8 @@ def read_landing_text(spark: SparkSession, paths: list[str] | str, with_file_tim
     computed per file split rather than per file, so a large file is never
     funnelled through one task: each split's line count gives the offset of
     the splits after it (a small table), and lines are numbered inside
-    their split in read order.
+    their split in read order. Without ``numbered`` there is no line_no, and
+    the text is read just once.
     """
     from pyspark.sql import Window
 
@@ -172,13 +175,15 @@ def read_landing_text(spark: SparkSession, paths: list[str] | str, with_file_tim
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
+    extra = ["file_time"] if with_file_time else []
+    if not numbered:
+        return raw.select("file_name", "line", *extra)
     per_block = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
         "file_name", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")
     )
     within = Window.partitionBy("file_name", "_block").orderBy("_pos")
-    extra = ["file_time"] if with_file_time else []
     return raw.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("line_no"),

@@ -44,15 +44,20 @@ def test_command_line_runs_a_job(spark, small_dir, capsys):
     assert spark.read.parquet(out).count() == reports.yearly_review_counts(spark, small_dir).count()
 
 
-def test_scorecard_reads_the_scores_once(spark, small_dir):
-    plan = _plan(evaluation.candidate_scorecard(spark, small_dir))
-    assert plan.count("scored_reviews.parquet") == 1
-
+def test_reports_work_from_counts_per_score(spark, small_dir):
+    # The scores were read once, for the checkpointed counts that all later steps share.
+    for job in (
+        evaluation.candidate_scorecard,
+        evaluation.grid_search_ranking,
+        evaluation.best_candidate_report,
+        evaluation.roc_curve,
+    ):
+        assert "scored_reviews.parquet" not in _plan(job(spark, small_dir))
 
-def test_grid_reports_read_the_scores_once(spark, small_dir):
-    for df in (evaluation.grid_search_ranking(spark, small_dir), evaluation.best_candidate_report(spark, small_dir)):
-        assert _plan(df).count("scored_reviews.parquet") == 1
 
+def test_upsert_moves_only_repeated_reviews(spark, small_dir):
+    from stargaze.operators import ingest
 
-def test_roc_points_read_the_scores_once(spark, small_dir):
-    assert _plan(evaluation.roc_curve(spark, small_dir)).count("scored_reviews.parquet") == 1
+    plan = _plan(ingest.latest_deliveries(reports.landed_reviews(spark, small_dir)))
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the repeated reviews

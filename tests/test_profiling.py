@@ -26,6 +26,19 @@ def test_exact_quartiles_interpolate(spark):
     assert [r["position"] for r in sorted(prof.values(), key=lambda r: r["position"])] == [1, 2]
 
 
+def test_float_columns_have_statistics(spark):
+    df = spark.createDataFrame([(0.5, 1), (1.5, None), (float("nan"), 3), (None, 4)], "x double, y int")
+    prof = {r["column_name"]: r for r in profiling.profile_table(df).collect()}
+    x = prof["x"]
+    assert (x["mean"], x["min"], x["median"], x["max"], x["non_null"], x["missing"]) == (1.0, 0.5, 1.0, 1.5, 2, 2)
+    assert x["is_float"] and x["rows_with_nulls"] == 3
+
+
+def test_profile_of_an_empty_table(spark):
+    prof = profiling.profile_table(spark.createDataFrame([], "x int, t string")).collect()
+    assert {(r["column_name"], r["row_count"], r["missing"], r["mean"]) for r in prof} == {("x", 0, 0, None), ("t", 0, 0, None)}
+
+
 def test_profile_per_file_sums_to_whole(spark, small_dir):
     df = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
     whole = {r["column_name"]: r["non_null"] for r in profiling.profile_table(df).collect()}

@@ -33,12 +33,13 @@ def _brute_auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("rows_per_block", [1, 7, 10_000])
-def test_running_totals_match_brute_force(spark, rows_per_block):
+@pytest.mark.parametrize("slices", [1, 7, 100, None])
+def test_running_totals_match_brute_force(spark, slices):
     counts = metrics.score_label_counts(_scores(spark))
-    ranked = ranking.running_totals(counts, ["candidate_id", "split"], "raw_margin", ["pos", "neg"], rows_per_block, 8)
+    ranked = ranking.running_totals(counts, ["candidate_id", "split"], "raw_margin", ["pos", "neg"], slices)
     got = ranked.collect()
     base = counts.collect()
+    assert len(got) == len(base)
     for r in got:
         same = [b for b in base if b["candidate_id"] == r["candidate_id"] and b["raw_margin"] < r["raw_margin"]]
         assert r["pos_before"] == sum(b["pos"] for b in same)
@@ -102,12 +103,12 @@ def test_confusion_and_ratios_by_value(spark):
     assert m[1]["recall"] == 1.0 and m[1]["precision"] == 1.0 and m[1]["accuracy"] == 1.0
 
 
-def test_blocked_totals_keep_null_groups_apart(spark):
+def test_sliced_totals_keep_null_groups_apart(spark):
     rows = [(None if i % 3 == 0 else i % 2, float(i % 17), 1, i % 2) for i in range(300)]
     df = spark.createDataFrame(rows, "g int, s double, pos int, neg int").groupBy("g", "s").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
-    got = ranking.running_totals(df, ["g"], "s", ["pos", "neg"], rows_per_block=3, max_blocks=4).collect()
+    got = ranking.running_totals(df, ["g"], "s", ["pos", "neg"], slices=12).collect()
     base = df.collect()
     assert len(got) == len(base)
     for r in got:
@@ -115,14 +116,14 @@ def test_blocked_totals_keep_null_groups_apart(spark):
         assert r["pos_before"] == sum(b["pos"] for b in same) and r["neg_before"] == sum(b["neg"] for b in same)
 
 
-def test_blocks_sized_from_raw_rows(spark):
-    raw = _scores(spark)
-    counts = metrics.score_label_counts(raw)
-    ranked = ranking.running_totals(
-        counts, ["candidate_id", "split"], "raw_margin", ["pos", "neg"], 9, 8, sizing=raw.select("candidate_id", "split", "raw_margin")
-    )
-    got = metrics._auc_from_ranked(ranked, ["candidate_id", "split"]).collect()
-    rows = [tuple(r) for r in raw.collect()]
-    for r in got:
-        want = _brute_auc([x for x in rows if x[0] == r["candidate_id"]])
-        assert (r["auc"] is None and want is None) or r["auc"] == pytest.approx(want, rel=1e-12)
+def test_running_totals_without_groups(spark):
+    df = spark.createDataFrame([(float(i), i) for i in range(50)], "s double, n int")
+    got = ranking.running_totals(df, [], "s", ["n"], slices=5).collect()
+    assert {r["n"]: r["n_before"] for r in got} == {i: i * (i - 1) // 2 for i in range(50)}
+
+
+def test_inverted_scores_have_no_area(spark):
+    rows = [(0, "test", float(i < 500), float(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "candidate_id int, split string, label double, raw_margin double")
+    assert metrics.area_under_roc(df).first()["auc"] == 0.0
+    assert metrics.area_under_roc_binned(df).first()["auc"] == 0.0
