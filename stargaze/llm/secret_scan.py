@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargaze.llm.storage import new_location, stored
+from stargaze.sources.storage import new_location, stored
 from stargaze.sources.tables import read_table
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargaze.llm.storage import new_location
+from stargaze.sources.storage import new_location
 from stargaze.sources.tables import read_table
 
 #: A block is closed once it has this many ids.
