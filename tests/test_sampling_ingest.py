@@ -88,7 +88,11 @@ def test_resume_ingests_pending_files_once(spark, small_dir):
     assert files
     logged = spark.read.parquet(log)
     assert {r["file_name"] for r in logged.collect()} == files
-    assert {r["status"] for r in logged.collect()} == {"succeeded"}
+    states = {r["file_name"]: set() for r in logged.collect()}
+    for r in logged.collect():
+        states[r["file_name"]].add((r["status"], r["finished_at"] is None))
+    assert all(s == {("running", True), ("succeeded", False)} for s in states.values())
+    assert logged.select("run_id").distinct().count() == len(files)
     after = runs.unionByName(logged)
     assert ingest.pending_files(reviews, after).count() == 0
     written = spark.read.parquet(cleaned)
@@ -99,6 +103,30 @@ def test_resume_ingests_pending_files_once(spark, small_dir):
     assert spark.read.parquet(cleaned).count() == expected
 
 
+def test_interrupted_ingest_leaves_a_trace(spark, monkeypatch):
+    import pytest
+
+    from stargaze.plans import landing
+
+    t = dt.datetime(2020, 1, 1)
+    reviews = _delivery(spark, [("R1", 5, "h", "b", "f1", t, 0)])
+    runs = spark.createDataFrame(
+        [], "run_id bigint, file_name string, status string, started_at timestamp, finished_at timestamp"
+    )
+    log = tempfile.mkdtemp(prefix="interrupted-") + "/log"
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(landing.ingest, "write_cleaned_by_file", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        landing.resume_ingest(spark, reviews, runs, "unused", log)
+    left = spark.read.parquet(log)
+    assert [(r["file_name"], r["status"], r["finished_at"]) for r in left.collect()] == [("f1", "running", None)]
+    pending = ingest.pending_files(reviews, left).first()
+    assert (pending["attempts"], pending["last_status"]) == (1, "running")
+
+
 def test_clean_table_refuses_to_overwrite(spark, small_dir):
     import pytest
 
