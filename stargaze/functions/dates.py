@@ -20,6 +20,11 @@ def valid_review_date(c) -> Column:
     return parse_review_date(c).isNotNull()
 
 
+def utc_day(instant) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def calendar_columns(date_col: str = "review_date") -> dict[str, Column]:
     """Calendar columns derived from a review-date text column.
 

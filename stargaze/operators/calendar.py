@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargaze.functions.columns import binary_label
-from stargaze.functions.dates import calendar_columns, parse_review_date
+from stargaze.functions.dates import calendar_columns, parse_review_date, utc_day
 from stargaze.operators.cleaning import drop_missing
 
 
@@ -68,9 +68,7 @@ def landing_lag_by_file(df: DataFrame, late_days: int = 30, date_col: str = "rev
     aggregation, partial per task, so a file holding most rows is not a hot spot.
     """
     d = parse_review_date(date_col)
-    # The UTC calendar day of the landing instant, whatever the session time zone.
-    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int"))
-    lag = F.datediff(landed_day, d)
+    lag = F.datediff(utc_day("landed_at"), d)
     return df.groupBy("source_file").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("rows"),
@@ -87,8 +85,7 @@ def late_reviews_by_year(df: DataFrame, late_days: int = 30, min_year: int = 200
     streaming input alike; the state of a stream is one counter per year.
     """
     d = parse_review_date("review_date")
-    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int"))
-    late = F.datediff(landed_day, d) > late_days
+    late = F.datediff(utc_day("landed_at"), d) > late_days
     dated = drop_missing(df).where(F.year(d) >= min_year)
     return dated.groupBy(F.year(d).alias("review_year")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count_if(late).alias("late_reviews")

@@ -33,7 +33,8 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargaze.functions.text import strip_non_ascii
+from stargaze.functions.columns import binary_label
+from stargaze.functions.text import strip_non_ascii, word_tokens
 from stargaze.operators.repeats import split_repeats
 from stargaze.schema import CATEGORY_COLUMNS
 
@@ -187,6 +188,32 @@ def document_frequencies(
     )
 
 
+def bucket_words(reviews: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """The words behind each hashed bucket, with how many reviews use them.
+
+    ``reviews`` has columns review_body and star_rating. Per word: bucket,
+    reviews, positive_reviews, positive_share and ``bucket_rank``, by which
+    the most used word of a bucket comes first. Reviews are folded to counts per
+    word in every task; only distinct words are hashed and ranked, and each
+    bucket holds a small share of them.
+    """
+    used = reviews.select(F.explode(F.array_distinct(word_tokens("review_body"))).alias("word"), binary_label().alias("label"))
+    words = used.groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("label") == 1.0).alias("positive_reviews")
+    )
+    hashing = HashingTF(numFeatures=num_features, inputCol="_words", outputCol="_counts")
+    hashed = hashing.transform(words.withColumn("_words", F.array("word")))
+    order = Window.partitionBy("bucket").orderBy(F.desc("reviews"), "word")
+    return hashed.withColumn("bucket", F.unwrap_udt(F.col("_counts"))["indices"][0]).select(
+        "word",
+        "bucket",
+        "reviews",
+        "positive_reviews",
+        (F.col("positive_reviews") / F.col("reviews")).alias("positive_share"),
+        F.row_number().over(order).alias("bucket_rank"),
+    )
+
+
 def tf_idf_weights(docs: DataFrame, idf_model, keys: list[str], num_features: int = NUM_FEATURES) -> DataFrame:
     """Rows (keys..., bucket, term_count, weight) with weight = count x idf above 0."""
     counted = idf_model.transform(term_count_model(num_features).transform(docs))

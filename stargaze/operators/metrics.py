@@ -191,6 +191,52 @@ def area_under_roc_binned(
     return _auc_from_ranked(ranked, group_cols)
 
 
+def decision_thresholds(scored: DataFrame, default: float = 0.5) -> DataFrame:
+    """Per candidate, the probability threshold with the best F1 on its validation rows.
+
+    A row is predicted positive when its probability exceeds the threshold.
+    Zero and every validation probability are tried; the largest wins ties.
+    The test rows show what the choice gives, beside ``default``. Candidates
+    without a positive validation row have no F1 and are left out. Ratios with
+    a zero denominator are NULL. The scores are read once: both splits use
+    the same counts per distinct probability.
+    """
+    used = scored.where(F.col("split").isin("validation", "test"))
+    ranked = ranked_score_counts(used, GROUP, "probability")
+    totals = stored(ranked.groupBy(*GROUP).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N")), "threshold-totals")
+
+    validation = totals.where("split = 'validation' AND _P > 0").drop("split")
+    tried = ranked.where("split = 'validation'").join(validation, "candidate_id").select(
+        "candidate_id", "_P", F.col("probability").alias("threshold"),
+        (F.col("_P") - F.col("pos_before") - F.col("pos")).alias("tp"),
+        (F.col("_N") - F.col("neg_before") - F.col("neg")).alias("fp"),
+    )
+    # Below every probability, zero predicts all rows positive; elsewhere another threshold does the same.
+    everything = validation.select("candidate_id", "_P", F.lit(0.0).alias("threshold"), F.col("_P").alias("tp"), F.col("_N").alias("fp"))
+    lowest = tried.groupBy("candidate_id").agg(F.min("threshold").alias("_low")).where("_low > 0")
+    tried = tried.unionByName(everything.join(lowest, "candidate_id", "left_semi"))
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("_P"))
+    best = tried.groupBy("candidate_id").agg(F.max(F.struct(f1.alias("f1"), "threshold")).alias("best"))
+    best = stored(best.select("candidate_id", "best.threshold", F.col("best.f1").alias("validation_f1")), "thresholds")
+
+    above = lambda count, threshold: F.sum(F.when(F.col("probability") > threshold, F.col(count)).otherwise(0))
+    test = ranked.where("split = 'test'").join(best, "candidate_id").groupBy("candidate_id").agg(
+        F.sum("pos").alias("_P"),
+        above("pos", F.col("threshold")).alias("tp"), above("neg", F.col("threshold")).alias("fp"),
+        above("pos", default).alias("_tp"), above("neg", default).alias("_fp"),
+    )
+    tp, fp, positives = F.col("tp"), F.col("fp"), F.col("_P")
+    return best.join(test, "candidate_id", "left").select(
+        "candidate_id",
+        "threshold",
+        "validation_f1",
+        _ratio(tp, tp + fp).alias("test_precision"),
+        _ratio(tp, positives).alias("test_recall"),
+        _ratio(2 * tp, tp + fp + positives).alias("test_f1"),
+        _ratio(2 * F.col("_tp"), F.col("_tp") + F.col("_fp") + positives).alias("default_test_f1"),
+    )
+
+
 def auc_by_fold(scored: DataFrame, score="raw_margin", label="label") -> DataFrame:
     """Rows and exact AUC per (candidate_id, fold) of the validation scores.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,9 +21,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargaze.functions.dates import utc_day
 from stargaze.operators import features as feat
 from stargaze.operators.metrics import area_under_roc
 from stargaze.schema import CATEGORY_COLUMNS
+from stargaze.sources.storage import stored
 
 # The penalty grid searched by tuning: strength (outer) by mixing (inner).
 GRID = [(reg, mix) for reg in (0.2, 0.4, 0.6, 0.8) for mix in (0.0, 1.0)]
@@ -235,6 +238,48 @@ def _cross_validate_counted(
     return spark.createDataFrame(results, "candidate_id int, fold int, rows bigint, auc double")
 
 
+def forward_test(reviews: DataFrame, c: Candidate = Candidate(), fitting: Fitting = Fitting()) -> DataFrame:
+    """Test the classifier on the future, one landing year after the other.
+
+    ``reviews`` are usable rows with their label. For every UTC landing year but
+    the first, the model learns all statistics and weights from the rows of
+    earlier years and scores the year's rows whose review had not landed
+    before. One row per year with such rows: landing_year, train_rows,
+    test_rows, positives and auc, which is NULL where training or test rows
+    lack either label.
+    """
+    dated = reviews.withColumn("landing_year", F.year(utc_day("landed_at")))
+    years = dated.groupBy("review_id").agg(F.min("landing_year").alias("first_year"), F.max("landing_year").alias("_last"))
+    # Few reviews land again in another year, so this table is small beside the reviews.
+    again = stored(years.where("first_year < _last").drop("_last"), "relanded-reviews")
+    dated = dated.join(again, "review_id", "left")
+    new = F.coalesce(F.col("first_year") == F.col("landing_year"), F.lit(True))
+    counted = _cached(counted_inputs(dated.withColumn("new", new), "landing_year", "new"), fitting)
+    try:
+        counts = counted.groupBy("landing_year").agg(
+            *[F.count_if(F.col("label") == v).alias(f"all_{int(v)}") for v in (0.0, 1.0)],
+            *[F.count_if(F.col("new") & (F.col("label") == v)).alias(f"new_{int(v)}") for v in (0.0, 1.0)],
+        )
+        rows, scored, negatives, positives = [], [], 0, 0
+        for year in sorted(counts.collect(), key=lambda r: r["landing_year"]):
+            tested = year["new_0"] + year["new_1"]
+            if negatives + positives and tested:
+                rows.append((year["landing_year"], negatives + positives, tested, year["new_1"]))
+                if negatives and positives and year["new_0"] and year["new_1"]:
+                    model = _fit_counted(counted.where(F.col("landing_year") < year["landing_year"]), c, fitting)
+                    test = counted.where((F.col("landing_year") == year["landing_year"]) & F.col("new"))
+                    scored.append(score(model, test, ["landing_year", "label"]))
+            negatives, positives = negatives + year["all_0"], positives + year["all_1"]
+        schema = "landing_year int, train_rows bigint, test_rows bigint, positives bigint"
+        report = reviews.sparkSession.createDataFrame(rows, schema)
+        if not scored:
+            return report.withColumn("auc", F.lit(None).cast("double"))
+        auc = area_under_roc(reduce(DataFrame.unionByName, scored), ["landing_year"])
+        return report.join(auc.select("landing_year", "auc"), "landing_year", "left")
+    finally:
+        counted.unpersist()
+
+
 @dataclass
 class TuningResult:
     model: PipelineModel

@@ -49,10 +49,11 @@ def value_counts(df: DataFrame, group_cols: list[str] | None = None) -> DataFram
 
     Numeric columns have an entry per distinct value, as a double. Entries
     named '__row__' count rows by ``missing``: a text with a 1 for each missing
-    column and a 0 for the others, in column order.
+    column and a 0 for the others, in column order. Group columns have entries
+    too, from which ``profile_counts`` can profile the whole table.
     """
     group_cols = list(group_cols or [])
-    fields = [f for f in df.schema.fields if f.name not in group_cols]
+    fields = df.schema.fields
     entry = lambda name, value, missing: F.struct(
         F.lit(name).alias("column_name"), value.cast("double").alias("value"), missing.cast("string").alias("missing")
     )
@@ -68,13 +69,19 @@ def value_counts(df: DataFrame, group_cols: list[str] | None = None) -> DataFram
 
 
 def _null_counts(counts: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
-    """(group..., column_name, row_count, rows_with_nulls, non_null) from the patterns of missing columns."""
+    """(group..., column_name, row_count, rows_with_nulls, non_null) from the patterns of missing columns.
+
+    A missing group value makes no row incomplete.
+    """
+    flags = F.col("missing")
+    for c in group_cols:
+        flags = F.overlay(flags, F.lit("0"), columns.index(c) + 1)
     total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
     present = [total(F.substring("missing", i + 1, 1) == "0").alias(f"_p{i}") for i in range(len(columns))]
     wide = counts.where(F.col("column_name") == ROW).groupBy(*group_cols).agg(
-        total(F.lit(True)).alias("row_count"), total(F.col("missing").contains("1")).alias("rows_with_nulls"), *present
+        total(F.lit(True)).alias("row_count"), total(flags.contains("1")).alias("rows_with_nulls"), *present
     )
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_p{i}").alias("non_null")) for i, c in enumerate(columns)]
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_p{i}").alias("non_null")) for i, c in enumerate(columns) if c not in group_cols]
     return wide.select(*group_cols, "row_count", "rows_with_nulls", F.explode(F.array(*entries)).alias("e")).select(
         *group_cols, "row_count", "rows_with_nulls", "e.*"
     )
@@ -99,7 +106,7 @@ def _quartiles(counts: DataFrame, keys: list[str]) -> DataFrame:
     return picked.select(*out)
 
 
-def profile_table(df: DataFrame, group_cols: list[str] | None = None, checkpoint: bool = True) -> DataFrame:
+def profile_table(df: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """One row per (group, column) profiling the table in one scan.
 
     Columns: position, column_name, data_type, row_count, rows_with_nulls,
@@ -112,11 +119,20 @@ def profile_table(df: DataFrame, group_cols: list[str] | None = None, checkpoint
     instead of scanning the input again.
     """
     group_cols = list(group_cols or [])
-    counts = value_counts(df, group_cols)
-    if checkpoint:
-        counts = checkpointed(counts)
+    return profile_counts(df, checkpointed(value_counts(df, group_cols)), group_cols)
+
+
+def profile_table_and_files(df: DataFrame, file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
+    """Profiles of the whole table and of every landing file, from one scan."""
+    by_file = checkpointed(value_counts(df, [file_col]))
+    whole = by_file.groupBy("column_name", "value", "missing").agg(F.sum("n").alias("n"))
+    return profile_counts(df, whole, []), profile_counts(df, by_file, [file_col])
+
+
+def profile_counts(df: DataFrame, counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The profile of ``df``, of which only the schema is used, from its ``value_counts``."""
     keys = [*group_cols, "column_name"]
-    values = counts.where(F.col("value").isNotNull())
+    values = counts.where(F.col("value").isNotNull() & ~F.col("column_name").isin(*group_cols))
     moments = values.groupBy(*keys).agg(
         (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
     )
@@ -125,7 +141,7 @@ def profile_table(df: DataFrame, group_cols: list[str] | None = None, checkpoint
     spread = spread.groupBy(*keys).agg(F.sum(dev).alias("_ss"), F.sum("n").alias("_k"))
     spread = spread.select(*keys, F.when(F.col("_k") > 1, F.sqrt(F.col("_ss") / (F.col("_k") - 1))).alias("stddev"))
     info = column_info(df).where(~F.col("column_name").isin(*group_cols))
-    nulls = _null_counts(counts, group_cols, [c for c in df.columns if c not in group_cols])
+    nulls = _null_counts(counts, group_cols, df.columns)
     stats = join_on(join_on(moments, spread, keys, "left"), _quartiles(values, keys), keys, "left")
     result = join_on(nulls, stats, keys, "left").join(info, "column_name")
     return result.select(

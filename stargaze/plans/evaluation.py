@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargaze.operators import metrics
+from stargaze.operators import errors, metrics, profiling
+from stargaze.plans.sqlparts import USABLE, clean
 from stargaze.sources.tables import read_table
 
 SCORED = "scored_reviews"
@@ -69,6 +70,21 @@ def candidate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.candidate_scorecard(_scored(spark, tables_dir), _candidates(spark, tables_dir))
 
 
+def choose_decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candidate's best threshold by validation F1, and what it gives on test rows."""
+    return metrics.decision_thresholds(_scored(spark, tables_dir))
+
+
+def misclassified_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test reviews that each candidate got wrong, with their category, flags and text."""
+    return errors.misclassified(_scored(spark, tables_dir), read_table(spark, tables_dir, "product_reviews"))
+
+
+def profile_scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per column of the scored reviews."""
+    return profiling.profile_table(_scored(spark, tables_dir))
+
+
 # Expected results as SQL (DuckDB) for the jobs above. AUC is the rank-sum statistic:
 # (sum of average ranks of positives - P(P+1)/2) / (P N).
 
@@ -173,3 +189,63 @@ FROM ({_RATIOS.format(counts=_COUNTS)}) AS m
 JOIN ({_auc("candidate_id, split")}) AS a USING (candidate_id, split)
 LEFT JOIN grid_candidates AS g ON g.candidate_id = m.candidate_id
 """
+
+CHOOSE_DECISION_THRESHOLD_SQL = """
+WITH v AS (SELECT candidate_id, probability AS p, label FROM scored_reviews WHERE split = 'validation'),
+c AS (SELECT candidate_id, p, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM v GROUP BY ALL UNION ALL SELECT DISTINCT candidate_id, 0.0, 0, 0 FROM v),
+s AS (SELECT candidate_id, p, sum(pos) AS pos, sum(neg) AS neg FROM c GROUP BY ALL),
+t AS (SELECT candidate_id, p, sum(pos) OVER (PARTITION BY candidate_id) AS positives,
+             coalesce(sum(pos) OVER w, 0) AS tp, coalesce(sum(neg) OVER w, 0) AS fp
+      FROM s WINDOW w AS (PARTITION BY candidate_id ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+best AS (SELECT candidate_id, p AS threshold, 2 * tp / (tp + fp + positives) AS f1 FROM t WHERE positives > 0
+         QUALIFY row_number() OVER (PARTITION BY candidate_id ORDER BY f1 DESC, p DESC) = 1),
+test AS (SELECT b.candidate_id, count(*) FILTER (WHERE label = 1) AS positives,
+                count(*) FILTER (WHERE label = 1 AND probability > threshold) AS tp,
+                count(*) FILTER (WHERE label = 0 AND probability > threshold) AS fp,
+                count(*) FILTER (WHERE label = 1 AND probability > 0.5) AS tp_half,
+                count(*) FILTER (WHERE label = 0 AND probability > 0.5) AS fp_half
+         FROM best AS b JOIN scored_reviews AS r ON r.candidate_id = b.candidate_id AND r.split = 'test'
+         GROUP BY b.candidate_id)
+SELECT candidate_id, threshold, f1 AS validation_f1,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS test_precision,
+       CASE WHEN positives > 0 THEN tp / positives END AS test_recall,
+       CASE WHEN tp + fp + positives > 0 THEN 2 * tp / (tp + fp + positives) END AS test_f1,
+       CASE WHEN tp_half + fp_half + positives > 0 THEN 2 * tp_half / (tp_half + fp_half + positives) END AS default_test_f1
+FROM best LEFT JOIN test USING (candidate_id)
+"""
+
+MISCLASSIFIED_REVIEWS_SQL = f"""
+WITH shown AS (
+  SELECT * FROM product_reviews WHERE {USABLE}
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY landed_at, source_file) = 1)
+SELECT s.candidate_id, s.review_id, s.label, s.raw_margin, s.probability, s.prediction,
+       r.product_category, r.vine, r.verified_purchase, {clean('r.review_body')} AS clean_review_body
+FROM scored_reviews AS s LEFT JOIN shown AS r USING (review_id)
+WHERE s.split = 'test' AND s.prediction <> s.label
+"""
+
+_SCORED_COLUMNS = {
+    "review_id": "string", "candidate_id": "int", "split": "string", "fold": "int",
+    "label": "double", "raw_margin": "double", "probability": "double", "prediction": "double",
+}
+
+
+def _profile_part(position: int, name: str, kind: str) -> str:
+    value = f"CASE WHEN NOT isnan({name}) THEN {name} END" if kind == "double" else name
+    statistics = {
+        "mean": "avg(v)", "stddev": "stddev_samp(v)", "min": "min(v)", "q1": "quantile_cont(v, 0.25)",
+        "median": "quantile_cont(v, 0.5)", "q3": "quantile_cont(v, 0.75)", "max": "max(v)",
+    }
+    numeric = ", ".join(f"CAST({'NULL' if kind == 'string' else e} AS DOUBLE) AS {n}" for n, e in statistics.items())
+    incomplete = " OR ".join(f"{c} IS NULL" + (f" OR isnan({c})" if k == "double" else "") for c, k in _SCORED_COLUMNS.items())
+    return f"""
+SELECT {position} AS position, '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count,
+       count(*) FILTER (WHERE incomplete) AS rows_with_nulls, count(v) AS non_null, count(*) - count(v) AS missing,
+       {kind == 'int'} AS is_integer, {kind == 'double'} AS is_float, {numeric}
+FROM (SELECT {value} AS v, {incomplete} AS incomplete FROM scored_reviews)"""
+
+
+PROFILE_SCORED_REVIEWS_SQL = "\nUNION ALL".join(
+    _profile_part(i + 1, name, kind) for i, (name, kind) in enumerate(_SCORED_COLUMNS.items())
+)

@@ -32,6 +32,11 @@ def document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.document_frequencies(docs)
 
 
+def explain_text_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words behind each hashed text slot, with how many reviews use them."""
+    return features.bucket_words(_usable(spark, tables_dir))
+
+
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weights per bucket of each distinct usable review (IDF over all usable rows)."""
     usable = _usable(spark, tables_dir).select(*KEYS, "review_body", "total_votes")
@@ -183,6 +188,18 @@ _DOC_FREQ = f"""
 
 DOCUMENT_FREQUENCIES_SQL = _DOC_FREQ
 
+EXPLAIN_TEXT_SLOTS_SQL = f"""
+WITH toks AS (
+  SELECT star_rating, unnest(list_distinct(regexp_extract_all(lower(coalesce({clean('review_body')}, '')), '[a-z0-9_]+'))) AS w
+  FROM product_reviews WHERE {USABLE}),
+terms AS (SELECT DISTINCT w FROM toks),
+bk AS ({_TOKEN_BUCKET}),
+n AS (SELECT w, count(*) AS reviews, count(*) FILTER (WHERE star_rating >= 4) AS positive FROM toks GROUP BY w)
+SELECT w AS word, bucket, reviews, positive AS positive_reviews, positive / reviews AS positive_share,
+       CAST(row_number() OVER (PARTITION BY bucket ORDER BY reviews DESC, w) AS INTEGER) AS bucket_rank
+FROM n JOIN bk USING (w)
+"""
+
 TF_IDF_WEIGHTS_SQL = f"""
 SELECT h.review_id, h.source_file, h.bucket, h.term_count, h.term_count * d.idf AS weight
 FROM ({HASHED_TERM_COUNTS_SQL}) AS h JOIN ({_DOC_FREQ}) AS d USING (bucket)

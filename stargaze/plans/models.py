@@ -121,7 +121,10 @@ def model_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_penalised_logistic(
     spark: SparkSession, tables_dir: str, reg_param: float = 0.4, elastic_net_param: float = 0.0
 ) -> DataFrame:
-    """Weights of a ridge (mixing 0) or lasso (mixing 1) fit run to convergence."""
+    """Weights of a ridge (mixing 0) or lasso (mixing 1) fit run to convergence.
+
+    ``converged`` is false if the fit stopped at its limit of iterations.
+    """
     train, _ = _split(spark, tables_dir)
     candidate = modeling.Candidate(reg_param, elastic_net_param, max_iter=1000)
     model = modeling.fit_model(train, candidate)
@@ -131,9 +134,16 @@ def fit_penalised_logistic(
         F.lit(reg_param).alias("reg_param"),
         F.lit(elastic_net_param).alias("elastic_net_param"),
         F.lit(summary.totalIterations).alias("iterations"),
+        F.lit(summary.totalIterations < candidate.max_iter).alias("converged"),
     )
 
 
+def forward_test_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing year: AUC on its new reviews after training on all earlier years."""
+    usable = cleaning.drop_missing(landed_reviews(spark, tables_dir))
+    return modeling.forward_test(usable.withColumn("label", binary_label("star_rating")))
+
+
 def score_test_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and prediction of each test row."""
     train, test = _split(spark, tables_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stargaze.functions.text import word_count
 from stargaze.plans.sqlparts import USABLE, bucket, clean, valid_date, words
-from stargaze.operators import calendar, cleaning, correlation, helpfulness, profiling, sampling
+from stargaze.operators import calendar, cleaning, correlation, helpfulness, products, profiling, sampling
 from stargaze.schema import INTEGER_COLUMNS, REVIEW_COLUMNS
 from stargaze.sources.tables import read_table
 
@@ -45,6 +45,11 @@ def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return helpfulness.helpfulness_by_rating(landed_reviews(spark, tables_dir))
 
 
+def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: reviews, mean rating, positive share and first and last review date."""
+    return products.rating_summary(landed_reviews(spark, tables_dir))
+
+
 def late_reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per review year from 2000 on: usable reviews and those landing over 30 days late."""
     return calendar.late_reviews_by_year(landed_reviews(spark, tables_dir)).orderBy("review_year")
@@ -365,3 +370,13 @@ SELECT star_rating,
 FROM latest WHERE n = 1 AND total_votes >= 1 AND helpful_votes IS NOT NULL
 GROUP BY 1, 2
 """
+
+PRODUCT_RATING_SUMMARY_SQL = f"""
+WITH latest AS (
+  SELECT *, {valid_date('review_date')} AS d FROM product_reviews WHERE {USABLE}
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY landed_at DESC, source_file DESC) = 1)
+SELECT product_id, count(*) AS reviews, avg(star_rating) AS mean_rating,
+       count(*) FILTER (WHERE star_rating >= 4) / count(*) AS positive_share,
+       min(d) AS first_review_date, max(d) AS last_review_date
+FROM latest GROUP BY product_id
+"""

@@ -137,6 +137,55 @@ def validate_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     return df.select(*[F.col(k) for k in keep], status.alias("status"), "reason", "line", *fields)
 
 
+#: Kinds of field text, from narrow to wide, each with one letter.
+_KINDS = {"none": "-", "int": "i", "bigint": "l", "number": "n", "date": "d", "text": "t"}
+
+
+def infer_types(lines: DataFrame) -> DataFrame:
+    """Per landing file and column: what its values look like and the type that fits them all.
+
+    Fields are split as in ``parse_lines``; missing and empty fields are not
+    values, null tokens are. Counts integers (64 bits), numbers (integers
+    of any length and decimals) and dates. ``inferred_type`` is int, bigint,
+    double or date, else string. Every file has a row per column, even one
+    without data lines. A line becomes a text with the kind of each field, and
+    since few such texts occur, counting them moves almost nothing.
+    """
+    def kind(field: Column) -> Column:
+        return (
+            F.when(field.isNull() | (field == ""), _KINDS["none"])
+            .when(strict_integer(field, "int").isNotNull(), _KINDS["int"])
+            .when(strict_integer(field, "bigint").isNotNull(), _KINDS["bigint"])
+            .when(field.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), _KINDS["number"])
+            .when(parse_review_date(field).isNotNull(), _KINDS["date"])
+            .otherwise(_KINDS["text"])
+        )
+
+    width = len(LANDING_FIELDS)
+    kinds = F.array_join(F.transform(F.slice("_fields", 1, width), kind), "")
+    kinds = F.rpad(F.when(_is_data_line(), kinds).otherwise(""), width, _KINDS["none"])
+    patterns = _with_fields(lines).groupBy("file_name", kinds.alias("kinds")).agg(F.count(F.lit(1)).alias("n"))
+
+    columns = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name")) for i, c in enumerate(LANDING_FIELDS)])
+    cells = patterns.select("file_name", "n", "kinds", F.explode(columns).alias("c")).select(
+        "file_name", "c.*", "n", F.col("kinds").substr(F.col("c.position"), F.lit(1)).alias("kind")
+    )
+    count = lambda *names: F.sum(F.when(F.col("kind").isin(*[_KINDS[k] for k in names]), F.col("n")).otherwise(0))
+    counts = cells.groupBy("file_name", "position", "column_name").agg(
+        count("int", "bigint", "number", "date", "text").alias("non_null"),
+        count("int").alias("_ints"),
+        count("int", "bigint").alias("integers"),
+        count("int", "bigint", "number").alias("numbers"),
+        count("date").alias("dates"),
+    )
+    fits = lambda c: (F.col("non_null") > 0) & (F.col(c) == F.col("non_null"))
+    inferred = (
+        F.when(fits("_ints"), "int").when(fits("integers"), "bigint").when(fits("numbers"), "double")
+        .when(fits("dates"), "date").otherwise("string")
+    )
+    return counts.withColumn("inferred_type", inferred).drop("_ints")
+
+
 def write_routed(routed: DataFrame, landing_dir: str, quarantine_dir: str, mode: str = "errorifexists") -> None:
     """Write accepted lines, typed, and quarantined lines with text and reason.
 

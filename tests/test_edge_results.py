@@ -69,6 +69,30 @@ def test_file_names_of_digits_stay_text(spark, tmp_path):
     assert row["source_file"] == "0007"
 
 
+def test_a_replay_without_usable_rows_removes_the_old_ones(spark, tmp_path):
+    target = str(tmp_path / "deliveries")
+    ingest.append_deliveries(reviews(spark, ["Shoes"], "a"), target)
+    ingest.append_deliveries(reviews(spark, ["Shoes"], "b").withColumn("review_id", F.lit("other")), target)
+    ingest.append_deliveries(reviews(spark, ["Shoes"], "a").withColumn("review_body", F.lit(None).cast("string")), target)
+    assert [r["source_file"] for r in ingest.current_reviews(spark, target).collect()] == ["b"]
+
+
+def test_thresholds_with_ties_and_missing_classes(spark):
+    rows = [
+        # Thresholds 0.2 and 0.6 both give F1 2/3 for candidate 1: the larger wins.
+        (1, "validation", 0.9, 1.0), (1, "validation", 0.6, 0.0), (1, "validation", 0.6, 0.0),
+        (1, "validation", 0.2, 1.0), (1, "test", 0.7, 1.0), (1, "test", 0.3, 0.0),
+        # All rows share one probability, so only zero predicts any positive; there are no test rows.
+        (2, "validation", 0.4, 1.0), (2, "validation", 0.4, 0.0),
+        (3, "validation", 0.4, 0.0),
+    ]
+    scored = spark.createDataFrame(rows, "candidate_id int, split string, probability double, label double")
+    got = {r["candidate_id"]: tuple(r)[1:] for r in metrics.decision_thresholds(scored).collect()}
+    assert got.keys() == {1, 2}
+    assert got[1][0] == 0.6 and abs(got[1][1] - 2 / 3) < 1e-12 and got[1][2:] == (1.0, 1.0, 1.0, 1.0)
+    assert got[2][0] == 0.0 and abs(got[2][1] - 2 / 3) < 1e-12 and got[2][2:] == (None,) * 4
+
+
 def test_separated_scores_have_an_exact_binned_area(spark):
     rows = [(1, "test", float(i), float(i < 500)) for i in range(1000)]
     scored = spark.createDataFrame(rows, "candidate_id int, split string, raw_margin double, label double")

@@ -112,3 +112,30 @@ def test_model_parameters_list_the_defaults(fitted):
     params = {r["param"]: r["value"] for r in modeling.model_params(fitted).collect()}
     assert params["regParam"] == "0.0" and params["elasticNetParam"] == "0.0"
     assert params["maxIter"] == "100" and params["threshold"] == "0.5" and params["fitIntercept"] == "True"
+
+
+def test_forward_test_trains_on_earlier_years_only(spark, medium_dir):
+    from stargaze.plans.models import forward_test_classifier
+    from tests.conftest import duck
+
+    expected = duck(medium_dir).execute("""
+        WITH u AS (SELECT review_id, year(landed_at) AS y, star_rating >= 4 AS positive FROM product_reviews
+                   WHERE star_rating IS NOT NULL AND review_body IS NOT NULL),
+        years AS (SELECT DISTINCT y FROM u)
+        SELECT y, (SELECT count(*) FROM u WHERE u.y < years.y) AS train, count(*) AS test,
+               count(*) FILTER (WHERE positive)
+        FROM years JOIN u AS t USING (y)
+        WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.review_id = t.review_id AND u.y < years.y)
+        GROUP BY y HAVING train > 0 ORDER BY y""").fetchall()
+    got = sorted(forward_test_classifier(spark, medium_dir).collect())
+    assert [tuple(r)[:4] for r in got] == expected
+    assert all(r["auc"] >= 0.75 for r in got if min(r["train_rows"], r["test_rows"]) >= 1000)
+
+
+def test_forward_test_without_both_labels_has_no_area(spark):
+    row = lambda i, year, label: (f"r{i}", f"{year}-06-01 00:00:00", "good", "Shoes", "N", "Y", 1, label)
+    rows = [row(1, 2014, 1.0), row(2, 2014, 1.0), row(1, 2015, 0.0), row(3, 2015, 1.0), row(3, 2016, 1.0)]
+    df = spark.createDataFrame(rows, "review_id string, landed_at string, review_body string, product_category string, "
+                               "vine string, verified_purchase string, total_votes int, label double")
+    df = df.withColumn("landed_at", F.to_timestamp("landed_at"))
+    assert [tuple(r) for r in modeling.forward_test(df).collect()] == [(2015, 2, 1, 1, None)]

@@ -109,3 +109,14 @@ def test_sketch_quartiles_rank_error_on_landed_reviews(spark, request, folder):
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got[c][name]]
             assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= 0.001 * n
+
+
+def test_whole_and_per_file_profiles_share_one_pass(spark):
+    rows = [(1, 0.5, "a"), (None, float("nan"), "a"), (3, 2.5, "b"), (3, None, None)]
+    df = spark.createDataFrame(rows, "x int, y double, source_file string")
+    whole, files = profiling.profile_table_and_files(df)
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert same(whole, profiling.profile_table(df))
+    assert same(files, profiling.profile_table(df, ["source_file"]))
+    assert {r["column_name"]: r["rows_with_nulls"] for r in whole.collect()} == {"x": 2, "y": 2, "source_file": 2}
+    assert {(r["source_file"], r["rows_with_nulls"]) for r in files.collect()} == {("a", 1), ("b", 0), (None, 1)}
