@@ -125,6 +125,16 @@ def term_count_model(num_features: int = NUM_FEATURES) -> PipelineModel:
     return PipelineModel(stages=[prepare_stage(), *text_stages(num_features)])
 
 
+def counted_inputs(docs: DataFrame, *keep: str) -> DataFrame:
+    """Term counts and the other inputs of the learned stages, with the columns ``keep``.
+
+    Counting terms learns nothing, so one stored result serves every fit and
+    every later transformation. It holds no text.
+    """
+    counted = term_count_model().transform(docs)
+    return counted.select("clean_review_tf", "model_total_votes", "model_word_count", *CATEGORY_COLUMNS, *keep)
+
+
 def vector_entries(vector: str) -> Column:
     """A vector column as an array of (slot, value) structs, sparse or dense."""
     u = F.unwrap_udt(F.col(vector))
@@ -156,12 +166,6 @@ def hashed_term_counts(docs: DataFrame, keys: list[str], num_features: int = NUM
     return entries.select(*keys, F.col("e.slot").alias("bucket"), F.col("e.value").cast("bigint").alias("term_count"))
 
 
-def fit_idf(docs: DataFrame, num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ):
-    """Fit IDF over the documents (each row one document). Returns the IDF model."""
-    counted = term_count_model(num_features).transform(docs)
-    return idf_stage(min_doc_freq).fit(counted)
-
-
 def document_frequencies(
     docs: DataFrame, num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ
 ) -> DataFrame:
@@ -214,9 +218,12 @@ def bucket_words(reviews: DataFrame, num_features: int = NUM_FEATURES) -> DataFr
     )
 
 
-def tf_idf_weights(docs: DataFrame, idf_model, keys: list[str], num_features: int = NUM_FEATURES) -> DataFrame:
-    """Rows (keys..., bucket, term_count, weight) with weight = count x idf above 0."""
-    counted = idf_model.transform(term_count_model(num_features).transform(docs))
+def tf_idf_weights(counted: DataFrame, idf_model, keys: list[str]) -> DataFrame:
+    """Rows (keys..., bucket, term_count, weight) with weight = count x idf above 0.
+
+    ``counted`` holds the documents' term counts.
+    """
+    counted = idf_model.transform(counted)
     pairs = F.zip_with(
         vector_entries("clean_review_tf"),
         F.unwrap_udt(F.col("clean_review_features"))["values"],
@@ -258,7 +265,10 @@ def unique_documents(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def assembled_slots(fitted: PipelineModel, docs: DataFrame, keys: list[str]) -> DataFrame:
-    """Nonzero slots of the assembled feature vector: (keys..., slot, value, width)."""
+    """Nonzero slots of the assembled feature vector: (keys..., slot, value, width).
+
+    ``docs`` are rows that the fitted stages take.
+    """
     out = fitted.transform(docs)
     u = F.unwrap_udt(F.col("features"))
     rows = out.select(*keys, u["size"].alias("width"), F.explode(vector_entries("features")).alias("e"))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from stargaze.functions.dates import utc_day
 from stargaze.operators import features as feat
 from stargaze.operators.metrics import area_under_roc
-from stargaze.schema import CATEGORY_COLUMNS
 from stargaze.sources.storage import stored
 
 # The penalty grid searched by tuning: strength (outer) by mixing (inner).
@@ -59,8 +58,8 @@ class Fitting:
     """How the work of a fit is laid out; results differ in their last digits at most.
 
     Each optimiser iteration is one aggregation over the cached training rows.
-    ``partitions`` merges them into fewer tasks, which pays while a task takes
-    less time than starting it; None keeps those of the input. ``depth`` is the
+    These are written as a table first, so that Spark cuts them into tasks by
+    their size; ``partitions`` merges them into fewer. ``depth`` is the
     depth of the tree that adds up the partitions' gradients: 3 relieves the
     driver where there are thousands.
     """
@@ -70,20 +69,15 @@ class Fitting:
 
 
 def _cached(df: DataFrame, fitting: Fitting) -> DataFrame:
-    sized = df.coalesce(fitting.partitions) if fitting.partitions else df
+    """Training rows in memory; a lost executor's share is read again, not computed again."""
+    table = stored(df, "training-rows")
+    sized = table.coalesce(fitting.partitions) if fitting.partitions else table
     return sized.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def counted_inputs(df: DataFrame, *more: str) -> DataFrame:
-    """Term counts and the other inputs of the learned stages, with label and ``more``.
-
-    Counting terms learns nothing, so one cached result serves every fit. It
-    holds no text, and being a plan of its own it is cached and released apart
-    from ``df``.
-    """
-    counted = feat.term_count_model().transform(df)
-    numbers = ["clean_review_tf", "model_total_votes", "model_word_count"]
-    return counted.select(*numbers, *CATEGORY_COLUMNS, "label", *more)
+    """Inputs of the learned stages with label and ``more``, cached apart from ``df``."""
+    return feat.counted_inputs(df, "label", *more)
 
 
 def fit_model(train: DataFrame, c: Candidate = Candidate(), fitting: Fitting = Fitting()) -> PipelineModel:

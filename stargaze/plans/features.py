@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from stargaze.operators import cleaning, features, sampling
 from stargaze.plans.reports import landed_reviews
 from stargaze.schema import CATEGORY_COLUMNS
 from stargaze.plans.sqlparts import USABLE, clean, words
+from stargaze.sources.storage import stored
 from stargaze.sources.zones import session_workspace
 
 KEYS = ["review_id", "source_file"]
@@ -39,9 +41,10 @@ def explain_text_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weights per bucket of each distinct usable review (IDF over all usable rows)."""
-    usable = _usable(spark, tables_dir).select(*KEYS, "review_body", "total_votes")
-    idf_model = features.fit_idf(usable)
-    return features.tf_idf_weights(features.unique_documents(usable, KEYS), idf_model, KEYS)
+    counts = features.term_count_model().transform(_usable(spark, tables_dir)).select(*KEYS, "clean_review_tf")
+    counts = stored(counts, "term-counts")
+    idf_model = features.idf_stage().fit(counts)
+    return features.tf_idf_weights(features.unique_documents(counts, KEYS), idf_model, KEYS)
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +61,9 @@ def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nonzero slots of each distinct usable review's model feature vector."""
-    usable = _usable(spark, tables_dir)
-    fitted = features.feature_pipeline().fit(usable)
-    return features.assembled_slots(fitted, features.unique_documents(usable, KEYS), KEYS)
+    counted = stored(features.counted_inputs(_usable(spark, tables_dir), *KEYS), "term-counts")
+    fitted = Pipeline(stages=features.learned_stages()).fit(counted)
+    return features.assembled_slots(fitted, features.unique_documents(counted, KEYS), KEYS)
 
 
 def feature_table(df: DataFrame) -> tuple:

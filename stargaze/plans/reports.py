@@ -11,6 +11,7 @@ from stargaze.plans.sqlparts import USABLE, bucket, clean, valid_date, words
 from stargaze.operators import calendar, cleaning, correlation, helpfulness, products, profiling, sampling
 from stargaze.schema import INTEGER_COLUMNS, REVIEW_COLUMNS
 from stargaze.sources.tables import read_table
+from stargaze.sources.zones import session_workspace
 
 REVIEWS = "product_reviews"
 
@@ -81,8 +82,14 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_landing_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One profile row per column of the landed review table."""
-    return profiling.profile_table(landed_reviews(spark, tables_dir))
+    """One profile row per column of the landed review table.
+
+    The same scan profiles every landing file; those rows are written to
+    ``landing_file_profiles`` in the trusted zone of a new workspace.
+    """
+    whole, files = profiling.profile_table_and_files(landed_reviews(spark, tables_dir))
+    files.write.parquet(session_workspace(spark, "profile").trusted_table("landing_file_profiles"))
+    return whole
 
 
 def profile_landing_reviews_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,8 +41,9 @@ def test_document_frequencies_follow_the_idf_rule(spark):
     assert freq[terms["R0"]] == (10, pytest.approx(math.log((n + 1) / 11)))
     assert freq[terms["R1"]] == (6, pytest.approx(math.log((n + 1) / 7)))
     assert freq[terms["R2"]] == (2, 0.0)
-    idf_model = features.fit_idf(df)
-    weights = features.tf_idf_weights(df, idf_model, ["review_id"]).collect()
+    counted = features.term_count_model().transform(df)
+    idf_model = features.idf_stage().fit(counted)
+    weights = features.tf_idf_weights(counted, idf_model, ["review_id"]).collect()
     assert {r["bucket"] for r in weights} == {terms["R1"]}
 
 
