@@ -30,6 +30,7 @@ BLOCK_IDS = 1 << 18
 #: Encoded text pieces that a task remembers.
 MEMO_PIECES = 1 << 19
 PIECE_STARTS = re.compile(r"(?= \S)")
+SINGLE_BREAKS = re.compile(r"(?<=\S)(\n)(?=\S)")
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -80,9 +81,9 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MEMO_PIECES:
             self.clear()
-        line, newline, rest = piece.partition("\n")
-        if newline and line and rest and not line[-1].isspace() and not rest[0].isspace():
-            ids = self[line] + self[newline] + self[rest]
+        lines = SINGLE_BREAKS.split(piece) if "\n" in piece else [piece]
+        if len(lines) > 1:
+            ids = b"".join(map(self.__getitem__, lines))
         elif piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
         else:
