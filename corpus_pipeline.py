@@ -34,8 +34,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without a letter, null and empty ones too, go. A short text may look
     unlike every language and still be clean, so low scores alone reject none.
+    Where no document has a known language, all texts with a letter stay.
     """
-    profiles = language.learn_profiles(docs)
+    profiles = language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN))
+    if not profiles.languages:
+        return docs.where(language.has_letter())
     return _beside(
         docs,
         lambda rows: language.identify(rows, profiles),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargaze.llm.batches import annotate
@@ -28,6 +28,7 @@ BLOCK_TEXTS = 512
 DIRECT_CELLS = 1 << 24
 #: Labelled texts a profile is learned from, at most (a hash picks them).
 TRAINING_TEXTS = 10_000
+DRAWS = 1 << 48
 UNKNOWN = "und"
 
 
@@ -111,16 +112,23 @@ class LanguageProfiles:
         return names, np.clip(cosine[np.arange(len(texts)), best], 0, 1).astype(float).tolist()
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter; null for null."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def learn_profiles(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageProfiles:
     """Profiles from the columns text and lang of ``labelled``.
 
-    At most about ``max_texts`` rows are read, picked by a hash of the text.
-    Rows without text or language teach nothing; with no rows at all every
-    text is ``und``. One vector per language comes to the driver.
+    About ``max_texts`` rows are read, picked by a hash of the text, and at
+    least one text with all its copies. Rows without a letter or language teach
+    nothing; with no rows at all every text is ``und``. One vector per language
+    comes to the driver.
     """
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_texts / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+    labelled = labelled.select("text", "lang").where(has_letter() & F.col("lang").isNotNull())
+    draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS))
+    count, least = labelled.agg(F.count("*"), F.coalesce(F.min(draw), F.lit(0))).first()
+    sample = labelled.where(draw <= max(least, DRAWS * max_texts // max(1, count)))
 
     def sums(batches):
         letters: dict[int, np.ndarray] = {}

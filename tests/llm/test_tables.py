@@ -64,6 +64,13 @@ def test_stages_keep_clean_documents_and_the_columns(spark, medium_dir):
             assert kept.count() >= 0.9 * docs.count(), name
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_stay_where_no_language_is_known(spark, lang):
+    docs = spark.createDataFrame([(1, "some text", lang), (2, "日本", lang), (3, "12 ...", lang), (4, None, lang)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stages_on_odd_rows(spark, odd_dir, stage):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
