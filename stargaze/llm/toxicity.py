@@ -106,7 +106,8 @@ class Lexicon:
                 longest[end + 1 - len(term)] = (end + 1, term)  # a later end is a longer term
             if longest and exceptions:
                 for end, phrase in exceptions.iter(text):
-                    for start in range(end + 1 - len(phrase), end + 1):
+                    # The phrase's last blank already begins the next word's term.
+                    for start in range(end + 1 - len(phrase), end):
                         longest.pop(start, None)
             return [(start, end, term) for start, (end, term) in longest.items()]
 
