@@ -120,15 +120,16 @@ def has_letter(text: str = "text") -> Column:
 def learn_profiles(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageProfiles:
     """Profiles from the columns text and lang of ``labelled``.
 
-    About ``max_texts`` rows are read, picked by a hash of the text, and at
-    least one text with all its copies. Rows without a letter or language teach
-    nothing; with no rows at all every text is ``und``. One vector per language
-    comes to the driver.
+    About ``max_texts`` rows of each language are read, picked by a hash of the
+    text, and at least one text with all its copies. Rows without a letter or
+    language teach nothing; with no rows at all every text is ``und``. One
+    vector per language comes to the driver.
     """
     labelled = labelled.select("text", "lang").where(has_letter() & F.col("lang").isNotNull())
     draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS))
-    count, least = labelled.agg(F.count("*"), F.coalesce(F.min(draw), F.lit(0))).first()
-    sample = labelled.where(draw <= max(least, DRAWS * max_texts // max(1, count)))
+    share = F.lit(float(DRAWS * max_texts)) / F.count("*")
+    cuts = labelled.groupBy("lang").agg(F.greatest(F.min(draw).cast("double"), share).alias("cut"))
+    sample = labelled.join(F.broadcast(cuts), "lang").where(draw <= F.col("cut")).select("text", "lang")
 
     def sums(batches):
         letters: dict[int, np.ndarray] = {}
