@@ -15,6 +15,7 @@ import string
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stargaze.sources.storage import stored
 from stargaze.sources.tables import read_table
@@ -51,7 +52,7 @@ def one_edit_away(word: str) -> set[str]:
     return found
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _edits(words: pd.Series) -> pd.Series:
     return words.map(lambda word: list(one_edit_away(word)))
 

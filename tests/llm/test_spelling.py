@@ -23,13 +23,14 @@ def one_apart(a: str, b: str) -> bool:
 
 
 def grouped(counts: dict[str, int]) -> list[tuple]:
-    """(word, form, root, n, n_near, form_n) by comparing every pair."""
-    by_length: dict[int, list[str]] = {}
+    """(word, form, root, n, n_near, form_n) by comparing all words that may be near."""
+    # One edit leaves the first or the last three letters of a long word alone.
+    ends = lambda word: [word[:3], word[-3:][::-1] + "<"] if min(map(len, counts)) >= 6 else [""]
+    mates: dict[str, list[str]] = {}
     for word in counts:
-        by_length.setdefault(len(word), []).append(word)
-    near = {
-        word: [w for d in (-1, 0, 1) for w in by_length.get(len(word) + d, []) if one_apart(word, w)] for word in counts
-    }
+        for end in ends(word):
+            mates.setdefault(end, []).append(word)
+    near = {word: {w for end in ends(word) for w in mates[end] if one_apart(word, w)} for word in counts}
     form = {}
     for word, others in near.items():
         best = min(others, key=lambda w: (-counts[w], w), default=None)
