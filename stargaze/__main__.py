@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stargaze.plans import cleaning, evaluation, features, landing, models, reports
+from stargaze.plans import cleaning, evaluation, features, landing, models, products, reports
 
-_MODULES = [reports, cleaning, landing, evaluation, features, models]
+_MODULES = [reports, products, cleaning, landing, evaluation, features, models]
 
 
 def jobs() -> dict:

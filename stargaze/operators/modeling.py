@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from stargaze.functions.dates import utc_day
 from stargaze.operators import features as feat
 from stargaze.operators.metrics import area_under_roc
+from stargaze.schema import CATEGORY_COLUMNS
 from stargaze.sources.storage import stored
 
 # The penalty grid searched by tuning: strength (outer) by mixing (inner).
@@ -232,6 +234,50 @@ def _cross_validate_counted(
     return spark.createDataFrame(results, "candidate_id int, fold int, rows bigint, auc double")
 
 
+#: Assembled inputs by what they come from.
+TEXT = ["clean_review_features"]
+METADATA = [*[c + feat.VECTOR_SUFFIX for c in CATEGORY_COLUMNS], "model_total_votes", "model_word_count"]
+
+
+def compare_feature_sets(
+    reviews: DataFrame, sets: dict[str, list[str]], parallelism: int = 2, fitting: Fitting = Fitting()
+) -> DataFrame:
+    """Test AUC of the classifier on each of several sets of features.
+
+    ``reviews`` holds rows with ``split`` ('train' or 'test'), their label, the
+    inputs of the learned stages and any further numbers without nulls that
+    ``sets`` names. Statistics are fitted once, on the training rows, and every
+    set gets a classifier without penalty. Returns feature_set, train_rows,
+    test_rows and test_auc, which is NULL where either split lacks a label.
+    """
+    spark = reviews.sparkSession
+    counted = _cached(reviews, fitting)
+    cached = []
+    try:
+        rows = {(r["split"], r["label"]): r["count"] for r in counted.groupBy("split", "label").count().collect()}
+        total = {split: sum(n for (s, _), n in rows.items() if s == split) for split in ("train", "test")}
+        auc = {}
+        if all(rows.get((split, label)) for split in total for label in (0.0, 1.0)):
+            prepared = Pipeline(stages=feat.learned_stages()[:-1]).fit(counted.where("split = 'train'")).transform(counted)
+
+            def scored(name: str) -> DataFrame:
+                assembler = VectorAssembler(inputCols=sets[name], outputCol="features")
+                x = assembler.transform(prepared).select("split", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(x)
+                model = logistic().setAggregationDepth(fitting.depth).fit(x.where("split = 'train'"))
+                margin = vector_to_array(F.col("rawPrediction"))[1]
+                return model.transform(x.where("split = 'test'")).select(F.lit(name).alias("feature_set"), "label", margin.alias("raw_margin"))
+
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                scores = reduce(DataFrame.unionByName, pool.map(scored, sets))
+            auc = {r["feature_set"]: r["auc"] for r in area_under_roc(scores, ["feature_set"]).collect()}
+    finally:
+        for x in [*cached, counted]:
+            x.unpersist()
+    result = [(name, total["train"], total["test"], auc.get(name)) for name in sets]
+    return spark.createDataFrame(result, "feature_set string, train_rows bigint, test_rows bigint, test_auc double")
+
+
 def forward_test(reviews: DataFrame, c: Candidate = Candidate(), fitting: Fitting = Fitting()) -> DataFrame:
     """Test the classifier on the future, one landing year after the other.
 

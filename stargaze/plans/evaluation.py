@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargaze.operators import errors, metrics, profiling
+from stargaze.operators import calibration, comparison, errors, metrics, profiling
 from stargaze.plans.sqlparts import USABLE, clean
 from stargaze.sources.tables import read_table
+from stargaze.sources.zones import session_workspace
 
 SCORED = "scored_reviews"
 CANDIDATES = "grid_candidates"
@@ -20,6 +21,21 @@ def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CANDIDATES)
 
 
+def calibrate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test scores as calibrated probabilities, by curves learned on validation rows and saved with the models."""
+    scored = _scored(spark, tables_dir)
+    path = session_workspace(spark, "calibration").model("calibration_curves")
+    calibration.calibration_curves(scored.where("split = 'validation'")).write.parquet(path)
+    test = scored.where("split = 'test'").select("candidate_id", "review_id", "label", "probability")
+    return calibration.calibrate(test, spark.read.parquet(path))
+
+
+def compare_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test AUC of every candidate and its difference from the baseline, with confidence intervals."""
+    return comparison.compare_with_baseline(_scored(spark, tables_dir).where("split = 'test'"))
+
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label-by-prediction counts per candidate and split."""
     return metrics.confusion_matrix(_scored(spark, tables_dir))
@@ -249,3 +265,31 @@ FROM (SELECT {value} AS v, {incomplete} AS incomplete FROM scored_reviews)"""
 PROFILE_SCORED_REVIEWS_SQL = "\nUNION ALL".join(
     _profile_part(i + 1, name, kind) for i, (name, kind) in enumerate(_SCORED_COLUMNS.items())
 )
+
+COMPARE_CANDIDATES_SQL = """
+WITH s AS (SELECT candidate_id AS c, review_id, max(raw_margin) AS score FROM scored_reviews WHERE split = 'test' GROUP BY ALL),
+l AS (SELECT review_id, max(label) = 1.0 AS positive FROM scored_reviews WHERE split = 'test' GROUP BY ALL),
+b AS (SELECT s.c, positive, s.score, o.score AS base
+  FROM s JOIN s o ON s.review_id = o.review_id AND o.c = 0 JOIN l ON l.review_id = s.review_id),
+t AS (SELECT c, count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n FROM b GROUP BY ALL),
+placed AS (
+  SELECT c, positive,
+    CASE WHEN positive THEN (rank_own - 1 + ties_own / 2) / nullif(n, 0) ELSE 1 - (rank_own - 1 + ties_own / 2) / nullif(p, 0) END AS own,
+    CASE WHEN positive THEN (rank_base - 1 + ties_base / 2) / nullif(n, 0) ELSE 1 - (rank_base - 1 + ties_base / 2) / nullif(p, 0) END AS base
+  FROM (
+    SELECT c, positive, p, n,
+      1 + (SELECT count(*) FROM b x WHERE x.c = b.c AND x.positive <> b.positive AND x.score < b.score) AS rank_own,
+      (SELECT count(*) FROM b x WHERE x.c = b.c AND x.positive <> b.positive AND x.score = b.score) AS ties_own,
+      1 + (SELECT count(*) FROM b x WHERE x.c = b.c AND x.positive <> b.positive AND x.base < b.base) AS rank_base,
+      (SELECT count(*) FROM b x WHERE x.c = b.c AND x.positive <> b.positive AND x.base = b.base) AS ties_base
+    FROM b JOIN t USING (c))),
+e AS (SELECT c, count(*) AS reviews, avg(own) FILTER (positive) AS auc, avg(own - base) FILTER (positive) AS gain,
+  1.96 * sqrt(var_samp(own) FILTER (positive) / count(*) FILTER (positive)
+    + var_samp(own) FILTER (NOT positive) / count(*) FILTER (NOT positive)) AS w,
+  1.96 * sqrt(var_samp(own - base) FILTER (positive) / count(*) FILTER (positive)
+    + var_samp(own - base) FILTER (NOT positive) / count(*) FILTER (NOT positive)) AS v
+  FROM placed GROUP BY c)
+SELECT s.c, coalesce(reviews, 0), auc, auc - w, auc + w,
+  CASE WHEN s.c <> 0 THEN gain END, CASE WHEN s.c <> 0 THEN gain - v END, CASE WHEN s.c <> 0 THEN gain + v END
+FROM (SELECT DISTINCT c FROM s) s LEFT JOIN e USING (c)
+"""

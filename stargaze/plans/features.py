@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stargaze.functions.columns import binary_label, to_double
 from stargaze.functions.text import strip_non_ascii, word_count
-from stargaze.operators import cleaning, features, sampling
+from stargaze.operators import cleaning, features, sampling, word_pairs
 from stargaze.plans.reports import landed_reviews
 from stargaze.schema import CATEGORY_COLUMNS
 from stargaze.plans.sqlparts import USABLE, clean, words
@@ -39,6 +39,11 @@ def explain_text_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.bucket_words(_usable(spark, tables_dir))
 
 
+def sentiment_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of neighbouring words beside what each word alone tells about the rating."""
+    return word_pairs.sentiment_pairs(landed_reviews(spark, tables_dir))
+
+
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weights per bucket of each distinct usable review (IDF over all usable rows)."""
     counts = features.term_count_model().transform(_usable(spark, tables_dir)).select(*KEYS, "clean_review_tf")
@@ -241,3 +246,12 @@ SELECT review_id, source_file, CAST(slot AS INTEGER) AS slot, CAST(value AS DOUB
        CAST((SELECT wc + wv + wp + 2 + 8192 FROM w) AS INTEGER) AS width
 FROM slots
 """
+
+SENTIMENT_WORD_PAIRS_SQL = rf"""
+WITH r AS (SELECT row_number() OVER () AS id, star_rating >= 4 AS good,
+  regexp_extract_all(lower(regexp_replace(review_body, '[^\x00-\x7F]', '', 'g')), '[a-z0-9_]+') AS w FROM product_reviews WHERE {USABLE}),
+words AS (SELECT word, avg(good::INT) AS share FROM (SELECT DISTINCT id, good, unnest(w) AS word FROM r) GROUP BY ALL),
+pairs AS (SELECT DISTINCT id, good, unnest(w[:-2]) AS a, unnest(w[2:]) AS b FROM r WHERE len(w) > 1)
+SELECT a, b, count(*), count(*) FILTER (good), avg(good::INT), any_value(x.share), any_value(y.share)
+FROM pairs JOIN words x ON x.word = a JOIN words y ON y.word = b GROUP BY a, b HAVING count(*) >= 5
+"""

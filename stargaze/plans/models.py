@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargaze.functions.columns import binary_label
-from stargaze.operators import cleaning, metrics, modeling, sampling
+from stargaze.operators import cleaning, history, metrics, modeling, sampling
 from stargaze.plans.reports import landed_reviews
 from stargaze.sources.zones import Zones, session_workspace
 
@@ -144,6 +144,21 @@ def forward_test_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.forward_test(usable.withColumn("label", binary_label("star_rating")))
 
 
+def compare_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What text, metadata and rating history each add to the classifier's test AUC."""
+    landed = landed_reviews(spark, tables_dir)
+    train, test = labelled_split(landed)
+    counted = modeling.counted_inputs(train.drop("fold").unionByName(test), "review_id", "split")
+    known = history.rating_history(landed).drop("landed_at")
+    numbers = [c for c in known.columns if c != "review_id"]
+    reviews = counted.join(known, "review_id", "left").withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numbers})
+    both = modeling.METADATA + modeling.TEXT
+    sets = {"text": modeling.TEXT, "metadata": modeling.METADATA, "text+metadata": both, "text+metadata+history": both + numbers}
+    compared = modeling.compare_feature_sets(reviews.drop("review_id"), sets)
+    default = compared.where("feature_set = 'text+metadata'").first()["test_auc"]
+    return compared.withColumn("gain", F.col("test_auc") - F.lit(default).cast("double"))
+
+
 def score_test_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and prediction of each test row."""
     train, test = _split(spark, tables_dir)

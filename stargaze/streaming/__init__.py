@@ -8,6 +8,7 @@ are idempotent per batch id.
 """
 
 from stargaze.streaming.jobs import (
+    changed_reviews_stream,
     daily_landings_snapshot,
     daily_landings_stream,
     start_daily_landings_stream,
@@ -16,6 +17,7 @@ from stargaze.streaming.jobs import (
     late_reviews_snapshot,
     start_late_reviews_stream,
     start_ingest_report_stream,
+    start_changed_reviews_stream,
     start_clean_stream,
     start_quarantine_stream,
     start_score_stream,
@@ -24,6 +26,7 @@ from stargaze.streaming.jobs import (
 )
 
 __all__ = [
+    "changed_reviews_stream",
     "daily_landings_snapshot",
     "daily_landings_stream",
     "start_daily_landings_stream",
@@ -32,6 +35,7 @@ __all__ = [
     "late_reviews_snapshot",
     "start_late_reviews_stream",
     "start_ingest_report_stream",
+    "start_changed_reviews_stream",
     "start_clean_stream",
     "start_quarantine_stream",
     "start_score_stream",

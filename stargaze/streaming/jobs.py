@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stargaze.functions.dates import parse_review_date
 from stargaze.operators import modeling
@@ -241,3 +246,64 @@ def late_reviews_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     return snapshots.where(F.col("batch") == latest).select("review_year", "reviews", "late_reviews").orderBy(
         "review_year"
     )
+
+
+#: What is remembered of a review's latest delivery.
+_DELIVERY = "landed_at bigint, source_file string, rating string, texts binary, others binary"
+
+
+def _changes(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Deliveries of one review, as text, that differ from the one just before."""
+    rows = pd.concat(parts, ignore_index=True)
+    texts = ["review_headline", "review_body"]
+    others = [c for c in rows.columns if c not in (*texts, "star_rating", "source_file", "landed_at")]
+    digest = lambda row, columns: hashlib.sha256(repr([row[c] for c in columns]).encode("utf-8", "surrogatepass")).digest()
+    last = state.get if state.exists else None
+    found = []
+    for row in sorted(rows.to_dict("records"), key=lambda row: (int(row["landed_at"]), row["source_file"])):
+        now = (int(row["landed_at"]), row["source_file"], row["star_rating"], digest(row, texts), digest(row, others))
+        if last is not None and now[:2] <= tuple(last[:2]):
+            continue  # a copy, or a file delivered again
+        rating, text, other = (False, False, False) if last is None else (a != b for a, b in zip(now[2:], last[2:], strict=True))
+        if last is None or rating or text or other:
+            found.append({**row, "is_new": last is None, "rating_changed": rating, "text_changed": text})
+        last = now
+    if last is not None:
+        state.update(last)
+    if found:
+        yield pd.DataFrame(found)
+
+
+def changed_reviews_stream(stream: DataFrame) -> DataFrame:
+    """Deliveries of usable reviews that are new or differ from the delivery just before.
+
+    Landing files must arrive in the order of landed_at; what comes later is
+    skipped. Adds is_new, rating_changed and text_changed. The state holds some
+    hundred bytes per review, whatever its texts, and never expires, since a
+    review may be delivered again after any time.
+    """
+    usable = drop_missing(stream)
+    # As text, numbers and nulls pass through pandas unchanged.
+    text = usable.withColumn("landed_at", F.unix_micros("landed_at")).select(*[F.col(c).cast("string") for c in usable.columns])
+    flags = [T.StructField(c, T.BooleanType()) for c in ("is_new", "rating_changed", "text_changed")]
+    changed = text.groupBy("review_id").applyInPandasWithState(
+        _changes, T.StructType([*text.schema, *flags]), _DELIVERY, "append", GroupStateTimeout.NoTimeout
+    )
+    typed = [
+        (F.timestamp_micros(F.col(f.name).cast("bigint")) if f.name == "landed_at" else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in usable.schema
+    ]
+    return changed.select(*typed, *[f.name for f in flags])
+
+
+def start_changed_reviews_stream(
+    stream: DataFrame,
+    changes_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Append each new or changed review once, across restarts."""
+    changed = changed_reviews_stream(stream)
+    writer = changed.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return _trigger(writer, available_now, interval).start(changes_dir)

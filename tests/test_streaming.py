@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stargaze import streaming
 from stargaze.operators import calendar, cleaning
+from stargaze.plans import landing
 from stargaze.sources.landing import validate_lines
+from tests.conftest import assert_same_rows, duck
 
 
 def _drops(df, col):
@@ -103,3 +105,19 @@ def test_daily_landings_stream_equals_batch_counts(spark, small_dir):
         F.count(F.lit(1)).alias("reviews"), F.count_if(usable).alias("usable_reviews")
     )
     assert _rows(streaming.daily_landings_snapshot(spark, out)) == _rows(want)
+
+
+def test_changed_reviews_come_once_whatever_the_drops(spark, small_dir, odd_dir):
+    for tables_dir in (small_dir, odd_dir):
+        reviews = spark.read.parquet(f"{tables_dir}/product_reviews.parquet")
+        files = [r[0] for r in reviews.groupBy("source_file").agg(F.min("landed_at").alias("at")).orderBy("at", "source_file").collect()]
+        root = tempfile.mkdtemp(prefix="stream-changes-")
+        out, ckpt, land = f"{root}/out", f"{root}/ckpt", f"{root}/landing"
+        drops = [reviews.where(F.col("source_file") == f) for f in files]
+        drops.append(drops[0])  # a file that arrives again changes nothing
+        _run_each(
+            drops,
+            land,
+            lambda: streaming.start_changed_reviews_stream(streaming.landing_stream(spark, land, reviews.schema), out, ckpt),
+        )
+        assert_same_rows(spark.read.parquet(out), duck(tables_dir).execute(landing.CHANGED_REVIEWS_SQL).fetchall())
