@@ -91,8 +91,8 @@ def test_resume_ingests_pending_files_once(spark, small_dir):
     states = {r["file_name"]: set() for r in logged.collect()}
     for r in logged.collect():
         states[r["file_name"]].add((r["status"], r["finished_at"] is None))
-    assert all(s == {("running", True), ("succeeded", False)} for s in states.values())
-    assert logged.select("run_id").distinct().count() == len(files)
+    assert all(s == {("succeeded", False)} for s in states.values())
+    assert logged.count() == logged.select("run_id").distinct().count() == len(files)
     after = runs.unionByName(logged)
     assert ingest.pending_files(reviews, after).count() == 0
     written = spark.read.parquet(cleaned)
@@ -103,6 +103,31 @@ def test_resume_ingests_pending_files_once(spark, small_dir):
     assert spark.read.parquet(cleaned).count() == expected
 
 
+def test_resume_job_ingests_what_it_lists(spark, small_dir, monkeypatch):
+    from stargaze.plans import landing
+    from stargaze.sources.zones import session_workspace
+
+    zones = session_workspace(spark, "resume")
+    monkeypatch.setattr(landing, "session_workspace", lambda *_: zones)
+    files = [r["source_file"] for r in landing.resume_landing_ingest(spark, small_dir).collect()]
+    reviews = spark.read.parquet(f"{small_dir}/product_reviews.parquet")
+    expected = drop_missing(reviews.where(F.col("source_file").isin(*files)))
+    written = ingest.cleaned_rows(spark, zones.cleaned_table("reviews"))
+    assert files and written.count() == expected.count()
+    logged = spark.read.parquet(f"{zones.root}/ingest_runs").collect()
+    assert sorted((r["file_name"], r["status"]) for r in logged) == [(f, "succeeded") for f in sorted(files)]
+    assert all(r["started_at"] <= r["finished_at"] for r in logged)
+
+
+def test_file_ingested_again_without_usable_rows_loses_its_old_ones(spark):
+    t = dt.datetime(2020, 1, 1)
+    rows = [("R1", 5, "h", "b", "f1", t, 0), ("R2", 4, "h", "b", "f2", t, 0)]
+    target = tempfile.mkdtemp(prefix="replace-") + "/cleaned"
+    ingest.write_cleaned_by_file(_delivery(spark, rows), target, mode="overwrite")
+    ingest.write_cleaned_by_file(_delivery(spark, [("R1", None, "h", "b", "f1", t, 0)]), target, mode="overwrite")
+    assert [r["review_id"] for r in ingest.cleaned_rows(spark, target).collect()] == ["R2"]
+
+
 def test_interrupted_ingest_leaves_a_trace(spark, monkeypatch):
     import pytest
 
