@@ -75,17 +75,21 @@ def mix(
     """``docs`` (with columns source and text) and how often the mix takes each row.
 
     Adds ``size`` (words), ``source_size``, ``target`` and ``copies``.
-    ``preference`` (positive, 1 by default) raises a document's inclusion odds
-    within its source. Rows with equal keys in a source are taken together; a
-    null source is a source of its own. Texts without words count nothing and
-    are taken as their place in the ranking says.
+    ``preference`` (positive, may use ``size``; 1 by default) raises a
+    document's inclusion odds within its source. Rows with equal keys in a
+    source are taken together, as are rows without a key that agree in every
+    column; a null source is a source of its own. No row is taken more than
+    ``max_copies`` times. Texts without words count nothing and are taken as
+    their place in the ranking says.
     """
     added = ["size", "source_size", "target", "copies"]
     docs = docs.drop(*added)
     preference = F.lit(1.0) if preference is None else preference
-    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    sized = docs.withColumns({"size": text_size(), "__preference": preference, "__draw": draw})
-    narrow = stored(sized.select("source", F.col(key).alias("key"), "size", "__preference", "__draw"), "mix-sizes")
+    anonymous = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns])
+    drawn = F.when(F.col(key).isNull(), anonymous).otherwise(F.xxhash64(F.lit(seed), F.col(key)))
+    draw = (F.pmod("__key", F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+    sized = docs.withColumns({"size": text_size(), "__key": drawn}).withColumns({"__preference": preference, "__draw": draw})
+    narrow = stored(sized.select("source", "__key", "size", "__preference", "__draw"), "mix-sizes")
 
     totals = narrow.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("__preference")).alias("preferred")
@@ -108,15 +112,17 @@ def mix(
     # The document that best fills what is left of the target, if any does.
     gap = F.col("rest") - F.col("taken")
     after = _with_plans(narrow, plans).where((_place() >= F.col("low")) & (F.col("size") > 0) & (F.col("size") < 2 * gap))
-    fits = after.groupBy("source").agg(F.min_by("key", F.struct(F.abs(F.col("size") - gap), "key")).alias("filler"))
+    # Rows with equal keys are taken together, so what counts is their size in all.
+    after = after.groupBy("source", "__key").agg(F.sum("size").alias("size"), F.first(gap).alias("gap")).where("size < 2 * gap")
+    fits = after.groupBy("source").agg(F.min_by("__key", F.struct(F.abs(F.col("size") - F.col("gap")), "__key")).alias("filler"))
     plans = stored(
         plans.withColumnRenamed("source", "s")
         .join(fits, F.col("s").eqNullSafe(F.col("source")), "left")
         .drop("source").withColumnRenamed("s", "source"),
         "mix-plans",
     )
-    taken = (_place() < F.col("low")) | F.coalesce(F.col("filler") == F.col(key), F.lit(False))
-    copies = (F.col("certain") + F.when(taken, 1).otherwise(0)).cast("long")
+    taken = (_place() < F.col("low")) | F.coalesce(F.col("filler") == F.col("__key"), F.lit(False))
+    copies = F.least(F.col("certain") + F.when(taken, 1).otherwise(0), F.lit(max_copies)).cast("long")
     return _with_plans(sized, plans).select(*[f"`{c}`" for c in docs.columns], "size", "source_size", "target", copies.alias("copies"))
 
 
@@ -165,6 +171,11 @@ def _narrowed(narrow: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the mix takes of every document, with its source's size and target."""
-    mixed = mix(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    """Words that the mix takes of every document, with its source's size and target.
+
+    Longer documents are preferred: the odds of one grow with the logarithm of
+    its number of words.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix(documents, preference=F.log(F.col("size") + 2))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

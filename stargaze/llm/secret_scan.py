@@ -110,10 +110,12 @@ def scan_versions(
 
     Appends to the table at ``ledger`` what it lacked. Returns the columns of
     ``versions`` other than ``text``, with ``blob`` (SHA-256 of the text) and
-    ``findings`` (by start, then rule order). A null text counts as empty;
-    repeated rows are all returned.
+    ``findings`` (by start, then rule order), which replace columns of these
+    names. A null text counts as empty; repeated rows are all returned, and an
+    empty table gives none. Pairs that several runs recorded count once.
     """
     spark = versions.sparkSession
+    versions = versions.drop(*{"blob", "findings"} - {text})
     blob, findings = "__blob", "__findings"
     content = F.coalesce(F.col(text), F.lit(""))
     addressed = versions.withColumn(blob, F.sha2(content, 256)).drop(text)
@@ -143,15 +145,18 @@ def scan_versions(
     found = (
         read_ledger(spark, ledger).groupBy("blob")
         .agg(F.flatten(F.collect_list("findings")).alias("all"))
-        .select(
-            F.col("blob").alias(blob),
-            F.array_sort(F.filter("all", lambda f: F.array_contains(keys, f["rule"]))).alias(findings),
-        )
+        .select("blob", F.array_sort(F.filter("all", lambda f: F.array_contains(keys, f["rule"]))).alias("all"))
+        .select(F.col("blob").alias(blob), F.filter("all", _first_of_its_kind).alias(findings))
     )
     # Written first, so that a blob with very many paths can be split over tasks in the join.
     return addressed.join(stored(found, "blob-findings"), blob).withColumnsRenamed({blob: "blob", findings: "findings"})
 
 
+def _first_of_its_kind(finding, at):
+    """Whether a sorted finding differs from the one before it."""
+    return (at == 0) | (finding != F.get("all", at - 1))
+
+
 def joined_spans(findings, kinds: Sequence[str] | None = None):
     """``kind:start:end`` of the findings, comma-joined in their order."""
     kept = F.filter(findings, lambda f: f["kind"].isin(*kinds)) if kinds else findings

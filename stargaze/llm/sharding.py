@@ -11,6 +11,7 @@ the document.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ def lookup_table(shards: Sequence[str], slots: int = SLOTS) -> list[int]:
     """Index of the shard that owns each slot. ``slots`` must be prime."""
     if not 0 < len(shards) <= slots:
         raise ValueError("there must be at least one shard and no more than slots")
+    if slots < 2 or any(slots % k == 0 for k in range(2, math.isqrt(slots) + 1)):
+        raise ValueError(f"the number of slots must be prime, not {slots}")
     place, step = [], []
     for name in shards:
         digest = hashlib.sha256(name.encode()).digest()

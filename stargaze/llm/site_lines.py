@@ -19,7 +19,8 @@ from stargaze.sources.tables import read_table
 MAX_SHARE = 0.2
 MIN_PAGES = 3
 
-UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
+#: What is left open is unseen up to the page's end, a head up to the body, as in browsers.
+UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<head\b.*?(?:</head\s*>|(?=<body\b)|\z)|<!--.*?(?:-->|\z)"
 BLOCK_TAGS = (
     r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main"
     r"|nav|ol|p|pre|section|table|tbody|td|th|thead|tr|ul)\b[^>]*>"
@@ -34,9 +35,12 @@ def host_of(url: Column) -> Column:
 
 def page_lines(html: Column) -> Column:
     """Visible text of an HTML page: one line per block element, none empty."""
-    text = F.regexp_replace(html, UNSEEN, " ")
-    text = F.regexp_replace(F.translate(text, "\r\n\t", "   "), BLOCK_TAGS, "\n")
-    text = F.regexp_replace(F.regexp_replace(text, "<[^>]*>", ""), " {2,}", " ")
+    text = F.translate(F.regexp_replace(html, UNSEEN, " "), "\r\n\t", "   ")
+    # No tag ends after the last ">". Looking for tags before it only keeps the time in proportion to the page.
+    rest = F.substring_index(text, ">", -1)
+    tagged = F.left(text, F.length(text) - F.length(rest))
+    text = F.concat(F.regexp_replace(F.regexp_replace(tagged, BLOCK_TAGS, "\n"), "<[^>]*>", ""), rest)
+    text = F.regexp_replace(text, " {2,}", " ")
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 

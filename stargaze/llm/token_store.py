@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -30,10 +31,18 @@ BLOCK_IDS = 1 << 18
 #: Encoded text pieces that a task remembers.
 MEMO_PIECES = 1 << 19
 PIECE_STARTS = re.compile(r"(?= \S)")
+#: Words of letters up to this one are split from others alike by any version of Unicode.
+LAST_LETTER = "\u024f"
 SINGLE_BREAKS = re.compile(r"(?<=\S)(\n)(?=\S)")
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 
+#: Byte-level models read bytes as characters: visible Latin-1 ones stand for
+#: themselves, the others for those from 256 on, in order.
+BYTE_CHARACTERS = {
+    byte: 256 + at for at, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
+}
+
 STORE_SCHEMA = (
     "part int, block int, first bigint, width int, doc_ids array<bigint>, counts array<bigint>, payload binary"
 )
@@ -99,8 +108,9 @@ class Encoder:
     Byte-level tokenizers without a normalizer always start a new token at a
     blank before a character that is not white space, around a single line
     break, and between a letter and a comma or full stop. Their texts are cut
-    there, and ids of pieces seen before are remembered. Strings of special
-    tokens are ordinary text.
+    there, and ids of pieces seen before are remembered. New words go straight
+    to the tokenizer's model. Texts that hold an added token, such as a
+    special one, are encoded whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -108,8 +118,9 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
         kind = json.loads(tokenizer)
+        added = [re.escape(token["content"]) for token in kind.get("added_tokens") or []]
+        self._added = re.compile("|".join(added)) if added else None
         splitter = kind.get("pre_tokenizer") or {}
         self._cut = (
             kind.get("normalizer") is None
@@ -117,15 +128,23 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
         )
-        self._pieces = _Pieces(self._encode)
+        self._pieces = _Pieces(self._encode_piece)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        word = piece[1:] if piece[:1] == " " else piece
+        if not word.isalpha() or max(word) > LAST_LETTER:
+            return self._encode(piece)
+        tokens = self._tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __call__(self, text: str | None) -> np.ndarray:
-        if not self._cut:
-            return np.frombuffer(self._encode(text or ""), "<u4")
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, PIECE_STARTS.split(text or ""))), "<u4")
+        text = text or ""
+        if not self._cut or (self._added and self._added.search(text)):
+            return np.frombuffer(self._encode(text), "<u4")
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, PIECE_STARTS.split(text))), "<u4")
 
 
 def id_width(tokenizer: str, end_id: int) -> int:

@@ -183,6 +183,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_
 
     Learns from at most ``max_texts`` labelled rows, picked by a hash of their
     key. Null labels, null texts and labels without a document teach nothing.
+    The lexicon holds the ``MAX_TERMS`` terms with the strongest evidence and as
+    many exception phrases, the most frequent ones; it must fit in every task.
     Where no term sets the two apart, the lexicon is empty and all scores are
     low.
     """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +18,12 @@ def exact_neighbours(ids, vectors, query, k):
     return [int(ids[i]) for i in order if ids[i] != query][:k]
 
 
-def test_recall_of_the_neighbour_search(spark, medium_dir):
+@pytest.mark.parametrize("parts, sample", [(8, 10_000), (30, 600)])
+def test_recall_of_the_neighbour_search(spark, medium_dir, parts, sample):
     table = spark.read.parquet(f"{medium_dir}/../sf0.1/embeddings.parquet")
     rows = table.select("vec_id", "embedding").toPandas()
     ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"]).astype(float)
-    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, parts=8).toPandas()
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, parts=parts, sample=sample).toPandas()
     assert sorted(found["query_id"].unique()) == [i for i in sorted(ids) if i % 20 == 0]
     shared = [
         len(set(group["vec_id"]) & set(exact_neighbours(ids, vectors, query, 20))) for query, group in found.groupby("query_id")
@@ -39,6 +42,32 @@ def test_odd_vectors_and_ties(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id > 29 AND vec_id < 36"), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_take_no_places(spark):
+    random = np.random.default_rng(5)
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(random.normal(size=(60, 4)))]
+    copies = spark.createDataFrame(rows + [row for row in rows if row[0] % 3 == 0] * 9, "vec_id bigint, embedding array<double>")
+    find = lambda table: sorted(map(tuple, neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, sample=80, parts=4).collect()))
+    found = find(copies)
+    assert found == find(spark.createDataFrame(rows, copies.schema)) and len(found) == 3 * 20
+
+
+def test_queries_in_small_parts_look_further():
+    top = neighbours.Router(np.array([[1.0, 0, -1], [0, 1, 0], [0, 0, 0]]), 1)
+    index = neighbours.Index(top, {}, 1)
+    vectors = np.array([[1.0, 0.1], [0.1, 1.0]])
+    assert index.place(vectors).tolist() == [0, 1]
+    assert index.probe(vectors, {0: 3, 1: 30, 2: 5}, 20) == [[0, 1], [1]]
+    assert index.probe(vectors, {0: 3, 1: 4, 2: 5}, 20) == [[0, 1, 2], [1, 0, 2]]
+
+
+def test_broken_pages_take_no_longer(spark):
+    """Made-up pages of unclosed tags and comments: time grows with their length, not its square."""
+    broken = ["<!-- x " * 300_000, "text <!- " * 200_000, "<p" * 1_000_000, "<script " * 200_000, "a < b <head " * 200_000 + "> end"]
+    start = time.perf_counter()
+    lines = spark.createDataFrame([(page,) for page in broken], "html string").select(site_lines.page_lines(F.col("html"))).collect()
+    assert len(lines) == len(broken) and time.perf_counter() - start < 60
+
+
 def test_lines_on_a_large_share_of_a_site_go(spark):
     pages = [(i, "a", [f"own {i}", "menu", "menu", None, "rare" if i < 2 else f"x{i}"]) for i in range(20)]
     pages += [(20, "b", ["menu"]), (21, "b", ["menu"]), (22, None, ["menu"]), (23, "a", None), (24, "a", [])]
