@@ -19,6 +19,8 @@ the row-level views below expose them as (slot, value) rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     IDF,
@@ -37,6 +39,7 @@ from stargaze.functions.columns import binary_label
 from stargaze.functions.text import strip_non_ascii, word_tokens
 from stargaze.operators.repeats import split_repeats
 from stargaze.schema import CATEGORY_COLUMNS
+from stargaze.sources.storage import stored
 
 NUM_FEATURES = 2**13
 MIN_DOC_FREQ = 5
@@ -264,6 +267,20 @@ def unique_documents(df: DataFrame, keys: list[str]) -> DataFrame:
     return once.unionByName(repeated.dropDuplicates(keys))
 
 
+def stored_documents(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``df`` stored, and the same table with the first row of each key only.
+
+    Rows are numbered when they are written. The repeated keys, few beside the
+    rows, say which numbers stay, so the table is read once and not moved.
+    """
+    table = stored(df.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    copies = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).where("_n > 1")
+    copies = stored(copies.drop("_n").withColumnsRenamed({k: f"_key_{k}" for k in keys}), "repeated-keys")
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    first = table.join(copies, same, "left").where("_first IS NULL OR _first = _row")
+    return table.drop("_row"), first.select(*df.columns)
+
+
 def assembled_slots(fitted: PipelineModel, docs: DataFrame, keys: list[str]) -> DataFrame:
     """Nonzero slots of the assembled feature vector: (keys..., slot, value, width).
 

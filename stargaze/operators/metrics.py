@@ -10,11 +10,12 @@ rows is still spread over many tasks.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargaze.operators.ranking import join_on, running_totals, with_count_below
+from stargaze.operators.ranking import join_on, running_totals
 from stargaze.sources.storage import stored
 
 GROUP = ["candidate_id", "split"]
@@ -146,49 +147,53 @@ def roc_curve(scored: DataFrame, group_cols=GROUP, score="raw_margin", label="la
     return points.unionByName(origin)
 
 
+#: Scores below this are told apart by steps of equal width, larger ones by steps of equal ratio.
+_FINEST = 1e-3
+
+
 def area_under_roc_binned(
-    scored: DataFrame,
-    group_cols=GROUP,
-    score="raw_margin",
-    label="label",
-    bins: int = 2048,
-    accuracy: int = 20_000,
+    scored: DataFrame, group_cols=GROUP, score="raw_margin", label="label", bins: int = 256, tolerance: float = 0.005
 ) -> DataFrame:
-    """Approximate AUC per group from score bins; two light passes, no row shuffle.
-
-    Bin edges are approximate quantiles (sketch accuracy ``accuracy``) of
-    the positive and of the negative scores of each group, so a bin holds
-    at most about 1/bins + 2/accuracy of either class. Pairs inside one bin
-    count one half, which bounds the absolute error by half that share
-    (about 0.0003 with the defaults). Positive and negative counts are exact.
+    """AUC per group within ``tolerance`` of the exact one, from counts per bin of scores.
+
+    Bins follow from the score alone (``bins`` for every factor e), so one pass
+    counts them and no row moves. Where positive and negative scores overlap
+    within a bin, its pairs count one half. Where they could matter more than
+    ``tolerance``, relative to the result, the group is counted again in bins 64
+    times finer, and what is still unclear then by distinct score. Positive and
+    negative counts are exact.
     """
     group_cols = list(group_cols)
     lab, s = F.col(label), F.col(score).cast("double")
-    probs = [i / bins for i in range(1, bins)]
-    edges = scored.groupBy(*group_cols).agg(
-        F.percentile_approx(F.when(lab == 1.0, s), probs, accuracy).alias("_pq"),
-        F.percentile_approx(F.when(lab == 0.0, s), probs, accuracy).alias("_nq"),
-        # The ends of each class, so that classes that do not overlap share no bin.
-        F.array(*[f(F.when(lab == c, s)) for f in (F.min, F.max) for c in (0.0, 1.0)]).alias("_ends"),
-    )
-    size = 1
-    while size < 2 * (bins + 1):
-        size = size * 2 + 1
-    none = F.array().cast("array<double>")
-    distinct = F.array_sort(
-        F.array_distinct(F.array_compact(F.concat(F.coalesce("_pq", none), F.coalesce("_nq", none), "_ends")))
-    )
-    padded = F.concat(distinct, F.array_repeat(F.lit(math.inf), F.lit(size) - F.size(distinct)))
-    # One row per group; of known size, so that the planner can tell whether the scores must move.
-    edges = stored(edges.select(*group_cols, padded.alias("_edges")), "auc-edges")
-    binned = with_count_below(join_on(scored, edges, group_cols), "_edges", s, size, "_bin")
-    per_bin = binned.groupBy(*group_cols, "_bin").agg(
-        F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg")
-    )
-    # At most 2 * bins rows per group, so a per-group window is cheap here.
-    earlier = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_bin.withColumn("neg_before", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
-    return _auc_from_ranked(ranked, group_cols)
+    results, rest = [], scored
+    for fineness in (bins, 64 * bins):
+        steps = F.floor(F.least((F.ln(F.abs(s) + _FINEST) - F.lit(math.log(_FINEST))) * fineness, F.lit(1e15)))
+        ends = [f(F.when(lab == c, s)).alias(f"_{side}_{name}") for name, c in (("pos", 1.0), ("neg", 0.0)) for side, f in (("low", F.min), ("high", F.max))]
+        per_bin = rest.groupBy(*group_cols, F.when(s < 0, -steps - 1).otherwise(steps).alias("_bin")).agg(
+            F.count_if(lab == 1.0).alias("pos"), F.count_if(lab == 0.0).alias("neg"), *ends
+        )
+        # The number of bins does not depend on that of rows, so a window per group is cheap here.
+        earlier = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+        below = F.coalesce(F.sum("neg").over(earlier), F.lit(0)).cast("double")
+        level = F.greatest("_high_pos", "_high_neg") == F.least("_low_pos", "_low_neg")
+        won = F.when(F.col("_low_pos") > F.col("_high_neg"), 1.0).when(F.col("_high_pos") < F.col("_low_neg"), 0.0).otherwise(0.5)
+        pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
+        counted = per_bin.withColumns({"_wins": pos * (below + won * neg), "_doubt": F.when((won == 0.5) & ~level, pos * neg / 2).otherwise(0.0)})
+        summed = counted.groupBy(*group_cols).agg(
+            F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("_wins").alias("_wins"), F.sum("_doubt").alias("_doubt")
+        )
+        # Relative to the least that the result can be.
+        clear = F.col("_doubt") <= tolerance * (F.col("_wins") - F.col("_doubt"))
+        auc = F.try_divide("_wins", F.col("positives").cast("double") * F.col("negatives"))
+        summed = stored(summed.select(*group_cols, "positives", "negatives", auc.alias("auc"), clear.alias("_clear")), "binned-auc")
+        results.append(summed.where("_clear").drop("_clear"))
+        unclear = summed.where("NOT _clear").select(*group_cols)
+        if unclear.isEmpty():
+            break
+        rest = join_on(rest, unclear, group_cols)
+    else:
+        results.append(area_under_roc(rest, group_cols, score, label))
+    return reduce(DataFrame.unionByName, results)
 
 
 def decision_thresholds(scored: DataFrame, default: float = 0.5) -> DataFrame:

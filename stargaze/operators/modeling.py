@@ -209,6 +209,18 @@ def cross_validate(
         counted.unpersist()
 
 
+def validate_and_fit(
+    train: DataFrame, c: Candidate = Candidate(), fold_col: str = "fold", parallelism: int = 4, fitting: Fitting = Fitting()
+) -> tuple[DataFrame, PipelineModel]:
+    """Fold AUCs of one candidate and its model fitted on all rows; terms are counted once for both."""
+    counted = _cached(counted_inputs(train, fold_col), fitting)
+    try:
+        folds = _cross_validate_counted(counted, [c], fold_col, parallelism, fitting)
+        return folds, _with_text_stages(_fit_counted(counted, c, fitting))
+    finally:
+        counted.unpersist()
+
+
 def _cross_validate_counted(
     train: DataFrame, candidates: list[Candidate], fold_col: str, parallelism: int, fitting: Fitting
 ) -> DataFrame:

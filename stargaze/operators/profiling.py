@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stargaze.operators.ranking import join_on, running_totals
-from stargaze.sources.storage import checkpointed
+from stargaze.sources.storage import checkpointed, stored
 
 ROW = "__row__"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -74,7 +74,7 @@ def _null_counts(counts: DataFrame, group_cols: list[str], columns: list[str]) -
     A missing group value makes no row incomplete.
     """
     flags = F.col("missing")
-    for c in group_cols:
+    for c in set(group_cols) & set(columns):
         flags = F.overlay(flags, F.lit("0"), columns.index(c) + 1)
     total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
     present = [total(F.substring("missing", i + 1, 1) == "0").alias(f"_p{i}") for i in range(len(columns))]
@@ -123,10 +123,21 @@ def profile_table(df: DataFrame, group_cols: list[str] | None = None) -> DataFra
 
 
 def profile_table_and_files(df: DataFrame, file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
-    """Profiles of the whole table and of every landing file, from one scan."""
-    by_file = checkpointed(value_counts(df, [file_col]))
-    whole = by_file.groupBy("column_name", "value", "missing").agg(F.sum("n").alias("n"))
-    return profile_counts(df, whole, []), profile_counts(df, by_file, [file_col])
+    """Profiles of the whole table and of every landing file, from one scan.
+
+    The whole table is profiled as one more file, so that values are put in
+    order once for both. The profiles are stored.
+    """
+    file, whole = "_file", "_whole"
+    by_file = checkpointed(value_counts(df, [file_col]).withColumnsRenamed({file_col: file}).withColumn(whole, F.lit(False)))
+    totals = by_file.groupBy("column_name", "value", "missing").agg(F.sum("n").alias("n"))
+    totals = totals.select(F.lit(None).cast(df.schema[file_col].dataType).alias(file), *totals.columns, F.lit(True).alias(whole))
+    # A missing file name makes a row of the table incomplete, but not one of the file.
+    named = F.overlay("missing", F.lit("0"), df.columns.index(file_col) + 1)
+    counts = by_file.withColumn("missing", named).unionByName(totals)
+    both = stored(profile_counts(df, counts, [file, whole]), "profiles")
+    files = both.where(~F.col(whole) & (F.col("column_name") != file_col)).withColumnsRenamed({file: file_col})
+    return both.where(whole).drop(file, whole), files.drop(whole)
 
 
 def profile_counts(df: DataFrame, counts: DataFrame, group_cols: list[str]) -> DataFrame:

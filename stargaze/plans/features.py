@@ -12,7 +12,7 @@ from stargaze.operators import cleaning, features, sampling, word_pairs
 from stargaze.plans.reports import landed_reviews
 from stargaze.schema import CATEGORY_COLUMNS
 from stargaze.plans.sqlparts import USABLE, clean, words
-from stargaze.sources.storage import stored
+from stargaze.sources.storage import spread
 from stargaze.sources.zones import session_workspace
 
 KEYS = ["review_id", "source_file"]
@@ -46,10 +46,9 @@ def sentiment_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weights per bucket of each distinct usable review (IDF over all usable rows)."""
-    counts = features.term_count_model().transform(_usable(spark, tables_dir)).select(*KEYS, "clean_review_tf")
-    counts = stored(counts, "term-counts")
-    idf_model = features.idf_stage().fit(counts)
-    return features.tf_idf_weights(features.unique_documents(counts, KEYS), idf_model, KEYS)
+    counts = features.term_count_model().transform(spread(_usable(spark, tables_dir).select(*KEYS, "review_body", "total_votes")))
+    every, first = features.stored_documents(counts.select(*KEYS, "clean_review_tf"), KEYS)
+    return features.tf_idf_weights(first, features.idf_stage().fit(every), KEYS)
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,9 +65,9 @@ def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nonzero slots of each distinct usable review's model feature vector."""
-    counted = stored(features.counted_inputs(_usable(spark, tables_dir), *KEYS), "term-counts")
-    fitted = Pipeline(stages=features.learned_stages()).fit(counted)
-    return features.assembled_slots(fitted, features.unique_documents(counted, KEYS), KEYS)
+    usable = _usable(spark, tables_dir).select(*KEYS, "review_body", "total_votes", *CATEGORY_COLUMNS)
+    every, first = features.stored_documents(features.counted_inputs(spread(usable), *KEYS), KEYS)
+    return features.assembled_slots(Pipeline(stages=features.learned_stages()).fit(every), first, KEYS)
 
 
 def feature_table(df: DataFrame) -> tuple:

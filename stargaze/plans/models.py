@@ -34,8 +34,7 @@ def train_and_evaluate(spark: SparkSession, df: DataFrame, zones: Zones, paralle
     Returns the model, the scored test rows and the report.
     """
     train, test = labelled_split(df)
-    folds = modeling.cross_validate(train, [modeling.Candidate()], "fold", parallelism)
-    model = modeling.fit_model(train)
+    folds, model = modeling.validate_and_fit(train, parallelism=parallelism)
     keep = ["review_id", "source_file", "label"]
     scored = modeling.score(model, test, keep)
     table = model.transform(train.unionByName(test.withColumn("fold", F.lit(None).cast("int")), allowMissingColumns=True))

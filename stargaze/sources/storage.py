@@ -33,3 +33,13 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = new_location(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Rows of a scan over at least as many tasks as there are cores.
+
+    For work that costs more than moving its input. Large tables are read by
+    enough tasks as they are and don't move.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores)

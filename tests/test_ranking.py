@@ -74,6 +74,21 @@ def test_binned_auc_is_close_to_exact(spark):
             assert approx[cand] == pytest.approx(value, rel=0.01)
 
 
+def test_binned_auc_looks_closer_where_it_must(spark):
+    """Made-up scores: nearly all in one bin, apart by one part in 10^12, tied, and perfectly reversed."""
+    crowded = [(0, "a", float(k % 3 == 0), 5.0 + k * 1e-5) for k in range(1000)]
+    closest = [(1, "a", float(k % 5 < 2), 5.0 + k * 1e-12) for k in range(1000)]
+    tied = [(2, "a", float(k % 2), 0.0) for k in range(50)]
+    reversed_ = [(3, "a", float(k < 500), float("-inf") if k == 0 else k / 7 - 70) for k in range(1000)]
+    few = [(4, "a", 1.0, 3.0), (4, "a", 0.0, 1e308), (4, "a", 0.0, -1e308), (5, "a", 1.0, 1.0)]
+    df = spark.createDataFrame(crowded + closest + tied + reversed_ + few, "candidate_id int, split string, label double, raw_margin double")
+    exact = {r["candidate_id"]: tuple(r) for r in metrics.area_under_roc(df).collect()}
+    found = {r["candidate_id"]: tuple(r) for r in metrics.area_under_roc_binned(df).collect()}
+    assert found.keys() == exact.keys()
+    for candidate, row in found.items():
+        assert row[:4] == exact[candidate][:4] and row[4] == (exact[candidate][4] and pytest.approx(exact[candidate][4], rel=0.01))
+
+
 def test_roc_curve_laws(spark):
     curve = metrics.roc_curve(_scores(spark)).where(F.col("candidate_id") < 3).collect()
     for cand in range(3):
