@@ -14,8 +14,8 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,6 +42,7 @@ END_ID = 2
 BYTE_CHARACTERS = {
     byte: 256 + at for at, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
 }
+BLANK = chr(BYTE_CHARACTERS[ord(" ")])
 
 STORE_SCHEMA = (
     "part int, block int, first bigint, width int, doc_ids array<bigint>, counts array<bigint>, payload binary"
@@ -83,15 +84,17 @@ def unpack(payload: bytes, width: int, start: int, stop: int) -> np.ndarray:
 class _Pieces(dict):
     """Ids, as bytes, of text pieces by a byte-level tokenizer; worked out once."""
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
+    def __init__(self, encode: Callable[[str], bytes], encode_word: Callable[[str], bytes]) -> None:
         super().__init__()
         self._encode = encode
+        self._encode_word = encode_word
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MEMO_PIECES:
             self.clear()
-        lines = SINGLE_BREAKS.split(piece) if "\n" in piece else [piece]
-        if len(lines) > 1:
+        if (piece[1:] if piece[:1] == " " else piece).isalpha():
+            ids = self._encode_word(piece)
+        elif len(lines := SINGLE_BREAKS.split(piece) if "\n" in piece else [piece]) > 1:
             ids = b"".join(map(self.__getitem__, lines))
         elif piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
@@ -128,14 +131,18 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
         )
-        self._pieces = _Pieces(self._encode_piece)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        word = piece[1:] if piece[:1] == " " else piece
-        if not word.isalpha() or max(word) > LAST_LETTER:
-            return self._encode(piece)
-        tokens = self._tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        self._model = self._tokenizer.model
+        self._pieces = _Pieces(self._encode, self._encode_word)
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of letters, with or without a blank before them."""
+        if word.isascii():
+            mapped = word.replace(" ", BLANK)
+        elif max(word) <= LAST_LETTER:
+            mapped = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        else:
+            return self._encode(word)
+        return array("I", [token.id for token in self._model.tokenize(mapped)]).tobytes()
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
