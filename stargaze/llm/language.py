@@ -24,8 +24,8 @@ SEED = 20
 #: Texts are bundled in groups of about this many characters and texts.
 BLOCK_CHARS = 1 << 20
 BLOCK_TEXTS = 512
-#: Prefixes of a table of this many cells index trigrams directly.
-DIRECT_CELLS = 1 << 24
+#: Trigrams are numbered through a table of up to this many cells, and by sorting beyond.
+DIRECT_CELLS = 1 << 22
 #: Labelled texts a profile is learned from, at most (a hash picks them).
 TRAINING_TEXTS = 10_000
 DRAWS = 1 << 48
@@ -52,7 +52,7 @@ def _bundle_block(pieces: list[str], owners: list[int], out: np.ndarray, vectors
     trigrams = (ids[middle - 1] * size + ids[middle]) * size + ids[middle + 1]
     if size**3 <= DIRECT_CELLS:
         distinct = np.flatnonzero(np.bincount(trigrams))
-        place = np.zeros(size**3, np.int64)
+        place = np.zeros(size**3, np.int32)
         place[distinct] = np.arange(len(distinct))
         column = place[trigrams]
     else:
