@@ -57,7 +57,9 @@ def _bundle_block(pieces: list[str], owners: list[int], out: np.ndarray, vectors
         column = place[trigrams]
     else:
         distinct, column = np.unique(trigrams, return_inverse=True)
-    row, rows = owner[middle - 1], len(out)
+    # Only the rows of this block are counted, not the whole batch.
+    first, rows = min(owners), max(owners) - min(owners) + 1
+    row = owner[middle - 1] - first
     for letter in {0, *letters} - vectors.keys():
         vectors[letter] = letter_vector(letter)
     base = np.stack([vectors[letter] for letter in (0, *letters)])
@@ -67,7 +69,7 @@ def _bundle_block(pieces: list[str], owners: list[int], out: np.ndarray, vectors
         inside = (column >= at) & (column < at + len(part))
         counts = np.bincount(row[inside] * len(part) + column[inside] - at, minlength=rows * len(part))
         bound = turned[0][part // size**2] * turned[1][part // size % size] * turned[2][part % size]
-        out += counts.reshape(rows, -1).astype(np.float32) @ bound
+        out[first : first + rows] += counts.reshape(rows, -1).astype(np.float32) @ bound
 
 
 def bundle(texts: Iterable[tuple[int, str | None]], rows: int, vectors: dict[int, np.ndarray]) -> np.ndarray:
