@@ -9,15 +9,20 @@ more than about n^(2/3) of them for the second pass.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargaze.operators.ranking import running_totals
 from stargaze.sources.storage import stored
 
+# What runs in tasks travels by value, so executors need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 POOLS = "candidate_id int, low double, high double, n bigint, positives bigint"
 
 

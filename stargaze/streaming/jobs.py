@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from stargaze.operators.cleaning import clean_reviews, drop_missing
 from stargaze.schema import review_schema
 from stargaze.sources.landing import validate_lines
 
+# What runs in tasks travels by value, so executors need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), False),
