@@ -4,14 +4,16 @@ The patterns are all runs of ``window`` consecutive words of the benchmark
 items. The search looks at the last two words under each pattern's possible
 end. A shift table tells from such a pair how many positions no pattern can
 end at, and most pairs skip nearly a whole window. Where the shift is zero,
-the pair picks the patterns that end in it, and comparing words in full
-confirms an occurrence.
+the hash of the window picks the patterns to compare with, and comparing words
+in full confirms an occurrence.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from stargaze.sources.storage import stored
 from stargaze.sources.tables import read_table
 
 #: Benchmark text searched for in one pass over the documents, in bytes.
-PASS_BYTES = 4 << 20
+PASS_BYTES = 16 << 20
 WINDOW = 10
 
 #: Digits, a-z and bytes of non-ASCII characters make words; A-Z are lower-cased.
@@ -34,49 +36,83 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+def run_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """Hash of every run of ``length`` consecutive words, by its start."""
+    runs = zip(*(itertools.islice(words, first, None) for first in range(length)))
+    return np.fromiter(map(hash, runs), np.int64)
+
+
 class WordSearch:
-    """Finds word sequences of one length in documents."""
+    """Finds the runs of ``length`` words of some items in documents.
+
+    Kept in flat arrays: the items' words as numbers, the shift by hashed pair
+    of words (pairs that share a slot share the smaller shift), and the
+    different runs by their hash, each with the items that hold it.
+    """
 
-    def __init__(self, length: int) -> None:
+    def __init__(self, length: int, items: dict[int, list[bytes]]) -> None:
         self.length = length
         self.block = min(2, length)
-        self.skip = length - self.block + 1
-        self.shift: dict[tuple, int] = {}
-        self.ending: dict[tuple, dict[tuple, set[int]]] = {}
-
-    def add(self, pattern: tuple, item: int) -> None:
-        for end in range(self.block, self.length + 1):
-            pair = pattern[end - self.block : end]
-            self.shift[pair] = min(self.shift.get(pair, self.skip), self.length - end)
-        self.ending.setdefault(pattern[-self.block :], {}).setdefault(pattern, set()).add(item)
-
-    def find(self, words: list[bytes]) -> Iterable[tuple[int, int, set[int]]]:
+        self.skip = min(length - self.block + 1, 255)
+        every = list(itertools.chain.from_iterable(items.values()))
+        number: dict[bytes, int] = {}
+        self.words = np.fromiter((number.setdefault(word, len(number)) for word in every), np.int32, len(every))
+        self.vocabulary = list(number)
+        sizes = np.array([len(words) for words in items.values()])
+        place = np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        left = np.repeat(sizes, sizes) - place
+
+        self.mask = (1 << (4 * len(every)).bit_length()) - 1
+        pairs = np.flatnonzero(left >= self.block)
+        to_end = np.clip(length - self.block - place[pairs], 0, self.skip).astype(np.uint8)
+        shift = np.full(self.mask + 1, self.skip, np.uint8)
+        np.minimum.at(shift, run_hashes(every, self.block)[pairs] & self.mask, to_end)
+        self.shift = shift.tobytes()
+
+        starts = np.flatnonzero(left >= length).astype(np.int32)
+        hashes = run_hashes(every, length)[starts]
+        order = np.argsort(hashes, kind="stable")
+        hashes, starts = hashes[order], starts[order]
+        new = np.ones(len(starts), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        for k in range(length):
+            new[1:] |= self.words[starts[1:] + k] != self.words[starts[:-1] + k]
+        self.first = np.flatnonzero(new)
+        self.hashes, self.starts = hashes[self.first], starts[self.first]
+        self.items = np.repeat(np.array(list(items), np.int32), sizes)[starts]
+        self.first = np.append(self.first, len(starts))
+
+    def find(self, words: list[bytes]) -> Iterable[tuple[int, int, np.ndarray]]:
         """(start, end, items) of every occurrence, by end."""
-        shift, skip, block, length = self.shift.get, self.skip, self.block, self.length
+        shift, mask, block, length = self.shift, self.mask, self.block, self.length
+        ends = []
         end = length
         while end <= len(words):
-            pair = tuple(words[end - block : end])
-            jump = shift(pair, skip)
+            jump = shift[hash(tuple(words[end - block : end])) & mask]
             if jump:
                 end += jump
-                continue
-            items = self.ending[pair].get(tuple(words[end - length : end]))
-            if items:
-                yield end - length, end, items
-            end += 1
+            else:
+                ends.append(end)
+                end += 1
+        wanted = np.fromiter((hash(tuple(words[end - length : end])) for end in ends), np.int64, len(ends))
+        low, high = np.searchsorted(self.hashes, wanted), np.searchsorted(self.hashes, wanted, "right")
+        for k in np.flatnonzero(low < high).tolist():
+            run = words[ends[k] - length : ends[k]]
+            for at in range(low[k], high[k]):
+                start = self.starts[at]
+                if [self.vocabulary[word] for word in self.words[start : start + length]] == run:
+                    yield ends[k] - length, ends[k], self.items[self.first[at] : self.first[at + 1]]
 
 
 def searches_for(items: list[tuple[int, str | None]], window: int) -> list[WordSearch]:
-    """One search per pattern length; an item shorter than the window is one pattern."""
-    found: dict[int, WordSearch] = {}
+    """One search per run length; an item shorter than the window is one run."""
+    by_length: dict[int, dict[int, list[bytes]]] = {}
+    once: dict[bytes, bytes] = {}  # equal words share their memory
     for item, text in items:
-        words = words_of(text)
-        length = min(window, len(words))
-        if length:
-            search = found.setdefault(length, WordSearch(length))
-            for at in range(len(words) - length + 1):
-                search.add(tuple(words[at : at + length]), item)
-    return list(found.values())
+        words = [once.setdefault(word, word) for word in words_of(text)]
+        if words:
+            by_length.setdefault(min(window, len(words)), {})[item] = words
+    return [WordSearch(length, chosen) for length, chosen in by_length.items()]
 
 
 def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -97,8 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep
     occurrence of a window) and ``leaked_items`` (ids, as strings, of the items
     whose windows occur). Texts without words, on either side, match nothing;
     an item without an id still marks words. The benchmark is searched for in
-    passes of at most ``PASS_BYTES`` of text, so its size is not limited by
-    memory. ``keep`` names the columns of ``docs`` to return.
+    passes of about ``PASS_BYTES`` of text, so its size is not limited by
+    memory; each further pass writes the documents once more. ``keep`` names the columns of ``docs`` to return.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
@@ -111,22 +147,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep
             found = stored(found, "leaks")
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
         names = [row["item_id"] for row in chosen]
-        part = spark.sparkContext.broadcast(list(enumerate(row["text"] for row in chosen)))
+        part = spark.sparkContext.broadcast({"texts": list(enumerate(row["text"] for row in chosen))})
 
         def start(part=part, names=names):
-            searches = searches_for(part.value, window)
+            held = part.value  # a worker keeps it from task to task, and so the searches
+            if "searches" not in held:
+                held["searches"] = searches_for(held.pop("texts"), window)
+            searches = held["searches"]
 
             def process(texts):
                 columns = [], [], []
                 for text in texts:
-                    words, items, ranges = words_of(text), set(), []
+                    words, items, ranges = words_of(text), [np.zeros(0, np.int32)], []
                     for search in searches:
                         for first, end, which in search.find(words):
                             ranges.append((first, end))
-                            items |= which
+                            items.append(which)
                     columns[0].append(len(words))
                     columns[1].append([{"start": a, "end": b} for a, b in merged(ranges)])
-                    columns[2].append(sorted({names[i] for i in items} - {None}))
+                    columns[2].append(sorted({names[i] for i in np.unique(np.concatenate(items))} - {None}))
                 return columns
 
             return process
