@@ -79,3 +79,29 @@ def test_assembled_layout(spark):
     assert r1[0] == 1.0 and r1[3] == 1.0 and r1[6] == 1.0 and r1[8] == 3.0 and r1[9] == 2.0
     r2 = {r["slot"]: r["value"] for r in rows if r["review_id"] == "R2"}
     assert r2[1] == 1.0 and r2[4] == 1.0 and r2[5] == 1.0 and 8 not in r2 and r2[9] == 1.0
+
+
+def test_trusted_features_hold_the_expected_values(spark, medium_dir):
+    """Every slot of the stored vectors against SQL over the sampled reviews alone."""
+    from stargaze.plans.cleaning import SAMPLE_REVIEWS_SQL
+    from stargaze.plans.features import ASSEMBLE_FEATURE_VECTORS_SQL, featurize_reviews
+    from tests.conftest import duck
+
+    con = duck(medium_dir)
+    con.execute(f"CREATE TABLE sampled AS SELECT * FROM product_reviews WHERE review_id IN (SELECT review_id FROM ({SAMPLE_REVIEWS_SQL}))")
+    con.execute("CREATE OR REPLACE VIEW product_reviews AS SELECT * FROM sampled")
+    want = {}
+    for review, file, slot, value, width in con.execute(ASSEMBLE_FEATURE_VECTORS_SQL).fetchall():
+        want.setdefault((review, file), {"width": width})[slot] = value
+    usable = "star_rating IS NOT NULL AND review_body IS NOT NULL"
+    rows = featurize_reviews(spark, medium_dir).collect()
+    assert len(rows) == con.execute(f"SELECT count(*) FROM sampled WHERE {usable}").fetchone()[0] > 100
+    ratings = con.execute(f"SELECT review_id, source_file, star_rating FROM sampled WHERE {usable}").fetchall()
+    labels = {(review, file): float(rating >= 4) for review, file, rating in ratings}
+    assert {(r["review_id"], r["source_file"]) for r in rows} == set(want)
+    for r in rows:
+        vector = r["features"].toArray()
+        slots = want[r["review_id"], r["source_file"]]
+        assert len(vector) == slots["width"] == r["width"]
+        assert {int(i): vector[i] for i in vector.nonzero()[0]} == pytest.approx({k: v for k, v in slots.items() if k != "width"})
+        assert r["label"] == labels[r["review_id"], r["source_file"]]

@@ -49,6 +49,30 @@ def test_save_and_reload_gives_identical_scores(spark, fitted, split):
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
 
 
+def test_saved_model_scores_usable_reviews_by_its_weights(spark, fitted, medium_dir):
+    from stargaze.plans.models import score_with_saved_model
+
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    modeling.save_model(fitted, path)
+    reviews = spark.read.parquet(f"{medium_dir}/product_reviews.parquet")
+    usable = reviews.where("star_rating IS NOT NULL AND review_body IS NOT NULL")
+    scored = score_with_saved_model(path, reviews)
+    assert scored.count() == usable.count()
+    features = usable
+    for stage in fitted.stages[:-1]:
+        features = stage.transform(features)
+    classifier = fitted.stages[-1]
+    weights = classifier.coefficients.toArray()
+    margin = {
+        (r["review_id"], r["source_file"]): classifier.intercept + float(r["features"].toArray() @ weights)
+        for r in features.select("review_id", "source_file", "features").collect()
+    }
+    for r in scored.collect():
+        want = margin[r["review_id"], r["source_file"]]
+        assert r["raw_margin"] == pytest.approx(want, rel=1e-9, abs=1e-9)
+        assert r["prediction"] == float(want > 0)
+
+
 def test_coefficients_name_every_slot(fitted, split):
     train, _ = split
     coef = modeling.coefficients(fitted, train).collect()
