@@ -20,11 +20,14 @@ MAX_SHARE = 0.2
 MIN_PAGES = 3
 
 #: What is left open is unseen up to the page's end, a head up to the body, as in browsers.
-UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<head\b.*?(?:</head\s*>|(?=<body\b)|\z)|<!--.*?(?:-->|\z)"
-BLOCK_TAGS = (
-    r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main"
-    r"|nav|ol|p|pre|section|table|tbody|td|th|thead|tr|ul)\b[^>]*>"
+UNSEEN = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|head\b.*?(?:</head\s*>|(?=<body\b)|\z)|!--.*?(?:-->|\z))"
+#: The place before a tag that starts or ends a block.
+BLOCK_EDGE = (
+    r"(?i)<(?=/?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main"
+    r"|nav|ol|p|pre|section|table|tbody|td|th|thead|tr|ul)\b)"
 )
+#: A tag, or as group 1 all that follows a "<" which no ">" closes.
+TAG = r"<[^>]*+>|(<[^>]*+)"
 
 
 def host_of(url: Column) -> Column:
@@ -34,12 +37,13 @@ def host_of(url: Column) -> Column:
 
 
 def page_lines(html: Column) -> Column:
-    """Visible text of an HTML page: one line per block element, none empty."""
-    text = F.translate(F.regexp_replace(html, UNSEEN, " "), "\r\n\t", "   ")
-    # No tag ends after the last ">". Looking for tags before it only keeps the time in proportion to the page.
-    rest = F.substring_index(text, ">", -1)
-    tagged = F.left(text, F.length(text) - F.length(rest))
-    text = F.concat(F.regexp_replace(F.regexp_replace(tagged, BLOCK_TAGS, "\n"), "<[^>]*>", ""), rest)
+    """Visible text of an HTML page: one line per block element, none empty.
+
+    A ``<`` that no ``>`` follows is text. Every pattern passes over the page
+    once, however broken it is.
+    """
+    text = F.regexp_replace(F.regexp_replace(html, UNSEEN, " "), r"[\r\n\t]+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, BLOCK_EDGE, "\n<"), TAG, "$1")
     text = F.regexp_replace(text, " {2,}", " ")
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
@@ -78,6 +82,7 @@ def clean_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text of every page without its site's boilerplate lines."""
     pages = read_table(spark, tables_dir, "pages")
     lines = pages.select("page_id", host_of(F.col("url")).alias("host"), page_lines(F.col("html")).alias("lines"))
-    return drop_site_lines(lines).select(
+    # Lines are read twice, to count and to filter them; pages are parsed once.
+    return drop_site_lines(stored(lines, "page-lines")).select(
         "page_id", "host", F.array_join("lines", "\n").alias("text"), F.size("lines").alias("n_kept"), "n_dropped"
     )
