@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -253,30 +254,34 @@ def late_reviews_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-#: What is remembered of a review's latest delivery.
-_DELIVERY = "landed_at bigint, source_file string, rating string, texts binary, others binary"
+#: Reviews are dealt by review_id into this many groups, since a call per review
+#: costs far more than its comparison. A checkpoint holds for one number only.
+_REVIEW_GROUPS = 1 << 13
 
 
 def _changes(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Deliveries of one review, as text, that differ from the one just before."""
-    rows = pd.concat(parts, ignore_index=True)
-    texts = ["review_headline", "review_body"]
-    others = [c for c in rows.columns if c not in (*texts, "star_rating", "source_file", "landed_at")]
-    digest = lambda row, columns: hashlib.sha256(repr([row[c] for c in columns]).encode("utf-8", "surrogatepass")).digest()
-    last = state.get if state.exists else None
+    """Deliveries that differ from the one just before of the same review.
+
+    The state maps each review of the group to its latest delivery: landed_at,
+    source_file, rating and the digests of its texts and of its other columns.
+    """
+    digest = lambda values: hashlib.sha256(repr(tuple(values)).encode("utf-8", "surrogatepass")).digest()
+    deliveries = [row for part in parts for row in zip(part["landed_at"], part["source_file"], part["values"])]
+    latest = pickle.loads(state.get[0]) if state.exists else {}
     found = []
-    for row in sorted(rows.to_dict("records"), key=lambda row: (int(row["landed_at"]), row["source_file"])):
-        now = (int(row["landed_at"]), row["source_file"], row["star_rating"], digest(row, texts), digest(row, others))
-        if last is not None and now[:2] <= tuple(last[:2]):
+    for landed_at, file, values in sorted(deliveries, key=lambda row: row[:2]):
+        review, rating, *_ = values
+        last = latest.get(review)
+        if last is not None and (landed_at, file) <= last[:2]:
             continue  # a copy, or a file delivered again
-        rating, text, other = (False, False, False) if last is None else (a != b for a, b in zip(now[2:], last[2:], strict=True))
-        if last is None or rating or text or other:
-            found.append({**row, "is_new": last is None, "rating_changed": rating, "text_changed": text})
-        last = now
-    if last is not None:
-        state.update(last)
+        now = latest[review] = (int(landed_at), file, rating, digest(values[2:4]), digest(values[4:]))
+        if last is None:
+            found.append((landed_at, file, values, True, False, False))
+        elif now[2:] != last[2:]:
+            found.append((landed_at, file, values, False, rating != last[2], now[3] != last[3]))
+    state.update((pickle.dumps(latest),))
     if found:
-        yield pd.DataFrame(found)
+        yield pd.DataFrame(found, columns=["landed_at", "source_file", "values", "is_new", "rating_changed", "text_changed"])
 
 
 def changed_reviews_stream(stream: DataFrame) -> DataFrame:
@@ -288,17 +293,25 @@ def changed_reviews_stream(stream: DataFrame) -> DataFrame:
     review may be delivered again after any time.
     """
     usable = drop_missing(stream)
-    # As text, numbers and nulls pass through pandas unchanged.
-    text = usable.withColumn("landed_at", F.unix_micros("landed_at")).select(*[F.col(c).cast("string") for c in usable.columns])
-    flags = [T.StructField(c, T.BooleanType()) for c in ("is_new", "rating_changed", "text_changed")]
-    changed = text.groupBy("review_id").applyInPandasWithState(
-        _changes, T.StructType([*text.schema, *flags]), _DELIVERY, "append", GroupStateTimeout.NoTimeout
+    first = ["review_id", "star_rating", "review_headline", "review_body"]
+    packed = [*first, *[c for c in usable.columns if c not in (*first, "source_file", "landed_at")]]
+    # One column of text passes through pandas faster than many, numbers and nulls unchanged.
+    deliveries = usable.select(
+        F.pmod(F.xxhash64("review_id"), F.lit(_REVIEW_GROUPS)).alias("review_group"),
+        F.unix_micros("landed_at").alias("landed_at"),
+        "source_file",
+        F.array(*[F.col(c).cast("string") for c in packed]).alias("values"),
     )
-    typed = [
-        (F.timestamp_micros(F.col(f.name).cast("bigint")) if f.name == "landed_at" else F.col(f.name).cast(f.dataType)).alias(f.name)
-        for f in usable.schema
-    ]
-    return changed.select(*typed, *[f.name for f in flags])
+    changed = deliveries.groupBy("review_group").applyInPandasWithState(
+        _changes,
+        "landed_at bigint, source_file string, values array<string>, is_new boolean, rating_changed boolean, text_changed boolean",
+        "latest binary",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    values = {c: F.col("values")[i].cast(usable.schema[c].dataType) for i, c in enumerate(packed)}
+    values |= {"landed_at": F.timestamp_micros("landed_at"), "source_file": F.col("source_file")}
+    return changed.select(*[values[c].alias(c) for c in usable.columns], "is_new", "rating_changed", "text_changed")
 
 
 def start_changed_reviews_stream(

@@ -121,3 +121,29 @@ def test_changed_reviews_come_once_whatever_the_drops(spark, small_dir, odd_dir)
             lambda: streaming.start_changed_reviews_stream(streaming.landing_stream(spark, land, reviews.schema), out, ckpt),
         )
         assert_same_rows(spark.read.parquet(out), duck(tables_dir).execute(landing.CHANGED_REVIEWS_SQL).fetchall())
+
+
+def test_reviews_share_states_and_keep_their_own_changes(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(streaming.jobs, "_REVIEW_GROUPS", 4)
+    one = spark.read.parquet(f"{small_dir}/product_reviews.parquet").where("star_rating IS NOT NULL AND review_body IS NOT NULL").limit(1)
+
+    def drop(n):
+        # Every other review changes its rating in the second drop, every third its text in the third.
+        at = F.timestamp_seconds(F.lit(1_400_000_000 + n))
+        rating = F.when((F.col("id") % 2 == 0) & F.lit(n > 0), 1).otherwise(5)
+        body = F.when((F.col("id") % 3 == 0) & F.lit(n > 1), "worse").otherwise("good")
+        new = {"review_id": F.concat(F.lit("R"), "id"), "star_rating": rating, "review_body": body, "source_file": F.lit(f"{n}.tsv"), "landed_at": at}
+        return one.crossJoin(spark.range(60)).withColumns(new).select(one.columns)
+
+    root = tempfile.mkdtemp(prefix="stream-groups-")
+    out, land = f"{root}/out", f"{root}/landing"
+    for n in range(3):
+        drop(n).write.mode("append").parquet(land)
+        query = streaming.start_changed_reviews_stream(streaming.landing_stream(spark, land, one.schema), out, f"{root}/ckpt")
+        query.awaitTermination()
+        assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 4
+    found = spark.read.parquet(out).select("review_id", "source_file", "is_new", "rating_changed", "text_changed")
+    want = [(f"R{i}", "0.tsv", True, False, False) for i in range(60)]
+    want += [(f"R{i}", "1.tsv", False, True, False) for i in range(0, 60, 2)]
+    want += [(f"R{i}", "2.tsv", False, False, True) for i in range(0, 60, 3)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
