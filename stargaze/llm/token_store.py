@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +30,17 @@ from stargaze.sources.tables import read_table
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 18
 #: Encoded text pieces that a task remembers.
-MEMO_PIECES = 1 << 19
-PIECE_STARTS = re.compile(r"(?= \S)")
+MEMO_PIECES = 1 << 20
+BLANKS = re.compile(r" (?=\S)")
+BLANK_BEFORE_SPACE = re.compile(r" (?!\S)")
+#: Bytes of text whose pieces are looked up together.
+TEXT_BYTES = 1 << 24
 #: Words of letters up to this one are split from others alike by any version of Unicode.
 LAST_LETTER = "\u024f"
 SINGLE_BREAKS = re.compile(r"(?<=\S)(\n)(?=\S)")
+#: Visible ASCII without apostrophes, which may belong to the letters after them.
+PLAIN = re.compile(r"[!-&(-~]+")
+RUNS = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]+")
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -82,28 +89,43 @@ def unpack(payload: bytes, width: int, start: int, stop: int) -> np.ndarray:
 
 
 class _Pieces(dict):
-    """Ids, as bytes, of text pieces by a byte-level tokenizer; worked out once."""
+    """Ids, as bytes, of text pieces by a byte-level tokenizer; worked out once.
 
-    def __init__(self, encode: Callable[[str], bytes], encode_word: Callable[[str], bytes]) -> None:
+    With ``inner`` the pieces follow a blank, which is not part of them but of
+    their ids; ``inner`` then has the ids of what follows something else.
+    """
+
+    def __init__(
+        self, encode: Callable[[str], bytes], encode_run: Callable[[str, str], bytes], inner: _Pieces | None = None
+    ) -> None:
         super().__init__()
         self._encode = encode
-        self._encode_word = encode_word
+        self._encode_run = encode_run
+        self._before = "" if inner is None else " "
+        self._inner = self if inner is None else inner
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MEMO_PIECES:
             self.clear()
-        if (piece[1:] if piece[:1] == " " else piece).isalpha():
-            ids = self._encode_word(piece)
-        elif len(lines := SINGLE_BREAKS.split(piece) if "\n" in piece else [piece]) > 1:
-            ids = b"".join(map(self.__getitem__, lines))
-        elif piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
-        else:
-            ids = self._encode(piece)
+        ids = self._encode_run(self._before, piece) if piece.isalpha() else self._by_parts(piece)
         if len(piece) < 100:
             self[piece] = ids
         return ids
 
+    def _by_parts(self, piece: str) -> bytes:
+        """Ids of a piece that is no word, cut further where a new token always starts."""
+        if PLAIN.fullmatch(piece):
+            parts = RUNS.findall(piece)
+            if len(parts) == 1:
+                return self._encode_run(self._before, piece)
+        elif "\n" in piece and len(lines := SINGLE_BREAKS.split(piece)) > 1:
+            parts = lines
+        elif piece[-1:] in (",", ".") and piece[-2:-1].isalpha():
+            parts = [piece[:-1], piece[-1]]
+        else:
+            return self._encode(self._before + piece)
+        return self[parts[0]] + b"".join(map(self._inner.__getitem__, parts[1:]))
+
 
 class Encoder:
     """Ids of texts by a tokenizer of the ``tokenizers`` library.
@@ -111,8 +133,8 @@ class Encoder:
     Byte-level tokenizers without a normalizer always start a new token at a
     blank before a character that is not white space, around a single line
     break, and between a letter and a comma or full stop. Their texts are cut
-    there, and ids of pieces seen before are remembered. New words go straight
-    to the tokenizer's model. Texts that hold an added token, such as a
+    there, and ids of pieces seen before are remembered. New words, and ASCII
+    runs of digits or of signs, go straight to the tokenizer's model. Texts that hold an added token, such as a
     special one, are encoded whole.
     """
 
@@ -132,17 +154,19 @@ class Encoder:
             and not splitter.get("add_prefix_space")
         )
         self._model = self._tokenizer.model
-        self._pieces = _Pieces(self._encode, self._encode_word)
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of letters, with or without a blank before them."""
-        if word.isascii():
-            mapped = word.replace(" ", BLANK)
-        elif max(word) <= LAST_LETTER:
-            mapped = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        self._inner = _Pieces(self._encode, self._encode_run)
+        self._pieces = _Pieces(self._encode, self._encode_run, self._inner)
+
+    def _encode_run(self, before: str, run: str) -> bytes:
+        """Ids of letters, digits or signs, with a blank or nothing ``before`` them."""
+        if run.isascii():
+            mapped = run
+        elif max(run) <= LAST_LETTER:
+            mapped = run.encode().decode("latin-1").translate(BYTE_CHARACTERS)
         else:
-            return self._encode(word)
-        return array("I", [token.id for token in self._model.tokenize(mapped)]).tobytes()
+            return self._encode(before + run)
+        tokens = self._model.tokenize(BLANK + mapped if before else mapped)
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -151,7 +175,38 @@ class Encoder:
         text = text or ""
         if not self._cut or (self._added and self._added.search(text)):
             return np.frombuffer(self._encode(text), "<u4")
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, PIECE_STARTS.split(text))), "<u4")
+        first, *others = BLANKS.split(text)
+        return np.frombuffer(self._inner[first] + b"".join(map(self._pieces.__getitem__, others)), "<u4")
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text; pieces that neighbouring texts share are looked up once."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        bounds = [0, *(np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1).tolist(), len(texts)]
+        for start, stop in zip(bounds, bounds[1:]):
+            some = texts.slice(start, stop - start)
+            values = some.to_pylist()
+            cut = [self._cut and bool(text) and not self._whole(text) for text in values]
+            pieces = pc.split_pattern(some.filter(pa.array(cut, pa.bool_())), " ")
+            coded = pieces.flatten().dictionary_encode()
+            known = pa.array(map(self._pieces.__getitem__, coded.dictionary.to_pylist()), pa.large_binary())
+            # The ids of all pieces in a row, and where each piece starts.
+            found = known.take(coded.indices)
+            starts = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1] // 4
+            ids = np.frombuffer(found.buffers()[2] or b"", "<u4")
+            firsts = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy())]).astype(np.int64)
+            at = 0
+            for text, is_cut in zip(values, cut, strict=True):
+                if is_cut:
+                    # No blank comes before a text's first piece.
+                    first = np.frombuffer(self._inner[text.partition(" ")[0]], "<u4")
+                    yield np.concatenate([first, ids[starts[firsts[at] + 1] : starts[firsts[at + 1]]]])
+                    at += 1
+                else:
+                    yield self(text)
+
+    def _whole(self, text: str) -> bool:
+        """Whether a text holds an added token, or a blank that starts no piece."""
+        return bool((self._added and self._added.search(text)) or BLANK_BEFORE_SPACE.search(text))
 
 
 def id_width(tokenizer: str, end_id: int) -> int:
@@ -195,9 +250,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text")), strict=True):
                 doc_ids.append(doc_id)
-                ids.append(np.append(encoder(text.as_py()), np.uint32(end_id)))
+                ids.append(np.append(found, np.uint32(end_id)))
                 size += len(ids[-1])
                 if size >= BLOCK_IDS:
                     yield packed()
