@@ -77,6 +77,16 @@ def _cached(df: DataFrame, fitting: Fitting) -> DataFrame:
     return sized.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _vectors(prepared: DataFrame, *keep: str) -> DataFrame:
+    """Feature vectors and the columns ``keep`` in memory, without the names of the vectors' slots.
+
+    Those names are metadata of the column, which every task of every
+    optimiser iteration would receive and read: thousands of names, many times.
+    """
+    unnamed = F.col("features").alias("features", metadata={})
+    return prepared.select(unnamed, *keep).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def counted_inputs(df: DataFrame, *more: str) -> DataFrame:
     """Inputs of the learned stages with label and ``more``, cached apart from ``df``."""
     return feat.counted_inputs(df, "label", *more)
@@ -99,7 +109,7 @@ def fit_model(train: DataFrame, c: Candidate = Candidate(), fitting: Fitting = F
 def _fit_counted(counted: DataFrame, c: Candidate, fitting: Fitting) -> PipelineModel:
     """Learned stages and classifier, for rows whose terms are counted."""
     features = Pipeline(stages=feat.learned_stages()).fit(counted)
-    x = features.transform(counted).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    x = _vectors(features.transform(counted), "label")
     try:
         classifier = logistic(c).setAggregationDepth(fitting.depth).fit(x)
     finally:
@@ -175,17 +185,13 @@ def model_params(model: PipelineModel) -> DataFrame:
 
 
 def _fold_scores(features: DataFrame, models: list, fold: int, keep: list[str]) -> DataFrame:
-    parts = []
+    """Margins of all models from one pass over the rows; candidate_id is the model's index."""
+    scored, margins = features, []
     for cid, lr_model in enumerate(models):
-        scored = lr_model.transform(features)
-        margin = vector_to_array(F.col("rawPrediction"))[1]
-        parts.append(
-            scored.select(*keep, F.lit(cid).alias("candidate_id"), F.lit(fold).alias("fold"), margin.alias("raw_margin"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        raw = f"_raw_{cid}"
+        scored = lr_model.transform(scored, {lr_model.rawPredictionCol: raw}).drop("probability", "prediction")
+        margins.append(vector_to_array(F.col(raw))[1])
+    return scored.select(*keep, F.lit(fold).alias("fold"), F.posexplode(F.array(*margins)).alias("candidate_id", "raw_margin"))
 
 
 def cross_validate(
@@ -231,8 +237,8 @@ def _cross_validate_counted(
         fit_part = train.where(F.col(fold_col) != f)
         held_out = train.where(F.col(fold_col) == f)
         features = Pipeline(stages=feat.learned_stages()).fit(fit_part)
-        fit_x = features.transform(fit_part).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        held_x = features.transform(held_out).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        fit_x = _vectors(features.transform(fit_part), "label")
+        held_x = _vectors(features.transform(held_out), "label")
         try:
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 models = list(pool.map(lambda c: logistic(c).setAggregationDepth(fitting.depth).fit(fit_x), candidates))
@@ -274,7 +280,7 @@ def compare_feature_sets(
 
             def scored(name: str) -> DataFrame:
                 assembler = VectorAssembler(inputCols=sets[name], outputCol="features")
-                x = assembler.transform(prepared).select("split", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+                x = _vectors(assembler.transform(prepared), "split", "label")
                 cached.append(x)
                 model = logistic().setAggregationDepth(fitting.depth).fit(x.where("split = 'train'"))
                 margin = vector_to_array(F.col("rawPrediction"))[1]

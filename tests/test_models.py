@@ -6,6 +6,7 @@ import math
 import tempfile
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from stargaze.operators import metrics, modeling
@@ -90,6 +91,21 @@ def test_cross_validation_covers_training_rows(split):
     assert all(r["auc"] >= 0.75 for r in folds)
 
 
+def test_fits_get_vectors_without_slot_names(spark, small_dir, monkeypatch):
+    """The names of thousands of slots would go to every task of every iteration."""
+    given, fit = [], LogisticRegression.fit
+
+    def recorded(self, rows, *params):
+        given.append(rows.schema["features"].metadata)
+        return fit(self, rows, *params)
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded)
+    train, _ = labelled_split(spark.read.parquet(f"{small_dir}/product_reviews.parquet"))
+    _, model = modeling.validate_and_fit(train, modeling.Candidate(max_iter=2))
+    assert given == [{}] * 4
+    assert len(modeling.slot_names(model, train)) == model.stages[-1].numFeatures
+
+
 def test_tuning_picks_the_best_mean_and_refits(split):
     train, test = split
     candidates = [modeling.Candidate(0.4, 0.0), modeling.Candidate(0.8, 1.0)]
